@@ -764,3 +764,33 @@ def stale_silver_persons(spark, folder):
         F.when(~F.col(f).eqNullSafe(expr), F.lit(f)) for f, expr in fresh.items()
     ]))
     return j.select("id", "person_link", changed.alias("changed")).filter(F.size("changed") > 0)
+
+
+# ---------------------------------------------------------------- streams
+
+def stream_page_ingest(spark, folder):
+    from strata.streaming import ingest
+    work = run_folder(spark, "stream_pages")
+    ingest.stream_page_ingest(spark, folder, work)
+    return ingest.page_store_from_changes(spark, work)
+
+
+def stream_fetch_outcomes(spark, folder):
+    from strata.streaming import ingest
+    work = run_folder(spark, "stream_outcomes")
+    ingest.stream_fetch_outcomes(spark, folder, work)
+    return ingest.fetch_outcomes_from_changes(spark, work)
+
+
+def stream_run_log(spark, folder):
+    from strata.streaming import ingest
+    work = run_folder(spark, "stream_run_log")
+    ingest.stream_run_log(spark, folder, work)
+    return ingest.run_log_from_stream(spark, work)
+
+
+def stream_person_ingest(spark, folder):
+    from strata.streaming import ingest
+    work = run_folder(spark, "stream_persons")
+    _, ctx = ingest.stream_person_ingest(spark, folder, work)
+    return ctx.wh.read("silver_persons")
