@@ -144,7 +144,7 @@ def retry_batch(queue: DataFrame, raw: DataFrame, alliances: DataFrame, n: int =
 def queue_backlog_age(queue: DataFrame, raw: DataFrame, alliances: DataFrame) -> DataFrame:
     """Backlog per alliance: queued, oldest_created_at, max and mean retry_count, stuck (>= 5)."""
     named = alliance_names(queue, raw, alliances)
-    named = named.withColumn("alliance_name", F.coalesce("alliance_name", text.strip(F.col("alliance"))))
+    named = named.withColumn("alliance_name", F.coalesce("alliance_name", text.blank_to_null(F.col("alliance"))))
     return named.groupBy("alliance_name").agg(
         F.count(F.lit(1)).alias("queued"),
         F.min("created_at").alias("oldest_created_at"),

@@ -36,6 +36,7 @@ class JobContext:
     cutoff: dt.datetime = page_store.DEFAULT_CUTOFF
     now: dt.datetime = retry.DEFAULT_NOW
     force: bool = False
+    stores: tuple = ("refreshed", "full")   # which page stores the runs of this context need
     _crawls: dict = field(default_factory=dict)
     _parsed: DataFrame | None = None
 
@@ -56,33 +57,52 @@ class JobContext:
     def full_store(self) -> DataFrame:
         return page_store.page_store_scan(self.pages())
 
+    def _stores(self) -> dict:
+        if "stores" not in self._crawls:
+            self._crawls["stores"] = {
+                which: tables.materialize(
+                    self.spark, (self.refreshed_store() if which == "refreshed" else self.full_store()).select(
+                        "page_key", "fetch_id", "url", "html", "fetched_at"), self.scratch, f"store_{which}")
+                for which in self.stores
+            }
+        return self._crawls["stores"]
+
     def parsed_all(self) -> DataFrame:
-        """Every page either store needs, tokenised once for all jobs."""
+        """Every page either store needs, tokenised once for all jobs, tagged with its stores."""
         if self._parsed is None:
             kind = extract.page_kind(F.col("url"))
-            both = self.refreshed_store().unionByName(self.full_store()).filter(
-                kind.isin("index", "country", "person", "weapon"))
-            both = both.dropDuplicates(["fetch_id"])
-            parsed = html.parse_pages(both, keep=("url", "page_key"))
+            st = self._stores()
+            tagged = [st[w].select("fetch_id", "url", "page_key", "html", F.lit(w).alias("_store"))
+                      for w in self.stores]
+            both = tagged[0]
+            for t in tagged[1:]:
+                both = both.unionByName(t)
+            both = both.filter(kind.isin("index", "country", "person", "weapon"))
+            both = both.groupBy("fetch_id").agg(
+                F.first("url").alias("url"), F.first("page_key").alias("page_key"), F.first("html").alias("html"),
+                F.array_contains(F.collect_set("_store"), "refreshed").alias("in_refreshed"),
+                F.array_contains(F.collect_set("_store"), "full").alias("in_full"))
+            parsed = html.parse_pages(both, keep=("url", "page_key", "in_refreshed", "in_full"))
             self._parsed = tables.materialize(self.spark, parsed, self.scratch, "parsed_pages")
         return self._parsed
 
     def crawl(self, which: str) -> Crawl:
         if which not in self._crawls:
-            store = self.refreshed_store() if which == "refreshed" else self.full_store()
-            store = tables.materialize(self.spark, store.select("page_key", "fetch_id", "url", "html",
-                                                                "fetched_at"), self.scratch, f"store_{which}")
+            store = self._stores()[which]
             c = Crawl(self.spark, store, self.attempts(), f"{self.scratch}/{which}", self.base)
-            ids = store.select("fetch_id")
-            c.__dict__["parsed"] = self.parsed_all().join(ids, "fetch_id", "left_semi")
+            c.__dict__["parsed"] = self.parsed_all().filter(F.col(f"in_{which}"))
             self._crawls[which] = c
         return self._crawls[which]
 
 
 def context(spark: SparkSession, source: str, out: str, **kw) -> JobContext:
+    """A job context over ``source`` writing to the warehouse folder ``out``."""
     return JobContext(spark, source, Warehouse(spark, out, base=source), **kw)
 
 
+STORE_OF_JOB = {"countries": ("refreshed",), "persons": ("full",), "weapons": ("full",)}
+
+
 # ---------------------------------------------------------------- run log
 
 def open_run(wh: Warehouse, pipeline_type: str, at) -> int:
@@ -235,7 +255,7 @@ def replay_envelopes(ctx: JobContext, entity: str, snapshot_id=None, limit=None)
                                          "civillian_deaths:bigint,civillian_holocaust_deaths:bigint,"
                                          "total_deaths:bigint,population:bigint,entry_date:string,flag:string>")
         env = rows.select("section", "section_pos", "item_pos", basic.alias("basic"), details.alias("details"),
-                          "error")
+                          snapshots.json_text_value(F.col("error")).alias("error"))
         return normalize_country_envelopes(env)
     preset = presets.PRESETS[entity]
     b = F.from_json("basic", retry._BASIC)
@@ -243,7 +263,8 @@ def replay_envelopes(ctx: JobContext, entity: str, snapshot_id=None, limit=None)
         F.lit(entity).alias("entity"), "section", "section_pos", "item_pos",
         b["country_name"].alias("country_name"), b["country_link"].alias("country_link"),
         b[preset.name_col].alias("item_name"), F.coalesce(b[preset.link_col], b["link"]).alias("item_link"),
-        F.from_json("details", "map<string,string>").alias("details"), "error",
+        F.from_json("details", "map<string,string>").alias("details"),
+        snapshots.json_text_value(F.col("error")).alias("error"),
     )
 
 

@@ -317,8 +317,8 @@ def resolve_country(spark, folder):
     return resolved
 
 
-def _raw_person_rows(spark, folder, label, routes=("load", "queue")):
-    """Person and weapon raw rows of the routed envelopes (first per raw key), with order."""
+def _raw_person_rows(spark, folder, label, routes=("load", "queue"), collapse=True):
+    """Person and weapon raw rows of the routed envelopes (first per raw key unless told), with order."""
     c = _crawl(spark, folder, label)
     dim = layers.alliance_dimension(_read(spark, folder, "alliances"),
                                     c.listings.select("section", "o_fetch", "o_section"))
@@ -335,6 +335,8 @@ def _raw_person_rows(spark, folder, label, routes=("load", "queue")):
     ents = ents.withColumn("payload", F.when(F.col("entity") == "person", layers.entity_payload(presets.PERSON))
                            .otherwise(layers.entity_payload(presets.WEAPON)))
     ents = ents.withColumn("_klink", F.coalesce("item_link", F.lit("")))
+    if not collapse:
+        return c, ents, dim
     first = keys.first_seen(ents, ["entity", "id_alliance", "country_name", "_klink"], ["section_pos", "item_pos"])
     return c, first, dim
 
@@ -622,7 +624,7 @@ def repair_warehouse(spark, folder):
 def _person_load(spark, folder, label):
     from strata.plans import jobs
     from strata.plans.load import load_layers
-    ctx = jobs.context(spark, folder, run_folder(spark, label))
+    ctx = jobs.context(spark, folder, run_folder(spark, label), stores=("full",))
     crawl = ctx.crawl("full")
     env = crawl.entity_envelopes("person")
     return ctx, crawl, load_layers(ctx.wh, env, "person", f"{ctx.scratch}/load", ctx.now)
@@ -640,16 +642,21 @@ def change_counts(spark, folder):
 
 def _queued_batch(spark, folder):
     """Person envelopes routed 'queue' with their raw ids (existing, or new above the stored ones)."""
-    c, ents, dim = _raw_person_rows(spark, folder, "retry_enqueue", routes=("queue",))
+    c, ents, dim = _raw_person_rows(spark, folder, "retry_enqueue", routes=("queue",), collapse=False)
     rows = ents.filter(F.col("entity") == "person")
     raw = _read(spark, folder, "raw_persons")
     existing = raw.groupBy(F.col("id_alliance").alias("_a"), F.col("country_name").alias("_n"),
                            F.coalesce("person_link", F.lit("")).alias("_l")).agg(F.min("id").alias("ex_id"))
     j = rows.join(existing, rows["id_alliance"].eqNullSafe(F.col("_a")) & rows["country_name"].eqNullSafe(
         F.col("_n")) & rows["_klink"].eqNullSafe(F.col("_l")), "left")
-    new = keys.assign_ids(j.filter(F.col("ex_id").isNull()), ["section_pos", "item_pos"], keys.max_id(raw),
-                          out="new_id")
-    j = j.join(new.select("section_pos", "item_pos", "new_id"), ["section_pos", "item_pos"], "left")
+    firsts = keys.first_seen(j.filter(F.col("ex_id").isNull()).select(
+        "id_alliance", "country_name", "_klink", "section_pos", "item_pos"),
+        ["id_alliance", "country_name", "_klink"], ["section_pos", "item_pos"])
+    new = keys.assign_ids(firsts, ["section_pos", "item_pos"], keys.max_id(raw), out="new_id").select(
+        F.col("id_alliance").alias("_na"), F.col("country_name").alias("_nn"), F.col("_klink").alias("_nl"),
+        "new_id")
+    j = j.join(new, j["id_alliance"].eqNullSafe(F.col("_na")) & j["country_name"].eqNullSafe(F.col("_nn"))
+               & j["_klink"].eqNullSafe(F.col("_nl")), "left")
     return c, j.select(
         "id_alliance", F.col("item_link").alias("person_link"), "country_name",
         F.col("item_name").alias("person_name"),
@@ -669,7 +676,7 @@ def retry_enqueue(spark, folder):
 
 def _drain(spark, folder, label):
     from strata.plans import jobs
-    ctx = jobs.context(spark, folder, run_folder(spark, label))
+    ctx = jobs.context(spark, folder, run_folder(spark, label), stores=("full",))
     before = ctx.wh.read("retry_persons")
     before = tables.materialize(spark, before, ctx.scratch, "queue_before")
     outcomes = jobs.drain_queue(ctx, ctx.crawl("full"), "person")
@@ -707,7 +714,7 @@ def retry_remove(spark, folder, mode: str = "key"):
 
 def _job(spark, folder, job, **kw):
     from strata.plans import jobs
-    ctx = jobs.context(spark, folder, run_folder(spark, job))
+    ctx = jobs.context(spark, folder, run_folder(spark, job), stores=jobs.STORE_OF_JOB[job])
     res = jobs.run_job(ctx, job, **kw)
     return ctx, res, jobs.job_output(ctx, jobs.ENTITY_OF_JOB[job], res)
 

@@ -21,7 +21,10 @@ def _member(item: Column, name: str) -> Column:
 
 
 def read_sectioned_json(snapshots: DataFrame) -> DataFrame:
-    """Flat envelope rows: snapshot_id, entity, section, section_pos, item_pos, basic, details, error."""
+    """Flat envelope rows: snapshot_id, entity, section, section_pos, item_pos, basic, details, error.
+
+    basic, details and error are the JSON text of those members (null when absent or null).
+    """
     sections = snapshots.select(
         "snapshot_id", "entity",
         F.posexplode(F.from_json("doc", "map<string,string>")).alias("section_pos", "section", "value"),
@@ -36,18 +39,22 @@ def read_sectioned_json(snapshots: DataFrame) -> DataFrame:
     rows = items.select(
         "snapshot_id", "entity", "section", "section_pos", F.posexplode("items").alias("item_pos", "item")
     ).filter(F.schema_of_variant("item").startswith("OBJECT"))
-    err = F.variant_get("item", "$.error", "variant")
     return rows.select(
         "snapshot_id", "entity", "section",
         F.col("section_pos").cast("int").alias("section_pos"),
         F.col("item_pos").cast("int").alias("item_pos"),
         _member(F.col("item"), "basic").alias("basic"),
         _member(F.col("item"), "details").alias("details"),
-        F.when(err.isNull() | F.is_variant_null(err), F.lit(None))
-        .otherwise(F.coalesce(F.try_variant_get(err, "$", "string"), F.to_json(err))).alias("error"),
+        _member(F.col("item"), "error").alias("error"),
     )
 
 
+def json_text_value(col: Column) -> Column:
+    """The text of a JSON string value ('"x"' gives 'x'); other JSON stays as written."""
+    v = F.try_parse_json(col)
+    return F.coalesce(F.try_variant_get(v, "$", "string"), col)
+
+
 def envelope_json(basic: Column, details: Column, error: Column) -> Column:
     """``{"basic":..,"details":..[,"error":..]}`` with null members written out, error omitted when null."""
     with_error = F.to_json(F.struct(basic.alias("basic"), details.alias("details"), error.alias("error")), _NULLS)

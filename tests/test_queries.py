@@ -74,4 +74,4 @@ def test_snapshot_round_trip(spark, small):
                                                     F.current_timestamp().alias("written_at"), "doc")
     back = snapshots.read_sectioned_json(doc).orderBy("section_pos", "item_pos").collect()
     assert [(r.section, r.section_pos, r.item_pos, r.details, r.error) for r in back] == [
-        ("Nörd", 0, 0, "{}", None), ("Nörd", 0, 1, None, "429 x"), ("Ëast", 1, 0, '{"name":"Å"}', None)]
+        ("Nörd", 0, 0, "{}", None), ("Nörd", 0, 1, None, '"429 x"'), ("Ëast", 1, 0, '{"name":"Å"}', None)]
