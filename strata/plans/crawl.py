@@ -49,11 +49,29 @@ class Crawl:
 
     @cached_property
     def parsed(self) -> DataFrame:
+        """All index, country, person and weapon pages of the store, parsed once."""
         kind = extract.page_kind(F.col("url"))
         needed = self.store.filter(kind.isin("index", "country", "person", "weapon"))
         parsed = html.parse_pages(needed, keep=("url", "page_key"))
         return tables.materialize(self.spark, parsed, self.scratch, "parsed_pages")
 
+    def _parsed_kind(self, kinds, name: str, only: DataFrame | None = None) -> DataFrame:
+        """Parsed pages of some kinds: a filter of :attr:`parsed` when that exists, else a parse of just those.
+
+        ``only``: an optional (page_key) frame restricting the pages to parse.
+        """
+        kind = extract.page_kind(F.col("url"))
+        if "parsed" in self.__dict__:
+            return self.parsed.filter(kind.isin(*kinds))
+        pages = self.store.filter(kind.isin(*kinds))
+        if only is not None:
+            pages = pages.join(only, "page_key", "left_semi")
+        return self._keep(html.parse_pages(pages, keep=("url", "page_key")), name)
+
+    @cached_property
+    def listing_pages(self) -> DataFrame:
+        return self._parsed_kind(("index", "country"), "parsed_listing_pages")
+
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         return tables.materialize(self.spark, df, self.scratch, name)
 
@@ -64,15 +82,15 @@ class Crawl:
 
     @cached_property
     def sections(self) -> DataFrame:
-        return self._keep(extract.index_sections(self.parsed), "index_sections")
+        return self._keep(extract.index_sections(self.listing_pages), "index_sections")
 
     @cached_property
     def store_links(self) -> DataFrame:
-        return self._keep(extract.section_links(self.parsed), "section_links")
+        return self._keep(extract.section_links(self.listing_pages), "section_links")
 
     @cached_property
     def country_records(self) -> DataFrame:
-        return self._keep(extract.country_details(self.parsed, self.base), "country_records")
+        return self._keep(extract.country_details(self.listing_pages, self.base), "country_records")
 
     @cached_property
     def _records(self) -> dict:
@@ -80,11 +98,25 @@ class Crawl:
 
     def records(self, entity: str) -> DataFrame:
         if entity not in self._records:
-            rec = extract.person_details(self.parsed, self.base) if entity == "person" else \
-                extract.weapon_details(self.parsed, self.base)
+            # Only pages some listing links to are parsed ("each distinct link once").
+            rows = self.listings.filter(F.col("entity") == entity).select(
+                links.detail_url(F.col("item_link"), self.base).alias("page_key")).distinct()
+            pages = self._parsed_kind((entity,), f"parsed_{entity}_pages", only=rows)
+            rec = extract.person_details(pages, self.base) if entity == "person" else \
+                extract.weapon_details(pages, self.base)
             self._records[entity] = self._keep(rec, f"{entity}_records")
         return self._records[entity]
 
+    def records_all(self, entity: str) -> DataFrame:
+        """Records of every stored page of the entity's kind (queued or stored items need not be listed)."""
+        key = f"all_{entity}"
+        if key not in self._records:
+            pages = self._parsed_kind((entity,), f"parsed_all_{entity}_pages")
+            rec = extract.person_details(pages, self.base) if entity == "person" else \
+                extract.weapon_details(pages, self.base)
+            self._records[key] = self._keep(rec, f"all_{entity}_records")
+        return self._records[key]
+
     @cached_property
     def listings(self) -> DataFrame:
         return self._keep(envelopes.entity_links(self.sections, self.store_keys, self.store_links), "listings")

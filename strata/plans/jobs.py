@@ -198,7 +198,7 @@ def drain_queue(ctx: JobContext, crawl: Crawl, entity: str, n: int = retry.DEFAU
         rows = rows.withColumn("ok_keys", F.col("alliance_name").isNotNull() & F.col("link").isNotNull())
         rows = rows.withColumn("page_key", links.detail_url(F.col("link"), ctx.base))
         pages = crawl.store_keys.select("page_key", F.col("fetch_id").alias("page_fetch"))
-        recs = env_ops.details_map(crawl.records(entity), preset).withColumnRenamed("fetch_id", "page_fetch")
+        recs = env_ops.details_map(crawl.records_all(entity), preset).withColumnRenamed("fetch_id", "page_fetch")
         err = env_ops.last_attempt_errors(crawl.attempts).withColumnRenamed("url", "page_key")
         j = rows.join(pages, "page_key", "left").join(recs, "page_fetch", "left").join(err, "page_key", "left")
         outcome_err = (F.when(~F.col("ok_keys"), F.lit(preset.drain_error))

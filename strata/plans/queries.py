@@ -22,6 +22,7 @@ from strata.session import ensure_utc, run_folder
 from strata.sources import page_store, snapshots, tables
 
 BASE = links.DEFAULT_BASE
+ENTITY_KINDS = ["country", "person", "weapon"]
 CUTOFF = page_store.DEFAULT_CUTOFF
 NOW = retry.DEFAULT_NOW
 
@@ -35,9 +36,12 @@ def _pages(spark, folder) -> DataFrame:
     return page_store.read_site_pages(spark, folder)
 
 
-def _parsed_fetches(spark, folder) -> DataFrame:
-    """Every stored fetch parsed (copies of one fetch are parsed alike and collapsed later)."""
-    return html.parse_pages(spread(_pages(spark, folder)))
+def _parsed_fetches(spark, folder, kinds=None) -> DataFrame:
+    """Stored fetches parsed, only those of the given page kinds (copies are parsed alike, collapsed later)."""
+    pages = _pages(spark, folder)
+    if kinds:
+        pages = pages.filter(extract.page_kind(F.col("url")).isin(*kinds))
+    return html.parse_pages(spread(pages))
 
 
 def _crawl(spark, folder, label) -> Crawl:
@@ -52,43 +56,43 @@ def html_elements(spark, folder):
 
 
 def index_sections(spark, folder):
-    return extract.index_sections(_parsed_fetches(spark, folder)).dropDuplicates(["fetch_id", "section", "item_pos"])
+    return extract.index_sections(_parsed_fetches(spark, folder, ["index"])).dropDuplicates(["fetch_id", "section", "item_pos"])
 
 
 def section_links(spark, folder):
-    return extract.section_links(_parsed_fetches(spark, folder)).dropDuplicates(["fetch_id", "entity", "item_pos"])
+    return extract.section_links(_parsed_fetches(spark, folder, ["country"])).dropDuplicates(["fetch_id", "entity", "item_pos"])
 
 
 def best_info_table(spark, folder):
-    return extract.best_info_table(_parsed_fetches(spark, folder)).dropDuplicates(["fetch_id"])
+    return extract.best_info_table(_parsed_fetches(spark, folder, ["person", "weapon"])).dropDuplicates(["fetch_id"])
 
 
 def info_table_pairs(spark, folder):
-    return extract.info_table_pairs(_parsed_fetches(spark, folder)).dropDuplicates(["fetch_id", "row_pos"])
+    return extract.info_table_pairs(_parsed_fetches(spark, folder, ENTITY_KINDS)).dropDuplicates(["fetch_id", "row_pos"])
 
 
 def page_heading(spark, folder):
-    return extract.page_heading(_parsed_fetches(spark, folder)).dropDuplicates(["fetch_id"])
+    return extract.page_heading(_parsed_fetches(spark, folder, ENTITY_KINDS)).dropDuplicates(["fetch_id"])
 
 
 def pick_image(spark, folder):
-    return extract.pick_image(_parsed_fetches(spark, folder), BASE).dropDuplicates(["fetch_id"])
+    return extract.pick_image(_parsed_fetches(spark, folder, ENTITY_KINDS), BASE).dropDuplicates(["fetch_id"])
 
 
 def pivot_fields(spark, folder):
-    return extract.pivot_fields(_parsed_fetches(spark, folder)).dropDuplicates(["fetch_id"])
+    return extract.pivot_fields(_parsed_fetches(spark, folder, ENTITY_KINDS)).dropDuplicates(["fetch_id"])
 
 
 def country_details(spark, folder):
-    return extract.country_details(_parsed_fetches(spark, folder), BASE).dropDuplicates(["fetch_id"])
+    return extract.country_details(_parsed_fetches(spark, folder, ["country"]), BASE).dropDuplicates(["fetch_id"])
 
 
 def person_details(spark, folder):
-    return extract.person_details(_parsed_fetches(spark, folder), BASE).dropDuplicates(["fetch_id"])
+    return extract.person_details(_parsed_fetches(spark, folder, ["person"]), BASE).dropDuplicates(["fetch_id"])
 
 
 def weapon_details(spark, folder):
-    return extract.weapon_details(_parsed_fetches(spark, folder), BASE).dropDuplicates(["fetch_id"])
+    return extract.weapon_details(_parsed_fetches(spark, folder, ["weapon"]), BASE).dropDuplicates(["fetch_id"])
 
 
 def normalize_label(spark, folder):
@@ -757,7 +761,7 @@ def stale_silver_persons(spark, folder):
     raw = _read(spark, folder, "raw_persons").select(F.col("id").alias("_rid"), F.col("person_name").alias("_lname"))
     s = silver.join(raw, silver["raw_id"] == F.col("_rid"), "left")
     s = s.withColumn("page_key", F.concat(F.lit(BASE), text.strip(F.col("person_link"))))
-    recs = c.records("person")
+    recs = c.records_all("person")
     pages = c.store_keys.select("page_key", F.col("fetch_id").alias("_fid"))
     j = s.join(pages, "page_key").join(recs.withColumnRenamed("fetch_id", "_fid"), "_fid")
     fresh = {
