@@ -262,13 +262,15 @@ def constraint_violations(t: Tables) -> DataFrame:
 def repair(t: Tables, keep: Callable[[DataFrame, str], DataFrame], created_at=None) -> tuple[Tables, dict]:
     """Run every step in order; ``keep`` materialises a frame (cuts lineage between steps).
 
-    Returns the repaired tables and each step's report.
+    Only the tables a step changes are materialised after it. Returns the
+    repaired tables and each step's report.
     """
-    reports = {}
+    def keep_some(tt: Tables, names, step: str) -> Tables:
+        return {k: (keep(v, f"{step}_{k}") if k in names else v) for k, v in tt.items()}
+
     t = dict(t)
     t["retry_persons"] = keep(migrate_legacy(t["retry_persons"], t["alliances"]), "s1_retry")
-    t = backfill_lineage(t)
-    t = {k: keep(v, f"s2_{k}") for k, v in t.items()}
+    t = keep_some(backfill_lineage(t), ("bronze_persons", "silver_persons", "retry_persons"), "s2")
     # Duplicates in raw, bronze and silver, each removal cascading.
     t, dedup_rep = dedup_keep_min_id(t, DEDUP_STEPS[:5])
     dedup_rep = keep(dedup_rep, "s3_dedup")
@@ -276,40 +278,37 @@ def repair(t: Tables, keep: Callable[[DataFrame, str], DataFrame], created_at=No
     deleted_raw = dedup_rep.filter(F.col("table_name") == "raw_persons").select("id")
     deleted_bronze = dedup_rep.filter(F.col("table_name") == "bronze_persons").select("id")
     t, cascade_rep = cascade_delete(t, deleted_countries, deleted_raw, deleted_bronze)
-    t = {k: keep(v, f"s4_{k}") for k, v in t.items()}
+    t = keep_some(t, ("raw_countries", "raw_persons", "bronze_persons", "silver_persons", "retry_persons"), "s4")
     t, purge_rep = purge_orphans(t)
-    t = {k: keep(v, f"s5_{k}") for k, v in t.items()}
-    stubs = infer_missing_countries(t["raw_persons"], t["raw_countries"], created_at=created_at)
-    stubs = keep(stubs, "s6_stubs")
+    t = keep_some(t, ("bronze_persons", "silver_persons"), "s5")
+    stubs = keep(infer_missing_countries(t["raw_persons"], t["raw_countries"], created_at=created_at), "s6_stubs")
     t["raw_countries"] = t["raw_countries"].unionByName(stubs, allowMissingColumns=True)
     t["raw_persons"] = backfill_country_id(t["raw_persons"], t["raw_countries"]).drop("filled")
     t["retry_persons"] = backfill_retry_raw_id(t["retry_persons"], t["raw_persons"])
-    t = {k: keep(v, f"s7_{k}") for k, v in t.items()}
+    t = keep_some(t, ("raw_countries", "raw_persons", "retry_persons"), "s7")
     t = backfill_lineage(t)
     t, queue_rep = dedup_keep_min_id(t, DEDUP_STEPS[5:])
-    t = {k: keep(v, f"s8_{k}") for k, v in t.items()}
-    reports.update(dedup=dedup_rep, cascade=cascade_rep, purge=purge_rep, stubs=stubs, queue_dedup=queue_rep)
+    t = keep_some(t, ("bronze_persons", "silver_persons", "retry_persons"), "s8")
+    reports = dict(dedup=dedup_rep, cascade=cascade_rep, purge=purge_rep, stubs=stubs, queue_dedup=queue_rep)
     return t, reports
 
 
 def repair_report(before: Tables, after: Tables) -> DataFrame:
-    """rows_before, rows_after and rows_changed (kept rows whose values differ) per table."""
-    out = []
+    """rows_before, rows_after and rows_changed (kept rows whose values differ) per table, in one job."""
+    parts = []
     for name in PERSON_TABLES:
         b, a = before[name], after[name]
         pk = "id_alliance" if name == "alliances" else "id"
         cols = [c for c in a.columns if c in b.columns and c not in (pk, "alliance")]
-        bb = b.select(pk, *[F.col(c).alias(f"_b_{c}") for c in cols])
-        j = a.join(bb, pk, "inner")
+        bb = b.select(F.col(pk).alias("_pk"), *[F.col(c).alias(f"_b_{c}") for c in cols], F.lit(1).alias("_in_b"))
+        aa = a.select(F.col(pk).alias("_pk"), *cols, F.lit(1).alias("_in_a"))
+        j = aa.join(bb, "_pk", "full_outer")
         diff = F.lit(False)
         for c in cols:
             diff = diff | ~F.col(c).eqNullSafe(F.col(f"_b_{c}"))
-        changed = j.agg(F.count_if(diff).alias("n")).select("n")
-        nb = b.agg(F.count(F.lit(1)).alias("rows_before"))
-        na = a.agg(F.count(F.lit(1)).alias("rows_after"))
-        out.append((name, nb, na, changed))
-    rows = []
-    for name, nb, na, ch in out:
-        rows.append((name, nb.first()[0], na.first()[0], ch.first()[0]))
-    spark = before[PERSON_TABLES[0]].sparkSession
-    return spark.createDataFrame(rows, "table_name string, rows_before long, rows_after long, rows_changed long")
+        both = F.col("_in_a").isNotNull() & F.col("_in_b").isNotNull()
+        parts.append(j.agg(
+            F.count("_in_b").alias("rows_before"), F.count("_in_a").alias("rows_after"),
+            F.count_if(both & diff).alias("rows_changed"),
+        ).select(F.lit(name).alias("table_name"), "rows_before", "rows_after", "rows_changed"))
+    return _union(parts)

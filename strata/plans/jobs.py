@@ -130,15 +130,15 @@ def close_run(wh: Warehouse, run_id: int, pipeline_type: str, status: str, at) -
 def repair_warehouse(ctx: JobContext, label: str = "repair") -> DataFrame:
     """Repair the person tables in place (new versions); returns the per-table report."""
     spark, wh = ctx.spark, ctx.wh
+    # Table versions are immutable folders, so these reads stay valid while new versions are written.
     before = {name: wh.read(name) for name in repair.PERSON_TABLES}
     scratch = f"{ctx.scratch}/{label}"
-    before = {k: tables.materialize(spark, v, scratch, f"before_{k}") for k, v in before.items()}
 
     def keep(df, name):
         return tables.materialize(spark, df, scratch, name)
 
     after, _ = repair.repair(before, keep, created_at=ctx.now)
-    report = repair.repair_report(before, after)
+    report = tables.materialize(spark, repair.repair_report(before, after), scratch, "report")
     for name in repair.PERSON_TABLES:
         if name != "alliances":
             wh.replace(name, after[name])
