@@ -9,6 +9,9 @@ before children; a rerun of the same inputs adds no layer rows.
 from __future__ import annotations
 
 import datetime as dt
+import logging
+import time
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +28,16 @@ from strata.sources import page_store, snapshots, tables
 
 ENTITY_OF_JOB = {"countries": "country", "persons": "person", "weapons": "weapon"}
 
+log = logging.getLogger("strata.jobs")
+
+
+@contextmanager
+def phase(name: str):
+    """Log the wall time of one phase of a job."""
+    t = time.time()
+    yield
+    log.info("%s took %.2fs", name, time.time() - t)
+
 
 @dataclass
 class JobContext:
@@ -296,7 +309,8 @@ def run_job(ctx: JobContext, job: str, limit=None, replay=None, drain_batch: int
     run_id = open_run(ctx.wh, job, ctx.now)
     try:
         if repair_first and entity != "weapon":
-            repair_warehouse(ctx, f"repair_{job}_{run_id}")
+            with phase(f"{job}: repair"):
+                repair_warehouse(ctx, f"repair_{job}_{run_id}")
         if entity == "country":
             crawl = ctx.crawl("refreshed")
             store, batch = page_store.split_at(ctx.pages(), ctx.cutoff)
@@ -312,10 +326,14 @@ def run_job(ctx: JobContext, job: str, limit=None, replay=None, drain_batch: int
         else:
             crawl = ctx.crawl("full")
             env = _entity_envelopes_for(ctx, crawl, entity, limit, replay)
-        env = tables.materialize(ctx.spark, env, ctx.scratch, f"{job}_{run_id}_envelopes")
-        _save_snapshot(ctx, env, entity, run_id)
-        load = load_layers(ctx.wh, env, entity, f"{ctx.scratch}/{job}_{run_id}_load", ctx.now)
-        drained = drain_queue(ctx, crawl, entity, drain_batch)
+        with phase(f"{job}: extract"):
+            env = tables.materialize(ctx.spark, env, ctx.scratch, f"{job}_{run_id}_envelopes")
+        with phase(f"{job}: snapshot"):
+            _save_snapshot(ctx, env, entity, run_id)
+        with phase(f"{job}: load"):
+            load = load_layers(ctx.wh, env, entity, f"{ctx.scratch}/{job}_{run_id}_load", ctx.now)
+        with phase(f"{job}: drain"):
+            drained = drain_queue(ctx, crawl, entity, drain_batch)
         close_run(ctx.wh, run_id, job, "completed", ctx.now)
         return JobResult(run_id, "completed", None, load, drained)
     except Exception:
