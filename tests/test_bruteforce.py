@@ -1,0 +1,147 @@
+"""Extraction rules re-stated in plain Python over the tokenizer output, compared with the Spark operators."""
+import os
+import re
+from urllib.parse import urljoin
+
+import pyarrow.parquet as pq
+import pytest
+
+from strata.operators import extract, html
+from strata.plans.crawl import spread
+
+BASE = "https://histarchive.example"
+WS = re.compile(r"\s+")
+
+
+def elements(doc):
+    els, texts = html.parse_html(doc)
+    out = []
+    for i, (tag, attrs, a, b, end) in enumerate(els):
+        out.append(dict(pos=i, end=end, tag=tag, attrs=attrs, tight="".join(texts[a:b]),
+                        spaced=" ".join(texts[a:b])))
+    return out
+
+
+def inside(els, x):
+    return els[x["pos"] + 1:x["end"] + 1]
+
+
+def norm_label(s):
+    s = (s or "").replace("\xa0", " ").strip()
+    s = WS.sub(" ", s).rstrip(":").lower().strip()
+    return s
+
+
+def has_class(e, token):
+    return token in (e["attrs"].get("class") or "").split()
+
+
+PERSON_LABELS = {"surname": "surname", "given name": "name", "given names": "name", "born": "born",
+                 "died": "died", "country": "country", "category": "category", "gender": "gender"}
+
+
+def person_record(els):
+    tables = [e for e in els if e["tag"] == "table"]
+    best, best_score = None, -1
+    for t in tables:
+        score = 0
+        for tr in (e for e in inside(els, t) if e["tag"] == "tr"):
+            tds = [e for e in inside(els, tr) if e["tag"] == "td"]
+            if len(tds) >= 2 and norm_label(tds[0]["spaced"]) in PERSON_LABELS:
+                score += 1
+        if score > best_score:
+            best, best_score = t, score
+    fields = {}
+    if best is not None and best_score >= 2:
+        for tr in (e for e in inside(els, best) if e["tag"] == "tr"):
+            tds = [e for e in inside(els, tr) if e["tag"] == "td"]
+            if len(tds) >= 2:
+                lab = norm_label(tds[0]["spaced"])
+                if lab in PERSON_LABELS:
+                    fields[PERSON_LABELS[lab]] = tds[1]["spaced"] or None
+    heads = [e for e in els if e["tag"] in ("h1", "h2") and e["attrs"].get("itemprop") == "name"]
+    heading = heads[0]["spaced"] if heads and heads[0]["spaced"] else None
+    given, surname = fields.get("name"), fields.get("surname")
+    if heading is not None and (given is None or surname is None):
+        if "," in heading:
+            sur, giv = heading.split(",", 1)
+            sur, giv = sur.strip(), giv.strip()
+            if surname is None and sur:
+                surname = sur
+            if given is None and giv:
+                given = giv
+        elif given is None:
+            given = heading
+    imgs = [e for e in els if e["tag"] == "img"]
+    rules = [
+        lambda e: e["attrs"].get("itemprop") == "image" and has_class(e, "filephoto"),
+        lambda e: e["attrs"].get("itemprop") == "image",
+        lambda e: has_class(e, "filephoto"),
+        lambda e: "/images/person_" in (e["attrs"].get("src") or ""),
+        lambda e: "file photo" in (e["attrs"].get("alt") or "").lower(),
+    ]
+    img = None
+    for rule in rules:
+        hits = [e for e in imgs if rule(e)]
+        if hits:
+            srcs = [(hits[0]["attrs"].get(k) or "").strip() for k in ("src", "data-src", "data-original",
+                                                                      "data-lazy-src")]
+            src = next((s for s in srcs if s), None)
+            if src is not None:
+                img = src if src.startswith("http") else urljoin(BASE + "/", src)
+            break
+    return (given or "", surname or "", fields.get("country") or "", fields.get("born"), fields.get("died"),
+            fields.get("category"), fields.get("gender"), img)
+
+
+def index_entries(els):
+    sections, order = {}, []
+    for b in (e for e in els if e["tag"] == "b"):
+        tbl = next((e for e in els if e["tag"] == "table" and e["pos"] > b["pos"]), None)
+        if tbl is None:
+            continue
+        entries, seen = [], set()
+        for tr in (e for e in inside(els, tbl) if e["tag"] == "tr"):
+            for cell in (e for e in inside(els, tr) if e["tag"] in ("td", "th")):
+                anchors = [e for e in inside(els, cell) if e["tag"] == "a"]
+                if anchors:
+                    found = [(a["tight"], a["attrs"].get("href")) for a in anchors if a["tight"]]
+                else:
+                    found = [(cell["spaced"], None)] if cell["spaced"] else []
+                for f in found:
+                    if f not in seen:
+                        seen.add(f)
+                        entries.append(f)
+        if entries:
+            if b["tight"] not in sections:
+                order.append(b["tight"])
+            sections[b["tight"]] = entries
+    return [(t, sp, ip, n, l) for sp, t in enumerate(order) for ip, (n, l) in enumerate(sections[t])]
+
+
+def pages_of(folder, path_re):
+    t = pq.read_table(f"{folder}/site_pages.parquet").to_pandas().drop_duplicates("fetch_id")
+    path = t["url"].str.extract(r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*([^?#]*)")[0]
+    return t[path.str.match(path_re).fillna(False)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_person_details_match_plain_rules(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    pages = pages_of(folder, r"^/person\.php$")
+    want = {int(r.fetch_id): person_record(elements(r.html)) for r in pages.itertuples()}
+    df = spark.read.parquet(f"{folder}/site_pages.parquet").filter("url like '%/person.php%'")
+    got = {r.fetch_id: (r.name, r.surname, r.country, r.born, r.died, r.category, r.gender, r.img)
+           for r in extract.person_details(html.parse_pages(spread(df)), BASE).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_index_sections_match_plain_rules(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    pages = pages_of(folder, r"^/country/$")
+    want = {(int(r.fetch_id),) + e for r in pages.itertuples() for e in index_entries(elements(r.html))}
+    df = spark.read.parquet(f"{folder}/site_pages.parquet")
+    got = {(r.fetch_id, r.section, r.section_pos, r.item_pos, r.name, r.link)
+           for r in extract.index_sections(html.parse_pages(spread(df))).collect()}
+    assert got == want
