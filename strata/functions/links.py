@@ -22,33 +22,29 @@ def url_path_and_query(col) -> Column:
     return F.regexp_extract(_c(col), r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*([^#]*)", 1)
 
 
+_HTTP_PATH = r"^[A-Za-z][A-Za-z0-9+.\-]*:(?://[^/?#]*)?([^?#]*)"
+
+
 def normalize_link(col) -> Column:
-    """Reduce a link to its bare path with a leading '/', no trailing '/'; blank gives ''."""
+    """Reduce a link to its bare path with a leading '/', no trailing '/'; blank gives ''.
+
+    Each sub-result is referenced once, keeping the expression tree small.
+    """
     s = strip(F.coalesce(_c(col), F.lit("")))
-    no_frag = F.substring_index(s, "#", 1)
-    no_query = F.substring_index(no_frag, "?", 1)
-    # Absolute form: drop the scheme and authority, then ';params' of the last segment.
-    after_scheme = F.regexp_replace(no_query, _SCHEME, "")
-    after_host = F.when(after_scheme.startswith("//"), F.regexp_replace(after_scheme, "^//[^/]*", "")).otherwise(
-        after_scheme
-    )
-    http_path = F.regexp_replace(after_host, ";[^/]*$", "")
-    path = F.when(s.startswith("http"), http_path).otherwise(no_query)
-    rooted = F.when(path.startswith("/"), path).otherwise(F.concat(F.lit("/"), path))
-    trimmed = F.regexp_replace(rooted, "/+$", "")
-    return F.when(s == "", F.lit("")).when(trimmed == "", F.lit("/")).otherwise(trimmed)
+    # Absolute form: the path after scheme and authority, without ';params' of the last segment.
+    http_path = F.regexp_replace(F.regexp_extract(s, _HTTP_PATH, 1), ";[^/]*$", "")
+    plain_path = F.regexp_extract(s, "^([^#?]*)", 1)
+    path = F.when(s.rlike("^http") & s.rlike(_HTTP_PATH), http_path).otherwise(plain_path)
+    rooted = F.regexp_replace(path, "^(?!/)", "/")
+    trimmed = F.regexp_replace(F.regexp_replace(rooted, "/+$", ""), "^$", "/")
+    return F.when(s == "", F.lit("")).otherwise(trimmed)
 
 
 def link_slug(col) -> Column:
     """Page-store key of a country link: path without '/country/', lower-case, [a-z0-9_-] only."""
-    path = normalize_link(col)
-    rest = F.when(path.startswith("/country/"), F.substring(path, 10, 1 << 30)).otherwise(
-        F.regexp_replace(path, "^/+|/+$", "")
-    )
-    rest = F.when(rest == "", F.lit("unknown")).otherwise(rest)
-    slug = F.regexp_replace(F.lower(rest), "[^a-z0-9_\\-]+", "_")
-    slug = F.regexp_replace(slug, "^_+|_+$", "")
-    return F.when(slug == "", F.lit("unknown")).otherwise(slug)
+    rest = F.regexp_replace(normalize_link(col), "^/country/|^/+|/+$", "")
+    slug = F.regexp_replace(F.regexp_replace(F.lower(rest), "[^a-z0-9_\\-]+", "_"), "^_+|_+$", "")
+    return F.regexp_replace(slug, "^$", "unknown")
 
 
 def detail_url(col, base: str = DEFAULT_BASE) -> Column:

@@ -194,7 +194,7 @@ def _row_cells(els: Column, within: Column | None = None) -> Column:
 
 
 def best_table_col(els: Column, labels: Column) -> Column:
-    """struct(table_pos, score) of the table holding most label rows (earliest on a tie)."""
+    """The table holding most label rows (earliest on a tie), as struct(pos, score)."""
     rows = F.transform(
         _row_cells(els),
         lambda r: F.struct(
@@ -211,15 +211,21 @@ def best_table_col(els: Column, labels: Column) -> Column:
             F.size(F.filter(good, lambda r: (r["pos"] > t["pos"]) & (r["pos"] <= t["end_pos"]))).alias("score"),
         ),
     )
-    best = F.aggregate(
+    # (pos, score) of the best table, score -1 without tables; see table_pos_of / score_of.
+    return F.aggregate(
         scored,
         F.struct(F.lit(None).cast("int").alias("pos"), F.lit(-1).alias("score")),
         lambda acc, s: F.when(s["score"] > acc["score"], s).otherwise(acc),
     )
-    return F.struct(
-        F.when(best["score"] >= 2, best["pos"]).alias("table_pos"),
-        F.greatest(best["score"], F.lit(0)).alias("score"),
-    )
+
+
+def table_pos_of(best: Column) -> Column:
+    """The best table's pos, null when its score is below 2."""
+    return F.when(best["score"] >= 2, best["pos"])
+
+
+def score_of(best: Column) -> Column:
+    return F.greatest(best["score"], F.lit(0))
 
 
 def label_set(kind: Column) -> Column:
@@ -265,14 +271,15 @@ def with_pairs(parsed: DataFrame) -> DataFrame:
     """Adds kind, best (table_pos, score) and the information pairs."""
     df = with_kind(parsed)
     df = df.withColumn("best", best_table_col(_E(), label_set(F.col("kind"))))
-    return df.withColumn("pairs", pairs_col(_E(), F.col("kind"), F.col("best.table_pos")))
+    return df.withColumn("pairs", pairs_col(_E(), F.col("kind"), table_pos_of(F.col("best"))))
 
 
 def best_info_table(parsed: DataFrame) -> DataFrame:
     """Output: fetch_id, entity, table_pos, score for person and weapon pages."""
     df = with_kind(parsed).filter(F.col("kind").isin("person", "weapon"))
     df = df.withColumn("best", best_table_col(_E(), label_set(F.col("kind"))))
-    return df.select("fetch_id", F.col("kind").alias("entity"), "best.table_pos", "best.score")
+    return df.select("fetch_id", F.col("kind").alias("entity"), table_pos_of(F.col("best")).alias("table_pos"),
+                     score_of(F.col("best")).alias("score"))
 
 
 def info_table_pairs(parsed: DataFrame) -> DataFrame:
@@ -309,23 +316,24 @@ def _image_rank(kind: Column, img: Column) -> Column:
 
 
 def image_col(els: Column, kind: Column, base: str = links.DEFAULT_BASE) -> Column:
-    """The page's portrait, weapon photo or flag as an absolute URL (null when none)."""
+    """The page's portrait, weapon photo or flag as an absolute URL (null when none).
+
+    Each candidate's URL is built inside the per-image lambda, so the chosen
+    one is a single ``array_min`` over (rank, pos, url).
+    """
+    def url_of(i: Column) -> Column:
+        source = F.coalesce(*[text.blank_to_null(attr(i, a)) for a in presets.IMAGE_SOURCE_ATTRS])
+        return F.when(kind == "country", F.concat(F.lit(base), attr(i, "src"))).otherwise(
+            links.resolve_url(source, base))
+
     ranked = F.filter(
         F.transform(
             tagged(els, "img"),
-            lambda i: F.struct(
-                _image_rank(kind, i).alias("rank"),
-                i["pos"].alias("pos"),
-                attr(i, "src").alias("raw_src"),
-                F.coalesce(*[text.blank_to_null(attr(i, a)) for a in presets.IMAGE_SOURCE_ATTRS]).alias("src"),
-            ),
+            lambda i: F.struct(_image_rank(kind, i).alias("rank"), i["pos"].alias("pos"), url_of(i).alias("url")),
         ),
         lambda c: c["rank"].isNotNull(),
     )
-    chosen = F.array_min(ranked)
-    flag = F.concat(F.lit(base), chosen["raw_src"])
-    photo = links.resolve_url(chosen["src"], base)
-    return F.when(kind == "country", flag).otherwise(photo)
+    return F.array_min(ranked)["url"]
 
 
 def page_heading(parsed: DataFrame) -> DataFrame:
@@ -426,7 +434,7 @@ def pivot_fields(parsed: DataFrame) -> DataFrame:
 def _with_record_parts(parsed: DataFrame, kind: str, base: str) -> DataFrame:
     df = with_kind(parsed).filter(F.col("kind") == kind)
     df = df.withColumn("best", best_table_col(_E(), label_set(F.col("kind"))))
-    df = df.withColumn("pairs", pairs_col(_E(), F.col("kind"), F.col("best.table_pos")))
+    df = df.withColumn("pairs", pairs_col(_E(), F.col("kind"), table_pos_of(F.col("best"))))
     return df.select(
         "*",
         fields_col(F.col("kind"), F.col("pairs")).alias("fields"),

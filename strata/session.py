@@ -15,11 +15,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "strata") -> SparkSession:
-    """A session with the settings the library relies on (UTC, AQE, UI off)."""
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "strata",
+                  driver_memory: str = "8g") -> SparkSession:
+    """A session with the settings the library relies on (UTC, AQE, UI off).
+
+    ``driver_memory`` only matters in local mode, where the driver JVM runs every task.
+    """
     spark = (
         SparkSession.builder.master(master)
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
