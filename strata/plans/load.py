@@ -81,7 +81,6 @@ def load_layers(wh: Warehouse, envelopes: DataFrame, entity: str, scratch: str,
     link = "country_link" if is_country else "item_link"
 
     env = envelopes.withColumn("route", env_ops.route(F.col("details"), F.col("error")))
-    env = tables.materialize(spark, env, scratch, f"{entity}_envelopes")
     stored = env.filter(F.col("route").isin("load", "queue"))
 
     # Alliances (parents first).
@@ -89,13 +88,11 @@ def load_layers(wh: Warehouse, envelopes: DataFrame, entity: str, scratch: str,
     dim = layers.alliance_dimension(alliances, stored.select("section", *ORDER), order=ORDER)
     dim = tables.materialize(spark, dim, scratch, "alliance_dimension")
     new_alliances = dim.filter("is_new")
-    n_alliances = new_alliances.count()
-    if n_alliances:
-        wh.append("alliances", new_alliances.select("id_alliance", "alliance_name", ts.alias("created_at")))
+    wh.append("alliances", new_alliances.select("id_alliance", "alliance_name", ts.alias("created_at")))
     rows = layers.alliance_ids(stored, dim.select("id_alliance", "alliance_name"))
 
     # Countries referenced by persons or weapons.
-    n_stubs = 0
+    stubs = None
     if not is_country:
         refs = rows.select("id_alliance", "country_name", "country_link", "section_pos", "item_pos",
                            F.col("item_pos").alias("_o3"))
@@ -103,9 +100,7 @@ def load_layers(wh: Warehouse, envelopes: DataFrame, entity: str, scratch: str,
                                                  order=("section_pos", "item_pos", "_o3"))
         resolved = tables.materialize(spark, resolved, scratch, "resolved_countries")
         stubs = tables.materialize(spark, stubs.withColumn("created_at", ts), scratch, "stub_countries")
-        n_stubs = stubs.count()
-        if n_stubs:
-            wh.append("raw_countries", stubs)
+        wh.append("raw_countries", stubs)
         rows = layers.country_ids(rows, resolved)
     else:
         rows = rows.withColumn("country_id", F.lit(None).cast("long"))
@@ -152,9 +147,7 @@ def load_layers(wh: Warehouse, envelopes: DataFrame, entity: str, scratch: str,
         raw_out = new_raw.select(F.col("raw_id").alias("id"), "id_alliance", "country_id", "country_name",
                                  "country_link", F.col("item_name").alias(lay.name_col),
                                  F.col("item_link").alias(lay.link_col), "payload", ts.alias("created_at"))
-    n_raw = raw_out.count()
-    if n_raw:
-        wh.append(lay.raw, raw_out)
+    wh.append(lay.raw, raw_out)
 
     # Bronze: first load envelope per raw row, unless the raw row has one.
     loads = rows.filter(F.col("route") == "load")
@@ -170,9 +163,7 @@ def load_layers(wh: Warehouse, envelopes: DataFrame, entity: str, scratch: str,
     bronze_cols = layers.BRONZE_COLUMNS[entity]()
     bronze_out = lf.filter(F.col("new_bronze").isNotNull()).select(
         F.col("new_bronze").alias("id"), "raw_id", *bronze_cols, ts.alias("created_at"))
-    n_bronze = bronze_out.count()
-    if n_bronze:
-        wh.append(lay.bronze, bronze_out)
+    wh.append(lay.bronze, bronze_out)
 
     # Silver: unless the raw row, its bronze row or its raw key already has one.
     silver_tbl = wh.read(lay.silver)
@@ -189,15 +180,12 @@ def load_layers(wh: Warehouse, envelopes: DataFrame, entity: str, scratch: str,
     silver_cols = layers.SILVER_COLUMNS[entity]()
     silver_out = cand.select(F.col("silver_id").alias("id"), "bronze_id", "raw_id", *silver_cols,
                              ts.alias("created_at"))
-    n_silver = silver_out.count()
-    if n_silver:
-        wh.append(lay.silver, silver_out)
+    wh.append(lay.silver, silver_out)
 
     # Queue: upsert rate-limited envelopes, then dequeue raw rows whose last envelope loaded.
     queue_tbl = wh.read(lay.queue)
     last_route = rows.groupBy("raw_id").agg(F.max_by("route", F.struct(*ORDER)).alias("last_route"))
     healed = last_route.filter(F.col("last_route") == "load").select("raw_id")
-    q_inserted = q_updated = q_deleted = 0
     if is_country:
         qb = rows.filter(F.col("route") == "queue")
         q_in = qb.select(
@@ -241,10 +229,6 @@ def load_layers(wh: Warehouse, envelopes: DataFrame, entity: str, scratch: str,
         full.join(healed, "raw_id", "left_semi").select("id", "link"),
         full.join(healed, "raw_id", "left_anti"))
     full = tables.materialize(spark, full, scratch, f"{entity}_queue_next")
-    removed_n = removed.count()
-    st = ups.agg(F.count_if("is_new").alias("ins"), F.sum(F.when(F.col("is_new"), F.col("_n") - 1)
-                                                           .otherwise(F.col("_n"))).alias("upd")).first()
-    q_inserted, q_updated, q_deleted = int(st["ins"] or 0), int(st["upd"] or 0), int(removed_n)
     wh.replace(lay.queue, full)
 
     # Per-envelope results.
@@ -256,13 +240,29 @@ def load_layers(wh: Warehouse, envelopes: DataFrame, entity: str, scratch: str,
         F.coalesce((F.col("route") == "load") & (F.struct(*ORDER) == F.col("_sord")), F.lit(False)).alias(
             "silver_new"),
     )
+    # Every change count in one job over the materialised frames.
+    def n_rows(df: DataFrame, name: str) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).cast("long").alias("n")).select(F.lit(name).alias("k"), "n")
+
+    parts = [n_rows(new_alliances, "alliances"), n_rows(raw_out, "raw"), n_rows(bronze_out, "bronze"),
+             n_rows(silver_out, "silver"), n_rows(removed, "dequeued"),
+             ups.agg(F.count_if("is_new").cast("long").alias("n")).select(F.lit("queued_new").alias("k"), "n"),
+             ups.agg(F.coalesce(F.sum(F.when(F.col("is_new"), F.col("_n") - 1).otherwise(F.col("_n"))),
+                                F.lit(0)).cast("long").alias("n")).select(F.lit("queued_hit").alias("k"), "n")]
+    if stubs is not None:
+        parts.append(n_rows(stubs, "stubs"))
+    stats = parts[0]
+    for part in parts[1:]:
+        stats = stats.unionByName(part)
+    n = {r["k"]: int(r["n"] or 0) for r in stats.collect()}
+    n_raw, n_stubs = n["raw"], n.get("stubs", 0)
     counts = [
-        ("alliances", n_alliances, 0, 0),
+        ("alliances", n["alliances"], 0, 0),
         ("raw_countries", n_stubs + (n_raw if is_country else 0), 0, 0),
         *([] if is_country else [(lay.raw, n_raw, 0, 0)]),
-        (lay.bronze, n_bronze, 0, 0),
-        (lay.silver, n_silver, 0, 0),
-        (lay.queue, q_inserted, q_updated, q_deleted),
+        (lay.bronze, n["bronze"], 0, 0),
+        (lay.silver, n["silver"], 0, 0),
+        (lay.queue, n["queued_new"], n["queued_hit"], n["dequeued"]),
     ]
     changes = spark.createDataFrame(
         [(t, int(i), int(u), int(d), int(i) + int(u) + int(d)) for t, i, u, d in counts],
