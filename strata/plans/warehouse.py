@@ -10,8 +10,6 @@ children keeps the warehouse consistent.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from strata import schemas
@@ -35,13 +33,11 @@ class Warehouse:
         return f"{self.folder}/{name}/appends-v{v:05d}"
 
     def _scan_existing(self) -> None:
-        if "://" in self.folder or not os.path.isdir(self.folder):
-            return
-        for name in os.listdir(self.folder):
+        """Pick up complete versions left by earlier runs (a version counts once its _SUCCESS exists)."""
+        for name in tables.list_names(self.spark, self.folder):
             d = f"{self.folder}/{name}"
-            if not os.path.isdir(d):
-                continue
-            vs = [int(x[1:]) for x in os.listdir(d) if x.startswith("v") and os.path.exists(f"{d}/{x}/_SUCCESS")]
+            vs = [int(x[1:]) for x in tables.list_names(self.spark, d)
+                  if x.startswith("v") and x[1:].isdigit() and tables._exists(self.spark, f"{d}/{x}/_SUCCESS")]
             if vs:
                 self._versions[name] = max(vs)
 
@@ -65,9 +61,7 @@ class Warehouse:
         return df
 
     def _has_files(self, path: str) -> bool:
-        if "://" in path:
-            return tables._exists(self.spark, path)
-        return os.path.isdir(path) and any(f.endswith(".parquet") for f in os.listdir(path))
+        return any(f.endswith(".parquet") for f in tables.list_names(self.spark, path))
 
     # -- writing
     def append(self, name: str, rows: DataFrame) -> None:

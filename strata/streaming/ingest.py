@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from strata import schemas
 from strata.functions import fetch
 from strata.operators import runs
-from strata.sources import page_store
+from strata.sources import page_store, tables
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType,
@@ -50,9 +50,10 @@ def _batch_writer(out: str):
 
 
 def _read_batches(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
-    if not os.path.isdir(out) or not any(d.startswith("batch_id=") for d in os.listdir(out)):
-        return spark.createDataFrame([], T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())]))
-    return spark.read.schema(T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])).parquet(out)
+    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+    if not any(d.startswith("batch_id=") for d in tables.list_names(spark, out)):
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(out)
 
 
 # ---------------------------------------------------------------- page store
@@ -156,8 +157,6 @@ def stream_person_ingest(spark: SparkSession, source: str, work: str, once: bool
     from strata.plans import jobs
     from strata.plans.crawl import Crawl
     from strata.plans.load import load_layers
-    from strata.sources import tables
-
     pages = read_stream(spark, source, "site_pages", schemas.SITE_PAGES)
     ctx = jobs.context(spark, source, f"{work}/warehouse")
     store_dir = f"{work}/store_changes"
