@@ -8,7 +8,7 @@ written below the shared folder the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -47,24 +47,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for lineage cuts and run folders.
 
     Read from the session (``spark.checkpoint.dir`` or the context's checkpoint
-    directory). Only when neither is set, as on a developer machine, a private
-    folder is created and registered as the checkpoint directory.
+    directory). A private temporary folder is only made, and registered as the
+    checkpoint directory, under a ``local`` master, where every task runs on
+    this machine; elsewhere a missing setting is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[[^\]]*\])?", master):
+            raise ValueError(f"spark.checkpoint.dir must name a shared folder when the master is {master}")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="strata-checkpoint-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="strata-checkpoint-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
-    if root.startswith("file:"):
-        root = root[len("file:"):]
     return root.rstrip("/")
 
 
 def run_folder(spark: SparkSession, label: str) -> str:
-    """A new, unique folder for one run's written tables."""
-    path = f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A new, unique path for one run's written tables; Spark makes the folder at the first write."""
+    return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
