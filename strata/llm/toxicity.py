@@ -45,16 +45,25 @@ def features(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return whole, np.concatenate(places)[order].astype(np.int64), np.concatenate(owners)[order]
 
 
-def evidence(docs: list[list[bytes]], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log odds that a text with a word, or a character sequence, is toxic, by table place."""
-    seen = np.zeros((2, 2, 1 << TABLE_BITS), np.float32)
+def counts(docs: list[list[bytes]], toxic: np.ndarray) -> np.ndarray:
+    """Texts with each word and each character sequence, by label and table place; the last place counts all texts."""
+    seen = np.zeros((2, 2, (1 << TABLE_BITS) + 1), np.float32)
     for words, label in zip(docs, toxic):
+        seen[:, label, -1] += 1
         if words:
             whole, grams, _ = features(list(set(words)))
             seen[0, label, np.unique(whole)] += 1
             seen[1, label, np.unique(grams)] += 1
-    n = np.array([[(toxic == 0).sum()], [(toxic == 1).sum()]])
-    odds = np.log((seen + 0.5) / (n + 1))
+    return seen
+
+
+def evidence(seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log odds that a text with a word, or a character sequence, is toxic, against those of any text.
+
+    Two texts with the usual share of toxic ones are added to each count, so that what was seen once says little.
+    """
+    share = seen[:, :, -1:] / seen[:, :, -1:].sum(1, keepdims=True)
+    odds = np.log((seen + 2 * share) / share)
     return odds[0, 1] - odds[0, 0], odds[1, 1] - odds[1, 0]
 
 
@@ -135,17 +144,15 @@ def gradients(m: dict, x: np.ndarray, y: np.ndarray, cost: np.ndarray) -> dict[s
     return out
 
 
-def descend(m: dict, x: np.ndarray, y: np.ndarray, rounds: int, rate: float = 0.01, seed: int = 0) -> None:
-    """Improve the weights in place with Adam, in batches of 256 windows."""
+def descend(m: dict, x: np.ndarray, y: np.ndarray, steps: int, rate: float = 0.01, seed: int = 0) -> None:
+    """Improve the weights in place with Adam, each step on half toxic and half other windows."""
     rng = np.random.default_rng(seed)
-    mean, square, step = {k: 0 for k in m}, {k: 0 for k in m}, 0
-    for _ in range(rounds):
-        order = rng.permutation(len(x))
-        for at in range(0, len(x), 256):
-            own, step = order[at:at + 256], step + 1
-            for k, g in gradients(m, x[own], y[own], np.full(len(own), 1 / len(own), np.float32)).items():
-                mean[k], square[k] = 0.9 * mean[k] + 0.1 * g, 0.999 * square[k] + 0.001 * g * g
-                m[k] -= (rate * (mean[k] / (1 - 0.9 ** step)) / (np.sqrt(square[k] / (1 - 0.999 ** step)) + 1e-8)).astype(np.float32)
+    sides, mean, square = [np.flatnonzero(y == k) for k in (0, 1)], {k: 0 for k in m}, {k: 0 for k in m}
+    for step in range(1, steps + 1):
+        own = np.concatenate([rng.choice(side, 128) for side in sides])
+        for k, g in gradients(m, x[own], y[own], np.full(len(own), 1 / len(own), np.float32)).items():
+            mean[k], square[k] = 0.9 * mean[k] + 0.1 * g, 0.999 * square[k] + 0.001 * g * g
+            m[k] -= (rate * (mean[k] / (1 - 0.9 ** step)) / (np.sqrt(square[k] / (1 - 0.999 ** step)) + 1e-8)).astype(np.float32)
 
 
 def window_inputs(docs: list[list[bytes]], tables: tuple) -> tuple[np.ndarray, np.ndarray]:
@@ -160,27 +167,30 @@ def window_inputs(docs: list[list[bytes]], tables: tuple) -> tuple[np.ndarray, n
 def fit(texts: list[str], toxic: list[int], share: float) -> dict | None:
     """Train on labelled texts. ``share``: how much of the corpus is toxic, whatever the sample holds."""
     y, docs = np.array(toxic, np.int64), [words_of(t) for t in texts]
-    if len(set(toxic)) < 2:
-        return None
     # Evidence for one half of the texts comes from the other, as it will for texts never seen.
-    half, parts = np.arange(len(docs)) % 2, [None, None]
-    for k in (0, 1):
-        parts[k] = window_inputs([d for d, h in zip(docs, half) if h == k], evidence([d for d, h in zip(docs, half) if h != k], y[half != k]))
+    half = np.arange(len(docs)) % 2
+    seen = [counts([d for d, h in zip(docs, half) if h == k], y[half == k]) for k in (0, 1)]
+    if not min(s[0, label, -1] for s in seen for label in (0, 1)):
+        return None
+    parts = [window_inputs([d for d, h in zip(docs, half) if h == k], evidence(seen[1 - k])) for k in (0, 1)]
     x = np.concatenate([p[0] for p in parts])
     first = np.concatenate([parts[0][1], parts[1][1] + len(parts[0][0])])
     y = np.concatenate([y[half == 0], y[half == 1]])
     owner = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(x))))
     m, score = start_weights(), x[:, :, :2].max((1, 2))
-    for rounds in (12, 8, 8):  # a toxic text need not be toxic throughout: learn from its worst window so far
+    for steps in (240, 160, 160):  # a toxic text need not be toxic throughout: learn from its worst window so far
         top = np.lexsort((score, owner))[np.append(first[1:], len(x)) - 1]
-        descend(m, x[top], y[np.arange(len(y))].astype(np.float32), rounds)
+        descend(m, x[top], y[np.arange(len(y))].astype(np.float32), steps)
         score = np.concatenate([forward(m, x[i:i + BATCH]) for i in range(0, len(x), BATCH)])
     worst = np.maximum.reduceat(score, first).astype(float)
-    cost, scale, shift = np.where(y == 1, share / (y == 1).mean(), (1 - share) / (y == 0).mean()), 1.0, 0.0
-    for _ in range(2000):
-        off = cost * (1 / (1 + np.exp(-np.clip(scale * worst + shift, -30, 30))) - y)
-        scale, shift = scale - 0.05 * (off * worst).mean(), shift - 0.3 * off.mean()
-    return {"net": m, "tables": evidence(docs, np.array(toxic, np.int64)), "scale": scale, "shift": shift}
+    cost = np.where(y == 1, share / (y == 1).mean(), (1 - share) / (y == 0).mean())
+    design, fitted = np.stack([worst, np.ones(len(worst))], 1), np.array([1.0, 0.0])
+    for _ in range(25):  # logistic regression of the label on the worst window, at the corpus's share
+        p = 1 / (1 + np.exp(-np.clip(design @ fitted, -30, 30)))
+        slope = design.T @ (cost * (p - y)) + 0.1 * (fitted - [1, 0])
+        fitted = fitted - np.linalg.solve((design.T * (cost * p * (1 - p))) @ design + 0.1 * np.eye(2), slope)
+    scale, shift = fitted.tolist()
+    return {"net": m, "tables": evidence(seen[0] + seen[1]), "scale": scale, "shift": shift}
 
 
 def scorer(model: dict | None):
@@ -211,7 +221,7 @@ def scorer(model: dict | None):
 
 
 def train(docs: DataFrame, labels: DataFrame, per_class: int = 2500, longest: int = 50_000) -> dict | None:
-    """Fit on ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic); None unless both classes occur.
+    """Fit on ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic); None unless both classes occur often enough.
 
     About ``per_class`` texts of each class, of at most ``longest`` characters, are used, picked by a hash of their id.
     Only this sample reaches the driver.
