@@ -9,6 +9,8 @@ of boundaries alone.
 import zlib
 from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +23,16 @@ IN_DOCUMENT, IN_SENTENCE = 8, 256
 END = 2
 #: Tokens gathered before cuts are chosen. The last HELD windows of each choice are chosen again with what follows.
 GATHER, HELD = 1 << 20, 8
-#: Words whose ids a task remembers.
-KNOWN = 1 << 19
+#: Words whose ids a worker remembers, the first ones it meets.
+KNOWN = 1 << 20
+#: A character that is one token by itself.
+MARK = "\x01"
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
 class Tokens:
-    """Token ids of texts. The tokenizer works on each word between blanks alone, so each word is encoded once."""
+    """Token ids of texts. The tokenizer works on each word between blanks alone, so frequent words are encoded once."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -37,37 +41,49 @@ class Tokens:
         ends = [i for t, i in self.tokenizer.get_vocab().items() if t.removesuffix("</w>")[-1:] in (".", "!", "?")]
         self.ends_sentence = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends_sentence[ends] = True
-        self.forget()
-
-    def forget(self) -> None:
-        self.at, self.ids, self.size = {"": 0}, [np.zeros(0, np.uint32)], [0]
-        self.flat, self.first, self.length = np.zeros(0, np.uint32), np.zeros(1, np.int64), np.zeros(1, np.int64)
-
-    def learn(self, words: list[str]) -> None:
-        found = self.tokenizer.encode_batch(words, add_special_tokens=False)
-        self.at.update(zip(words, range(len(self.at), len(self.at) + len(words))))
-        ids = [e.ids for e in found]
-        length = np.fromiter(map(len, ids), np.int64, len(ids))
-        new = np.fromiter((i for own in ids for i in own), np.uint32, int(length.sum()))
-        self.first = np.concatenate([self.first, len(self.flat) + np.cumsum(length) - length])
-        self.length, self.flat = np.concatenate([self.length, length]), np.concatenate([self.flat, new])
+        self.known: dict[str, bytes] = {"": b""}
+        self.mark = self.ids(MARK)
+
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    def learn(self, words: set[str]) -> dict[str, bytes]:
+        """Ids of each word as bytes, from one text in which a mark of one id stands between the words."""
+        plain = [w for w in words if MARK not in w]
+        found = {w: self.ids(w).tobytes() for w in words if MARK in w}
+        if plain and len(self.mark) == 1:
+            ids = self.ids(f" {MARK} ".join(plain))
+            ends = [*np.flatnonzero(ids == self.mark[0]).tolist(), len(ids)]
+            if len(ends) == len(plain):
+                return found | {w: ids[a:b].tobytes() for w, a, b in zip(plain, [0, *(e + 1 for e in ends)], ends)}
+        return found | {w: self.ids(w).tobytes() for w in plain}
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text, followed by END."""
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        if new := set().union(*split).difference(self.at):
-            if len(self.at) + len(new) > KNOWN:
-                self.forget()
-                new = set().union(*split).difference(self.at)
-            self.learn(list(new))
-        out = []
-        for words in split:
-            at = np.fromiter(map(self.at.__getitem__, words), np.int64, len(words))
-            length = self.length[at]
-            ends = np.cumsum(length)
-            take = np.arange(ends[-1]) + np.repeat(self.first[at] - ends + length, length)
-            out.append(np.append(self.flat[take], np.uint32(END)))
-        return out
+        split = [_lower(t or "").replace("\n", " ").split(" ") for t in texts]
+        found = [list(map(self.known.get, words)) for words in split]
+        new = {w for words, ids in zip(split, found) if None in ids for w, i in zip(words, ids) if i is None}
+        if new:
+            learnt = self.learn(new)
+            found = [[learnt[w] if i is None else i for w, i in zip(words, ids)] if None in ids else ids for words, ids in zip(split, found)]
+            if len(self.known) < KNOWN:
+                self.known |= learnt
+        end = np.uint32(END).tobytes()
+        return [np.frombuffer(b"".join([*ids, end]), np.uint32) for ids in found]
+
+
+def _lower(text: str) -> str:
+    """Lower case where the tokenizer would do the same, which makes more words known; else the text as it is."""
+    low = text.lower()
+    if text.isascii() or not ("Σ" in text or "İ" in text) and is_normalized("NFC", text) and is_normalized("NFC", low):
+        return low if "<|" not in text else text
+    return text
+
+
+@lru_cache(maxsize=1)
+def tokens(path: str) -> Tokens:
+    """One for each Python worker, which goes on to later tasks with the words it knows."""
+    return Tokens(path)
 
 
 def cut(at: list[int], cost: list[int], window: int = WINDOW) -> list[int]:
@@ -114,12 +130,12 @@ def boundaries(docs: list[np.ndarray], ends_sentence: np.ndarray, window: int) -
 
 def _pack(path: str, window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, number = Tokens(path), TaskContext.get().partitionId() << 33
+        words, number = tokens(path), TaskContext.get().partitionId() << 33
         names, docs, starts, held = [], [], [], 0
 
         def emit(last: bool) -> Iterator[pa.RecordBatch]:
             nonlocal number, names, docs, starts, held
-            at, cost = boundaries([d[s:] for d, s in zip(docs, starts)], tokens.ends_sentence, window)
+            at, cost = boundaries([d[s:] for d, s in zip(docs, starts)], words.ends_sentence, window)
             cuts = cut(at, cost, window)
             cuts = cuts if last else cuts[:-HELD]
             rows, k, used, begin = [], 0, 0, 0
@@ -139,7 +155,7 @@ def _pack(path: str, window: int):
         for batch in batches:
             for at in range(0, batch.num_rows, 64):
                 part = batch.slice(at, 64)
-                new = tokens.encode(part.column(1).to_pylist())
+                new = words.encode(part.column(1).to_pylist())
                 names += part.column(0).to_pylist()
                 docs += new
                 starts += [0] * len(new)
