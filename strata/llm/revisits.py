@@ -48,12 +48,12 @@ def parse_records(records: DataFrame) -> DataFrame:
     of other types, and null or broken ones without type, address or date, are left out.
     """
     gap = BREAK * 2
-    split = records.select("record_id", F.substring_index("record", gap, 1).alias("head"), F.expr("substring(record, instr(record, '\r\n\r\n') + 4)").alias("http"))
-    split = split.select("record_id", _fields(F.col("head")).alias("warc"), F.substring_index("http", gap, 1).alias("head"), F.expr("if(instr(http, '\r\n\r\n') > 0, substring(http, instr(http, '\r\n\r\n') + 4), '')").alias("body"))
+    split = records.select("record_id", F.substring_index("record", gap, 1).alias("warc"), F.expr("substring(record, instr(record, '\r\n\r\n') + 4)").alias("http"))
+    line = lambda name: F.nullif(F.regexp_extract("warc", rf"(?im)^{name}:[ \t]*(.*?)[ \t]*$", 1), F.lit(""))
     rows = split.select(
-        "record_id", F.lower(field(F.col("warc"), "warc-type")).alias("type"), field(F.col("warc"), "warc-target-uri").alias("url"),
-        F.unix_micros(F.try_to_timestamp(field(F.col("warc"), "warc-date"))).alias("at"), F.regexp_extract("head", r"^HTTP/\S+ (\d{3})", 1).try_cast("int").alias("status"),
-        _fields(F.col("head")).alias("headers"), field(F.col("warc"), "warc-payload-digest").alias("digest"), "body")
+        "record_id", F.lower(line("WARC-Type")).alias("type"), line("WARC-Target-URI").alias("url"), F.unix_micros(F.try_to_timestamp(line("WARC-Date"))).alias("at"),
+        F.regexp_extract("http", r"^HTTP/\S+ (\d{3})", 1).try_cast("int").alias("status"), _fields(F.substring_index("http", gap, 1)).alias("headers"),
+        line("WARC-Payload-Digest").alias("digest"), F.expr("if(instr(http, '\r\n\r\n') > 0, substring(http, instr(http, '\r\n\r\n') + 4), '')").alias("body"))
     return rows.where("type in ('response', 'revisit') and url is not null and at is not null")
 
 
@@ -82,7 +82,7 @@ def resolve_revisits(records: DataFrame, period_hours: int = 24) -> DataFrame:
     """
     known = F.struct(field(F.col("headers"), "etag").alias("etag"), field(F.col("headers"), "last-modified").alias("modified"), "digest")
     period = F.floor(F.col("at") / (period_hours * 3_600_000_000))
-    rows = written(records.select("record_id", canonical_url(F.col("url")).alias("url"), "at", period.alias("period"), "type", "status", known.alias("known"), "headers"), "captures")
+    rows = written(records.select("record_id", canonical_url(F.col("url")).alias("url"), "at", period.alias("period"), "type", "status", known.alias("known"), "headers", "body"), "captures")
     response = F.when((F.col("type") == "response") & (F.col("status") == 200), F.struct("at", "record_id", "known"))
     short = rows.select("url", "at", "period", "record_id", "type", "known", response.alias("response"))
     ends = short.groupBy("url", "period").agg(F.max("response").alias("end"))
@@ -94,6 +94,6 @@ def resolve_revisits(records: DataFrame, period_hours: int = 24) -> DataFrame:
     outcome = F.when(F.col("match").isNull(), "no_response").when(agree(F.col("known"), F.col("match.known")), "resolved").otherwise("changed")
     found = found.select("record_id", "url", "at", outcome.alias("outcome"), F.col("match.record_id").alias("response_id"))
     new = rows.where("type = 'revisit'").select("record_id", F.col("headers").alias("new"))
-    stored = records.where("type = 'response' and status = 200").select(F.col("record_id").alias("response_id"), F.lit("resolved").alias("outcome"), F.col("status"), F.col("headers").alias("old"), "body")
+    stored = rows.where("type = 'response' and status = 200").select(F.col("record_id").alias("response_id"), F.lit("resolved").alias("outcome"), F.col("status"), F.col("headers").alias("old"), "body")
     full = found.join(new, "record_id").join(stored, ["response_id", "outcome"], "left")
     return full.select("record_id", "url", "at", "outcome", "response_id", "status", F.when(F.col("old").isNotNull(), merged(F.col("old"), F.col("new"))).alias("headers"), "body")
