@@ -65,6 +65,13 @@ class _TreeBuilder(HTMLParser):
         self.elements: list[list] = []  # [tag, attrs, first_text, last_text, end_pos]
         self.texts: list[str] = []
         self.textless = 0
+        self.pieces: list[str] = []  # of the text node being read
+
+    def _end_text(self) -> None:
+        text = "".join(self.pieces).strip()
+        self.pieces.clear()
+        if text:
+            self.texts.append(text)
 
     def _open(self, tag: str, attrs, void: bool) -> None:
         idx = -1
@@ -96,12 +103,15 @@ class _TreeBuilder(HTMLParser):
                 self._close(idx)
 
     def handle_starttag(self, tag, attrs):
+        self._end_text()
         self._open(tag, attrs, tag in VOID_TAGS)
 
     def handle_startendtag(self, tag, attrs):
+        self._end_text()
         self._open(tag, attrs, True)
 
     def handle_endtag(self, tag):
+        self._end_text()
         for depth in range(len(self.stack) - 1, -1, -1):
             if self.stack[depth][0] == tag:
                 self._pop(depth)
@@ -109,15 +119,31 @@ class _TreeBuilder(HTMLParser):
 
     def handle_data(self, data):
         if self.textless == 0:
-            text = data.strip()
-            if text:
-                self.texts.append(text)
+            self.pieces.append(data)
 
-    def finish(self) -> None:
+    def handle_comment(self, data):
+        self._end_text()
+
+    def handle_decl(self, decl):
+        self._end_text()
+
+    def unknown_decl(self, data):
+        self._end_text()
+
+    def handle_pi(self, data):
+        self._end_text()
+
+    def parse_html_declaration(self, i):
+        """A declaration that cannot be read is text, and reading goes on behind its first two characters."""
         try:
-            self.close()
-        except Exception:
-            pass
+            return super().parse_html_declaration(i)
+        except AssertionError:
+            self.handle_data(self.rawdata[i:i + 2])
+            return i + 2
+
+    def finish(self) -> None:
+        self.close()
+        self._end_text()
         self._pop(0)
 
 
@@ -125,10 +151,7 @@ def parse_html(html: str | None, tags: frozenset[str] = frozenset(DEFAULT_TAGS))
     """Parse one page; returns (elements, texts) with text ranges per element."""
     builder = _TreeBuilder(tags)
     if html:
-        try:
-            builder.feed(html)
-        except Exception:
-            pass
+        builder.feed(html)
     builder.finish()
     return builder.elements, builder.texts
 

@@ -271,14 +271,25 @@ def repair(t: Tables, keep: Callable[[DataFrame, str], DataFrame], created_at=No
     t = dict(t)
     t["retry_persons"] = keep(migrate_legacy(t["retry_persons"], t["alliances"]), "s1_retry")
     t = keep_some(backfill_lineage(t), ("bronze_persons", "silver_persons", "retry_persons"), "s2")
-    # Duplicates in raw, bronze and silver, each removal cascading.
-    t, dedup_rep = dedup_keep_min_id(t, DEDUP_STEPS[:5])
-    dedup_rep = keep(dedup_rep, "s3_dedup")
-    deleted_countries = dedup_rep.filter(F.col("table_name") == "raw_countries").select("id")
-    deleted_raw = dedup_rep.filter(F.col("table_name") == "raw_persons").select("id")
-    deleted_bronze = dedup_rep.filter(F.col("table_name") == "bronze_persons").select("id")
-    t, cascade_rep = cascade_delete(t, deleted_countries, deleted_raw, deleted_bronze)
-    t = keep_some(t, ("raw_countries", "raw_persons", "bronze_persons", "silver_persons", "retry_persons"), "s4")
+    # Duplicates in raw, bronze and silver. Children of a removed row go before the next step looks for duplicates,
+    # so that the copy which stays is never one that a later cascade would take.
+    dedup_reps, cascade_reps = [], []
+    for i, step in enumerate(DEDUP_STEPS[:5]):
+        after, rep = dedup_keep_min_id(t, (step,))
+        rep = keep(rep, f"s3_{i}_removed")
+        dedup_reps.append(rep)
+        if rep.isEmpty():
+            continue
+        changed = {step[0]}
+        if step[0] != "silver_persons":
+            gone = {name: rep.select("id").filter(F.lit(name == step[0])) for name in ("raw_countries", "raw_persons", "bronze_persons")}
+            after, cascaded = cascade_delete(after, *gone.values())
+            cascaded = keep(cascaded, f"s3_{i}_cascade")
+            cascade_reps.append(cascaded)
+            changed |= {row["table_name"] for row in cascaded.select("table_name").distinct().collect()}
+        t = {**t, **keep_some({name: after[name] for name in changed}, changed, f"s3_{i}")}
+    dedup_rep = _union(dedup_reps)
+    cascade_rep = _union(cascade_reps) if cascade_reps else None
     t, purge_rep = purge_orphans(t)
     t = keep_some(t, ("bronze_persons", "silver_persons"), "s5")
     stubs = keep(infer_missing_countries(t["raw_persons"], t["raw_countries"], created_at=created_at), "s6_stubs")

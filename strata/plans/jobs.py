@@ -259,9 +259,9 @@ def replay_envelopes(ctx: JobContext, entity: str, snapshot_id=None, limit=None)
         snaps = snaps.join(latest, "snapshot_id", "left_semi")
     else:
         snaps = snaps.filter(F.col("snapshot_id") == int(snapshot_id))
-    rows = snapshots.read_sectioned_json(snaps)
-    if limit is not None:
-        rows = keys.limit_entries(rows, limit, "load")
+    rows = snapshots.read_sectioned_json(snaps, objects_only=limit is None)
+    if limit is not None:  # every item counts towards the limit, also one that is no object
+        rows = keys.limit_entries(rows, limit, "load").filter(F.coalesce("basic", "details", "error").isNotNull())
     if entity == "country":
         basic = F.from_json("basic", "struct<name:string,link:string>")
         details = F.from_json("details", "struct<full_name:string,alliance:string,millitary_deaths:bigint,"
@@ -370,6 +370,7 @@ def full_refresh(ctx: JobContext, include=("countries", "persons", "weapons"), l
             n = job_output(ctx, ENTITY_OF_JOB[job], res).count()
             rows.append((job, "completed", n))
         except Exception:
+            log.exception("%s failed; later jobs are not run", job)
             rows.append((job, "failed", 0))
             break
     return ctx.spark.createDataFrame(rows, "pipeline_type string, status string, silver_rows long")

@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata import presets
@@ -61,7 +61,14 @@ class Layout:
 
 
 def normalize_country_envelopes(country_env: DataFrame) -> DataFrame:
-    """Country envelopes in the common listing shape used by the loader."""
+    """Country envelopes in the common listing shape used by the loader.
+
+    Sections of several index pages are numbered through, so that section and item position name one envelope.
+    """
+    if "index_fetch_id" in country_env.columns:
+        order = ["index_fetch_id", "section_pos"]
+        numbered = country_env.select(*order).distinct().withColumn("_no", F.row_number().over(Window.orderBy(*order)) - 1)
+        country_env = country_env.join(numbered, order).withColumn("section_pos", F.col("_no")).drop("_no")
     return country_env.select(
         F.lit("country").alias("entity"), "section", "section_pos", "item_pos",
         F.col("basic.name").alias("country_name"), F.col("basic.link").alias("country_link"),

@@ -325,7 +325,7 @@ def _raw_person_rows(spark, folder, label, routes=("load", "queue"), collapse=Tr
     """Person and weapon raw rows of the routed envelopes (first per raw key unless told), with order."""
     c = _crawl(spark, folder, label)
     dim = layers.alliance_dimension(_read(spark, folder, "alliances"),
-                                    c.listings.select("section", "o_fetch", "o_section"))
+                                    c.country_envelopes.select("section", F.col("index_fetch_id").alias("o_fetch"), F.col("section_pos").alias("o_section")))
     dim = tables.materialize(spark, dim, c.scratch, "alliance_dimension")
     parts = []
     for entity in ("person", "weapon"):
@@ -415,8 +415,8 @@ def bronze_countries(spark, folder):
                                                 F.col("section_pos").alias("o_section")))
     cenv = layers.alliance_ids(cenv, dim).withColumn("_klink", F.coalesce("basic.link", F.lit("")))
     cenv = cenv.withColumn("country_name", F.col("basic.name"))
-    first = keys.first_seen(cenv, ["id_alliance", "country_name", "_klink"], ["section_pos", "item_pos"])
-    out = keys.assign_ids(first, ["section_pos", "item_pos"], keys.max_id(_read(spark, folder, "raw_countries")),
+    first = keys.first_seen(cenv, ["id_alliance", "country_name", "_klink"], ["index_fetch_id", "section_pos", "item_pos"])
+    out = keys.assign_ids(first, ["index_fetch_id", "section_pos", "item_pos"], keys.max_id(_read(spark, folder, "raw_countries")),
                           out="raw_id")
     return out.select("raw_id", *layers.bronze_country_columns())
 
@@ -429,8 +429,8 @@ def silver_countries(spark, folder):
                                                 F.col("section_pos").alias("o_section")))
     cenv = layers.alliance_ids(cenv, dim).withColumn("_klink", F.coalesce("basic.link", F.lit("")))
     cenv = cenv.withColumn("country_name", F.col("basic.name"))
-    first = keys.first_seen(cenv, ["id_alliance", "country_name", "_klink"], ["section_pos", "item_pos"])
-    out = keys.assign_ids(first, ["section_pos", "item_pos"], keys.max_id(_read(spark, folder, "raw_countries")),
+    first = keys.first_seen(cenv, ["id_alliance", "country_name", "_klink"], ["index_fetch_id", "section_pos", "item_pos"])
+    out = keys.assign_ids(first, ["index_fetch_id", "section_pos", "item_pos"], keys.max_id(_read(spark, folder, "raw_countries")),
                           out="raw_id")
     return out.select(F.col("raw_id").alias("bronze_id"), "raw_id", *layers.silver_country_columns())
 
@@ -704,11 +704,17 @@ def retry_summary(spark, folder):
     return retry.retry_summary(outcomes, ctx.wh.read("retry_persons"))
 
 
-def retry_remove(spark, folder, mode: str = "key"):
+def retry_remove(spark, folder, mode: str = "key", removal=None):
+    """Dequeue by ``mode``; ``removal`` holds the keys (``id`` or ``raw_id``), by default of the persons loaded."""
     c = _crawl(spark, folder, "retry_remove")
-    env = c.entity_envelopes("person").filter(F.col("details").isNotNull())
-    removed, rest = retry.retry_remove(_read(spark, folder, "retry_persons"), env.select("section", "item_link"),
-                                       mode, _read(spark, folder, "alliances"))
+    queue, alliances = _read(spark, folder, "retry_persons"), _read(spark, folder, "alliances")
+    if removal is None:
+        env = c.entity_envelopes("person").filter(F.col("details").isNotNull())
+        removal = env.select("section", "item_link")
+        if mode != "key":
+            loaded, _ = retry.retry_remove(queue, removal, "key", alliances)
+            removal = queue.join(loaded.select("id"), "id", "left_semi").select("id", "raw_id")
+    removed, rest = retry.retry_remove(queue, removal, mode, alliances)
     removed = tables.materialize(spark, removed, c.scratch, "removed")
     tables.write_table(rest, c.scratch, "retry_persons")
     return removed

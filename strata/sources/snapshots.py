@@ -16,29 +16,29 @@ _NULLS = {"ignoreNullFields": "false"}
 
 
 def _member(item: Column, name: str) -> Column:
-    v = F.variant_get(item, f"$.{name}", "variant")
+    v = F.try_variant_get(item, f"$.{name}", "variant")
     return F.when(v.isNull() | F.is_variant_null(v), F.lit(None)).otherwise(F.to_json(v))
 
 
-def read_sectioned_json(snapshots: DataFrame) -> DataFrame:
+def read_sectioned_json(snapshots: DataFrame, objects_only: bool = True) -> DataFrame:
     """Flat envelope rows: snapshot_id, entity, section, section_pos, item_pos, basic, details, error.
 
-    basic, details and error are the JSON text of those members (null when absent or null).
+    basic, details and error are the JSON text of those members (null when absent or null). Items that are no
+    objects are left out, or kept with null members if ``objects_only`` is false.
     """
     sections = snapshots.select(
         "snapshot_id", "entity",
-        F.posexplode(F.from_json("doc", "map<string,string>")).alias("section_pos", "section", "value"),
+        F.posexplode(F.from_json("doc", "map<string,variant>")).alias("section_pos", "section", "value"),
     )
     items = sections.select(
         "snapshot_id", "entity", "section", "section_pos",
-        F.try_parse_json("value").alias("list"),
-    ).select(
-        "snapshot_id", "entity", "section", "section_pos",
-        F.expr("try_cast(list as array<variant>)").alias("items"),
+        F.expr("try_cast(value as array<variant>)").alias("items"),
     )
     rows = items.select(
         "snapshot_id", "entity", "section", "section_pos", F.posexplode("items").alias("item_pos", "item")
-    ).filter(F.schema_of_variant("item").startswith("OBJECT"))
+    )
+    if objects_only:
+        rows = rows.filter(F.schema_of_variant("item").startswith("OBJECT"))
     return rows.select(
         "snapshot_id", "entity", "section",
         F.col("section_pos").cast("int").alias("section_pos"),

@@ -2,7 +2,8 @@
 
 A warehouse is a folder of Parquet tables, one sub-folder (or ``.parquet``
 file) per table. Tables are always read with their explicit schema, so a
-missing column reads as null and a missing table reads as empty. Layer tables
+missing column reads as null. A missing table is an error unless it is one that
+only this library writes, which starts out empty. Layer tables
 only ever grow by appends; queue and repaired tables are written as a new
 version folder per run, because a Parquet table cannot be overwritten while it
 is being read.
@@ -10,8 +11,6 @@ is being read.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,16 +29,12 @@ def _fs_path(spark: SparkSession, path: str):
 
 def _exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, on any file system Hadoop can reach."""
-    if "://" not in path:
-        return os.path.exists(path)
     fs, hpath = _fs_path(spark, path)
     return fs.exists(hpath)
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder (empty when it does not exist), on any Hadoop file system."""
-    if "://" not in path:
-        return sorted(os.listdir(path)) if os.path.isdir(path) else []
     fs, hpath = _fs_path(spark, path)
     if not fs.exists(hpath):
         return []
@@ -60,11 +55,15 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
+#: Tables that jobs make themselves, so that a source folder need not have them.
+MADE_BY_JOBS = ("bronze_weapons", "retry_weapons", "run_log", "cache_log")
+
+
 def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read one table of a folder with its explicit schema; empty when absent."""
+    """Read one table of a folder with its explicit schema."""
     schema = schema or schemas.STORED[name]
     path = table_path(folder, name)
-    if not _exists(spark, path):
+    if name in MADE_BY_JOBS and not _exists(spark, path):
         return empty(spark, schema)
     file_schema = spark.read.parquet(path).schema
     names = {f.name for f in file_schema.fields}
