@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 
+#: Positions numbered together by :func:`assign_ids`.
+RANGE = 4096
+
+
 def null_safe_join_cond(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
     cond = None
     for c in cols:
@@ -100,13 +104,17 @@ def keep_min_id(df: DataFrame, key: Sequence[str], nulls_group: bool = True, id_
     return df.join(removed.select(F.col("id").alias(id_col)), id_col, "left_anti")
 
 
-def assign_ids(new_rows: DataFrame, order: Sequence[str], high_water: int | Column, bucket: Sequence[str] = (),
+def assign_ids(new_rows: DataFrame, order: Sequence[str], high_water: int | Column, ranged: str | None = None,
                out: str = "id") -> DataFrame:
-    """Ids above ``high_water`` that rise strictly with ``order`` (gaps allowed, never reused)."""
-    bucket = list(bucket) or [order[0]]
-    rest = [c for c in order if c not in bucket] or list(order)
+    """Ids above ``high_water`` that rise strictly with ``order`` (gaps allowed, never reused).
+
+    ``ranged`` is the numeric position in ``order`` (by default the last column) whose values are cut into ranges of
+    ``RANGE``: rows are sorted one range at a time, so a large alliance is spread over many tasks.
+    """
+    at = list(order).index(ranged or order[-1])
     start = (high_water if isinstance(high_water, Column) else F.lit(high_water)) + 1
-    return sequence(new_rows, [], bucket, rest, out=out, start=start)
+    cut = new_rows.withColumn("_range", F.floor(F.col(order[at]) / RANGE))
+    return sequence(cut, [], [*order[:at], "_range"], order[at:], out=out, start=start).drop("_range")
 
 
 def max_id(df: DataFrame, id_col: str = "id") -> int:

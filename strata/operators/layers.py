@@ -38,7 +38,7 @@ def alliance_dimension(alliances: DataFrame, names: DataFrame, order=("o_fetch",
     )
     new = firsts.join(alliances.select("alliance_name"), "alliance_name", "left_anti")
     hw = keys.max_id(alliances, "id_alliance") if high_water is None else high_water
-    new = keys.assign_ids(new, list(order) + ["alliance_name"], hw, out="id_alliance")
+    new = keys.assign_ids(new, list(order) + ["alliance_name"], hw, ranged=order[-1], out="id_alliance")
     return existing.unionByName(new.select("id_alliance", "alliance_name", F.lit(True).alias("is_new")))
 
 
@@ -128,7 +128,7 @@ def resolve_country(refs: DataFrame, raw_countries: DataFrame, order=("o_fetch",
     creators = solved.filter("created").select("id_alliance", "stub_o1", "stub_o2", "stub_o3", "stub_name",
                                                "stub_link")
     hw = keys.max_id(raw_countries) if high_water is None else high_water
-    stubs = keys.assign_ids(creators, ["stub_o1", "stub_o2", "stub_o3", "id_alliance"], hw, out="stub_id")
+    stubs = keys.assign_ids(creators, ["stub_o1", "stub_o2", "stub_o3", "id_alliance"], hw, ranged="stub_o3", out="stub_id")
     ids = stubs.select(F.col("id_alliance").alias("_a"), F.col("stub_o1").alias("_s1"), F.col("stub_o2").alias("_s2"),
                        F.col("stub_o3").alias("_s3"), "stub_id")
     resolved = solved.join(

@@ -106,7 +106,7 @@ def infer_missing_countries(raw_persons: DataFrame, raw_countries: DataFrame, hi
     missing = cand.join(have, cand["id_alliance"].eqNullSafe(F.col("_a")) & cand["country_name"].eqNullSafe(
         F.col("_n")) & (F.coalesce(cand["country_link"], F.lit("")) == F.col("_l")), "left_anti")
     hw = keys.max_id(raw_countries) if high_water is None else high_water
-    ided = keys.assign_ids(missing, ["_first", "id_alliance"], hw)
+    ided = keys.assign_ids(missing, ["_first", "id_alliance"], hw, ranged="_first")
     out = ided.select("id", "id_alliance", "country_name", F.col("country_link").alias("link"),
                       F.lit("{}").alias("payload"))
     if created_at is not None:

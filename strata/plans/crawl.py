@@ -1,9 +1,9 @@
 """One crawl's derived frames, computed once and shared by every job.
 
-The page store is reduced from the archive once; the pages the jobs need
-(index, country, person and weapon pages) are tokenised once and the result
-is written under the run folder, so the three jobs and their branches never
-parse a page twice.
+Which fetch of each page is current is found once, from short columns alone;
+only then is the HTML of the pages a job needs (index, country, person and
+weapon pages) read and tokenised, and the result is written under the run
+folder, so the three jobs and their branches never parse a page twice.
 """
 
 from __future__ import annotations
@@ -34,38 +34,30 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 class Crawl:
-    def __init__(self, spark: SparkSession, store: DataFrame, attempts: DataFrame, scratch: str,
+    """``pages`` is an archive of fetches or a store that already holds one row per page."""
+
+    def __init__(self, spark: SparkSession, pages: DataFrame, attempts: DataFrame, scratch: str,
                  base: str = links.DEFAULT_BASE):
         self.spark = spark
-        self.store = store
+        self.pages = pages
         self.attempts = attempts
         self.scratch = scratch
         self.base = base
-
-    @classmethod
-    def from_archive(cls, spark: SparkSession, pages: DataFrame, attempts: DataFrame, scratch: str,
-                     base: str = links.DEFAULT_BASE) -> "Crawl":
-        return cls(spark, page_store.page_store_scan(pages), attempts, scratch, base)
-
-    @cached_property
-    def parsed(self) -> DataFrame:
-        """All index, country, person and weapon pages of the store, parsed once."""
-        kind = extract.page_kind(F.col("url"))
-        needed = self.store.filter(kind.isin("index", "country", "person", "weapon"))
-        parsed = html.parse_pages(needed, keep=("url", "page_key"))
-        return tables.materialize(self.spark, parsed, self.scratch, "parsed_pages")
+        #: Parsed index, country, person and weapon pages, where a job shares them between crawls.
+        self.parsed: DataFrame | None = None
 
     def _parsed_kind(self, kinds, name: str, only: DataFrame | None = None) -> DataFrame:
-        """Parsed pages of some kinds: a filter of :attr:`parsed` when that exists, else a parse of just those.
+        """Parsed pages of some kinds: a filter of ``parsed`` when that is set, else a parse of just those.
 
         ``only``: an optional (page_key) frame restricting the pages to parse.
         """
         kind = extract.page_kind(F.col("url"))
-        if "parsed" in self.__dict__:
+        if self.parsed is not None:
             return self.parsed.filter(kind.isin(*kinds))
-        pages = self.store.filter(kind.isin(*kinds))
+        current = self.store_keys.filter(kind.isin(*kinds))
         if only is not None:
-            pages = pages.join(only, "page_key", "left_semi")
+            current = current.join(only, "page_key", "left_semi")
+        pages = page_store.current_pages(self.pages.filter(kind.isin(*kinds)), current)
         return self._keep(html.parse_pages(pages, keep=("url", "page_key")), name)
 
     @cached_property
@@ -78,7 +70,7 @@ class Crawl:
     @cached_property
     def store_keys(self) -> DataFrame:
         """(page_key, fetch_id, url) of the store: the HTML-free part every join needs."""
-        return self._keep(self.store.select("page_key", "fetch_id", "url"), "store_keys")
+        return self._keep(page_store.current_keys(self.pages), "store_keys")
 
     @cached_property
     def sections(self) -> DataFrame:

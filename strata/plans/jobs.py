@@ -103,7 +103,7 @@ class JobContext:
         if which not in self._crawls:
             store = self._stores()[which]
             c = Crawl(self.spark, store, self.attempts(), f"{self.scratch}/{which}", self.base)
-            c.__dict__["parsed"] = self.parsed_all().filter(F.col(f"in_{which}"))
+            c.parsed = self.parsed_all().filter(F.col(f"in_{which}"))
             self._crawls[which] = c
         return self._crawls[which]
 
@@ -313,10 +313,7 @@ def run_job(ctx: JobContext, job: str, limit=None, replay=None, drain_batch: int
                 repair_warehouse(ctx, f"repair_{job}_{run_id}")
         if entity == "country":
             crawl = ctx.crawl("refreshed")
-            store, batch = page_store.split_at(ctx.pages(), ctx.cutoff)
-            cstore = page_store.page_store_scan(store)
-            walk = page_store.cache_walk(cstore, page_store.page_store_scan(batch),
-                                         page_store.current_index_sections(cstore), ctx.force)
+            walk = page_store.refresh_walk(ctx.pages(), ctx.cutoff, ctx.force)
             log_id = keys.max_id(ctx.wh.read("cache_log")) + 1
             ctx.wh.append("cache_log", page_store.cache_log_row(page_store.cache_report(walk), log_id, ctx.now))
             if replay is not None:

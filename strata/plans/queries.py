@@ -45,8 +45,8 @@ def _parsed_fetches(spark, folder, kinds=None) -> DataFrame:
 
 
 def _crawl(spark, folder, label) -> Crawl:
-    return Crawl.from_archive(spark, _pages(spark, folder), _read(spark, folder, "fetch_attempts"),
-                              run_folder(spark, label), BASE)
+    return Crawl(spark, _pages(spark, folder), _read(spark, folder, "fetch_attempts"),
+                 run_folder(spark, label), BASE)
 
 
 # ---------------------------------------------------------------- extraction
@@ -225,29 +225,21 @@ def page_store_upsert(spark, folder, force: bool = False, cutoff=CUTOFF):
 
 def refresh_page_store(spark, folder, force: bool = False, cutoff=CUTOFF):
     pages = _pages(spark, folder)
-    store, batch = page_store.split_at(pages, cutoff)
     fresh = page_store.refresh_page_store(pages, cutoff, force)
     out = run_folder(spark, "page_store")
     fresh = tables.materialize(spark, fresh, out, "page_store")
-    cstore = page_store.page_store_scan(store)
-    walk = page_store.cache_walk(cstore, page_store.page_store_scan(batch),
-                                 page_store.current_index_sections(cstore), force)
-    report = page_store.cache_report(walk)
+    report = page_store.cache_report(page_store.refresh_walk(pages, cutoff, force))
     page_store.cache_log_row(report, 1, NOW).write.mode("append").parquet(f"{out}/cache_log.parquet")
     return fresh.select("page_key", "fetch_id", "url", "html", "fetched_at", "source")
 
 
 def fetch_plan(spark, folder, force: bool = False):
-    store = page_store.page_store_scan(_pages(spark, folder))
-    return page_store.fetch_plan(store, None, BASE, force)
+    pages = _pages(spark, folder)
+    return page_store.fetch_plan(page_store.current_keys(pages), page_store.current_index_sections(pages), BASE, force)
 
 
 def cache_report(spark, folder, force: bool = False, cutoff=CUTOFF):
-    store, batch = page_store.split_at(_pages(spark, folder), cutoff)
-    cstore = page_store.page_store_scan(store)
-    walk = page_store.cache_walk(cstore, page_store.page_store_scan(batch),
-                                 page_store.current_index_sections(cstore), force)
-    report = page_store.cache_report(walk)
+    report = page_store.cache_report(page_store.refresh_walk(_pages(spark, folder), cutoff, force))
     out = run_folder(spark, "cache_log")
     report = tables.materialize(spark, report, out, "cache_report")
     page_store.cache_log_row(report, 1, NOW).write.mode("append").parquet(f"{out}/cache_log.parquet")
@@ -257,8 +249,7 @@ def cache_report(spark, folder, force: bool = False, cutoff=CUTOFF):
 # ---------------------------------------------------------------- listings and envelopes
 
 def dedup_first_seen(spark, folder):
-    store = page_store.page_store_scan(_pages(spark, folder))
-    return keys.dedup_first_seen(page_store.current_index_sections(store))
+    return keys.dedup_first_seen(page_store.current_index_sections(_pages(spark, folder)))
 
 
 def entity_links(spark, folder):
@@ -292,8 +283,7 @@ def route_envelopes(spark, folder):
 
 
 def alliance_dimension(spark, folder):
-    store = page_store.page_store_scan(_pages(spark, folder))
-    sections = page_store.current_index_sections(store).select(
+    sections = page_store.current_index_sections(_pages(spark, folder)).select(
         "section", F.col("fetch_id").alias("o_fetch"), F.col("section_pos").alias("o_section"))
     dim = layers.alliance_dimension(_read(spark, folder, "alliances"), sections)
     out = run_folder(spark, "alliances")
@@ -490,9 +480,10 @@ def silver_by_alliance(spark, folder, alliance_name: str = "Iron Compact"):
     a = _read(spark, folder, "alliances").filter(F.col("alliance_name") == alliance_name).select(
         F.col("id_alliance").alias("_aid"), "alliance_name")
     rows = silver.join(a, silver["id_alliance"] == F.col("_aid")).drop("_aid")
-    rows = rows.withColumn("_fn", F.coalesce("full_name", F.lit(""))).withColumn(
-        "_null", F.col("full_name").isNotNull())
-    ranked = keys.sequence(rows, [], ["_null", "_fn"], ["id"], out="rank", start=1)
+    # Names are ranked within those that start alike, so that no task sorts a whole alliance.
+    rows = rows.withColumn("_null", F.col("full_name").isNotNull()).withColumn(
+        "_start", F.substring(F.coalesce("full_name", F.lit("")), 1, 4))
+    ranked = keys.sequence(rows, [], ["_null", "_start"], ["full_name", "id"], out="rank", start=1)
     return ranked.select("id", "bronze_id", "raw_id", "country_id", "id_alliance", "alliance_name", "full_name",
                          "country_name", "country_link", "person_link", "born", "died", "category", "gender", "img",
                          F.col("rank").cast("int").alias("rank"))

@@ -55,6 +55,20 @@ def page_store_scan(pages: DataFrame) -> DataFrame:
     )
 
 
+def current_keys(pages: DataFrame) -> DataFrame:
+    """(page_key, fetch_id, url) of the rows that :func:`page_store_scan` keeps, found without reading any HTML."""
+    latest = pages.groupBy("page_key").agg(
+        F.max_by(F.struct("fetch_id", "url"), F.struct("fetched_at", "fetch_id")).alias("row"))
+    return latest.select("page_key", "row.fetch_id", "row.url")
+
+
+def current_pages(pages: DataFrame, keys: DataFrame) -> DataFrame:
+    """:func:`page_store_scan` rows of some :func:`current_keys`; the HTML of other and older pages is dropped early."""
+    wanted = keys.select(F.col("page_key").alias("_k"), F.col("fetch_id").alias("_f"))
+    own = F.col("page_key").eqNullSafe(F.col("_k")) & F.col("fetch_id").eqNullSafe(F.col("_f"))
+    return page_store_scan(pages.join(wanted, own, "left_semi"))
+
+
 def split_at(pages: DataFrame, cutoff=DEFAULT_CUTOFF) -> tuple[DataFrame, DataFrame]:
     """(store, batch): fetches before the cutoff and at or after it."""
     ts = F.lit(cutoff).cast("timestamp")
@@ -92,16 +106,17 @@ def refresh_page_store(pages: DataFrame, cutoff=DEFAULT_CUTOFF, force: bool = Fa
     return page_store_upsert(store, batch, force, always_from_batch=is_index_url(F.col("url")))
 
 
-def current_index_sections(store: DataFrame) -> DataFrame:
-    """index_sections of the store's current index pages."""
-    index_pages = store.filter(is_index_url(F.col("url")))
-    return extract.index_sections(html.parse_pages(index_pages))
+def current_index_sections(pages: DataFrame) -> DataFrame:
+    """index_sections of the current index pages of an archive or store."""
+    index_keys = current_keys(pages).filter(is_index_url(F.col("url")))
+    return extract.index_sections(html.parse_pages(current_pages(pages.filter(is_index_url(F.col("url"))), index_keys)))
 
 
-def fetch_plan(store: DataFrame, sections: DataFrame | None = None, base: str = links.DEFAULT_BASE,
-               force: bool = False) -> DataFrame:
-    """URLs still to fetch: every current index page, and linked countries without a stored page."""
-    sections = current_index_sections(store) if sections is None else sections
+def fetch_plan(store: DataFrame, sections: DataFrame, base: str = links.DEFAULT_BASE, force: bool = False) -> DataFrame:
+    """URLs still to fetch: every current index page, and linked countries without a stored page.
+
+    ``store`` needs only the columns of :func:`current_keys`; ``sections`` are those of its index pages.
+    """
     index_rows = store.filter(is_index_url(F.col("url"))).select(
         F.col("url").alias("page_key"), "url", F.lit("index").alias("reason")
     )
@@ -139,6 +154,12 @@ def cache_walk(store: DataFrame, batch: DataFrame, sections: DataFrame, force: b
     return occ.select("slug", "fetch_id", "section_pos", "item_pos", status.alias("status"))
 
 
+def refresh_walk(pages: DataFrame, cutoff=DEFAULT_CUTOFF, force: bool = False) -> DataFrame:
+    """:func:`cache_walk` of refreshing the store before ``cutoff`` with what was fetched since."""
+    store, batch = split_at(pages, cutoff)
+    return cache_walk(store.select("page_key"), batch.select("page_key"), current_index_sections(store), force)
+
+
 def cache_report(walk: DataFrame) -> DataFrame:
     """One row: total, cached, fetched, errors and the fetched slugs in index order."""
     return walk.agg(
