@@ -132,13 +132,15 @@ def alliance_names(queue: DataFrame, raw: DataFrame, alliances: DataFrame) -> Da
     return j.select(*[queue[c] for c in queue.columns], F.coalesce("_n1", "_n2").alias("alliance_name"))
 
 
-def retry_batch(queue: DataFrame, raw: DataFrame, alliances: DataFrame, n: int = DEFAULT_BATCH) -> DataFrame:
-    """The oldest ``n`` queue rows (minimum 1) with alliance_name and batch_pos 1.. by id."""
-    n = max(1, int(n))
-    head = queue.orderBy("id").limit(n)
-    named = alliance_names(head, raw, alliances)
-    return keys.sequence(named, [], ["id"], ["id"], out="batch_pos", start=1).withColumn(
-        "batch_pos", F.col("batch_pos").cast("int"))
+def oldest(queue: DataFrame, n: int | None = DEFAULT_BATCH) -> DataFrame:
+    """The ``n`` queue rows with the lowest ids (minimum 1; None: the whole queue), batch_pos 1.. by id."""
+    head = queue if n is None else queue.orderBy("id").limit(max(1, int(n)))
+    return keys.assign_ids(head, ["id"], 0, out="batch_pos").withColumn("batch_pos", F.col("batch_pos").cast("int"))
+
+
+def retry_batch(queue: DataFrame, raw: DataFrame, alliances: DataFrame, n: int | None = DEFAULT_BATCH) -> DataFrame:
+    """:func:`oldest` queue rows with their alliance_name."""
+    return alliance_names(oldest(queue, n), raw, alliances)
 
 
 def queue_backlog_age(queue: DataFrame, raw: DataFrame, alliances: DataFrame) -> DataFrame:

@@ -99,15 +99,10 @@ class Crawl:
             self._records[entity] = self._keep(rec, f"{entity}_records")
         return self._records[entity]
 
-    def records_all(self, entity: str) -> DataFrame:
-        """Records of every stored page of the entity's kind (queued or stored items need not be listed)."""
-        key = f"all_{entity}"
-        if key not in self._records:
-            pages = self._parsed_kind((entity,), f"parsed_all_{entity}_pages")
-            rec = extract.person_details(pages, self.base) if entity == "person" else \
-                extract.weapon_details(pages, self.base)
-            self._records[key] = self._keep(rec, f"all_{entity}_records")
-        return self._records[key]
+    def records_of(self, entity: str, page_keys: DataFrame) -> DataFrame:
+        """Records of the stored pages among ``page_keys``, which need not be listed on any country page."""
+        pages = self._parsed_kind((entity,), f"parsed_chosen_{entity}_pages", only=page_keys.select("page_key").distinct())
+        return extract.person_details(pages, self.base) if entity == "person" else extract.weapon_details(pages, self.base)
 
     @cached_property
     def listings(self) -> DataFrame:

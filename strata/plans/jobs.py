@@ -160,15 +160,17 @@ def repair_warehouse(ctx: JobContext, label: str = "repair") -> DataFrame:
 
 # ---------------------------------------------------------------- drains
 
-def drain_queue(ctx: JobContext, crawl: Crawl, entity: str, n: int = retry.DEFAULT_BATCH) -> DataFrame:
-    """Re-extract the oldest queued items, load successes, mark failures. Returns (id, outcome, error)."""
+def drain_queue(ctx: JobContext, crawl: Crawl, entity: str, n: int | None = retry.DEFAULT_BATCH) -> DataFrame:
+    """Re-extract the oldest queued items (``n`` None: all), load successes under their queued raw row, mark failures.
+
+    Returns (id, outcome, error).
+    """
     spark, wh = ctx.spark, ctx.wh
     lay = Layout.of(entity)
     scratch = f"{ctx.scratch}/drain_{entity}"
     queue = wh.read(lay.queue)
     if entity == "country":
-        head = keys.sequence(queue.orderBy("id").limit(max(1, n)), [], ["id"], ["id"], out="batch_pos", start=1)
-        head = tables.materialize(spark, head, scratch, "batch")
+        head = tables.materialize(spark, retry.oldest(queue, n), scratch, "batch")
         basic = F.from_json("payload", "struct<name:string,link:string>")
         ok_keys = F.col("section").isNotNull() & (F.coalesce(basic["link"], F.col("link")).isNotNull())
         link = F.coalesce(basic["link"], F.col("link"))
@@ -200,18 +202,19 @@ def drain_queue(ctx: JobContext, crawl: Crawl, entity: str, n: int = retry.DEFAU
     else:
         preset = presets.PRESETS[entity]
         raw = wh.read(lay.raw)
-        head = retry.retry_batch(queue, raw, wh.read("alliances"), n)
+        held = raw.select(F.col("id").alias("queued_raw_id"))
+        head = retry.retry_batch(queue, raw, wh.read("alliances"), n).join(held, F.col("raw_id") == F.col("queued_raw_id"), "left")
         head = tables.materialize(spark, head, scratch, "batch")
         b = F.from_json("payload", retry._BASIC)
         link = F.coalesce(b[preset.link_col], b["link"])
-        rows = head.select("id", "batch_pos", "alliance_name", link.alias("link"),
+        rows = head.select("id", "batch_pos", "queued_raw_id", "alliance_name", link.alias("link"),
                            F.coalesce(b["country_name"], F.col("country_name")).alias("country_name"),
                            b["country_link"].alias("country_link"),
                            F.coalesce(b[preset.name_col], F.col(preset.name_col)).alias("item_name"))
         rows = rows.withColumn("ok_keys", F.col("alliance_name").isNotNull() & F.col("link").isNotNull())
         rows = rows.withColumn("page_key", links.detail_url(F.col("link"), ctx.base))
         pages = crawl.store_keys.select("page_key", F.col("fetch_id").alias("page_fetch"))
-        recs = env_ops.details_map(crawl.records_all(entity), preset).withColumnRenamed("fetch_id", "page_fetch")
+        recs = env_ops.details_map(crawl.records_of(entity, rows), preset).withColumnRenamed("fetch_id", "page_fetch")
         err = env_ops.last_attempt_errors(crawl.attempts).withColumnRenamed("url", "page_key")
         j = rows.join(pages, "page_key", "left").join(recs, "page_fetch", "left").join(err, "page_key", "left")
         outcome_err = (F.when(~F.col("ok_keys"), F.lit(preset.drain_error))
@@ -226,7 +229,7 @@ def drain_queue(ctx: JobContext, crawl: Crawl, entity: str, n: int = retry.DEFAU
         env = good.select(
             F.lit(entity).alias("entity"), F.col("alliance_name").alias("section"), F.lit(0).alias("section_pos"),
             F.col("batch_pos").cast("int").alias("item_pos"), "country_name", "country_link", "item_name",
-            F.col("link").alias("item_link"), details.alias("details"), F.lit(None).cast("string").alias("error"))
+            F.col("link").alias("item_link"), details.alias("details"), F.lit(None).cast("string").alias("error"), "queued_raw_id")
     if good.limit(1).count():
         load_layers(wh, env, entity, f"{scratch}/load", ctx.now)
     outcomes = j.select("id", F.when(F.col("_ok"), F.lit("succeeded")).otherwise(F.lit("failed")).alias("outcome"),
@@ -302,7 +305,7 @@ class JobResult:
     drain: DataFrame | None
 
 
-def run_job(ctx: JobContext, job: str, limit=None, replay=None, drain_batch: int = retry.DEFAULT_BATCH,
+def run_job(ctx: JobContext, job: str, limit=None, replay=None, drain_batch: int | None = retry.DEFAULT_BATCH,
             repair_first: bool = True) -> JobResult:
     """Run one job; on any error the run is closed 'failed' and the error re-raised."""
     entity = ENTITY_OF_JOB[job]

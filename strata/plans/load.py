@@ -78,7 +78,10 @@ def normalize_country_envelopes(country_env: DataFrame) -> DataFrame:
 
 
 def load_layers(wh: Warehouse, envelopes: DataFrame, entity: str, scratch: str, now=None) -> LoadResult:
-    """Load one entity's envelopes into ``wh``; see the module docstring for the rules."""
+    """Load one entity's envelopes into ``wh``; see the module docstring for the rules.
+
+    An optional ``queued_raw_id`` names the stored raw row that an envelope belongs to, whatever its raw key.
+    """
     spark = wh.spark
     now = now or dt.datetime(2026, 12, 31)
     ts = F.lit(now).cast("timestamp")
@@ -88,6 +91,8 @@ def load_layers(wh: Warehouse, envelopes: DataFrame, entity: str, scratch: str,
     link = "country_link" if is_country else "item_link"
 
     env = envelopes.withColumn("route", env_ops.route(F.col("details"), F.col("error")))
+    if "queued_raw_id" not in env.columns:
+        env = env.withColumn("queued_raw_id", F.lit(None).cast("long"))
     stored = env.filter(F.col("route").isin("load", "queue"))
 
     # Alliances (parents first).
@@ -119,12 +124,12 @@ def load_layers(wh: Warehouse, envelopes: DataFrame, entity: str, scratch: str,
     existing = raw_tbl.groupBy("id_alliance", "country_name",
                                F.coalesce(F.col(lay.link_col), F.lit("")).alias("_klink")).agg(
         F.min("id").alias("ex_id"))
-    firsts = rows.groupBy(*kcols).agg(F.min(F.struct(*ORDER)).alias("_first"))
+    firsts = rows.groupBy(*kcols).agg(F.min(F.struct(*ORDER)).alias("_first"), F.min("queued_raw_id").alias("_queued"))
     ex = existing.select(*[F.col(c).alias(f"_e_{c}") for c in kcols], "ex_id")
     firsts = firsts.join(ex, (firsts["id_alliance"].eqNullSafe(F.col("_e_id_alliance"))
                               & firsts["country_name"].eqNullSafe(F.col("_e_country_name"))
                               & firsts["_klink"].eqNullSafe(F.col("_e__klink"))), "left").select(
-        *[firsts[c] for c in kcols], "_first", "ex_id")
+        *[firsts[c] for c in kcols], "_first", F.coalesce("_queued", "ex_id").alias("ex_id"))
     new_keys = firsts.filter(F.col("ex_id").isNull()).select(*kcols, "_first.section_pos", "_first.item_pos")
     new_keys = keys.assign_ids(new_keys, list(ORDER), keys.max_id(raw_tbl), out="new_id")
     key_ids = firsts.join(new_keys.select(*[F.col(c).alias(f"_n_{c}") for c in kcols], "new_id"),

@@ -353,7 +353,7 @@ def raw_rows(spark, folder):
     return countries.unionByName(persons)
 
 
-def assign_ids(spark, folder):
+def assign_ids(spark, folder, high_water: int | None = None):
     c, ents, _ = _raw_person_rows(spark, folder, "assign_ids")
     raw = _read(spark, folder, "raw_persons")
     persons = ents.filter(F.col("entity") == "person")
@@ -362,7 +362,7 @@ def assign_ids(spark, folder):
     new = persons.join(stored, persons["id_alliance"].eqNullSafe(F.col("_a"))
                        & persons["country_name"].eqNullSafe(F.col("_n"))
                        & persons["item_link"].eqNullSafe(F.col("_l")), "left_anti")
-    ided = keys.assign_ids(new, ["section_pos", "item_pos"], keys.max_id(raw))
+    ided = keys.assign_ids(new, ["section_pos", "item_pos"], keys.max_id(raw) if high_water is None else high_water)
     return ided.select("id_alliance", "country_name", F.col("item_link").alias("person_link"), "id")
 
 
@@ -491,7 +491,7 @@ def silver_by_alliance(spark, folder, alliance_name: str = "Iron Compact"):
 
 # ---------------------------------------------------------------- queue
 
-def retry_batch(spark, folder, n: int = retry.DEFAULT_BATCH):
+def retry_batch(spark, folder, n: int | None = retry.DEFAULT_BATCH):
     return retry.retry_batch(_read(spark, folder, "retry_persons"), _read(spark, folder, "raw_persons"),
                              _read(spark, folder, "alliances"), n).select(
         "id", "raw_id", "country_id", "id_alliance", "country_name", "person_name", "person_link", "payload",
@@ -669,29 +669,30 @@ def retry_enqueue(spark, folder):
                       "payload", "last_error", "retry_count", "created_at", "updated_at", "is_new")
 
 
-def _drain(spark, folder, label):
+def _drain(spark, folder, label, n):
     from strata.plans import jobs
-    ctx = jobs.context(spark, folder, run_folder(spark, label), stores=("full",))
+    ctx = jobs.context(spark, folder, run_folder(spark, label))
     before = ctx.wh.read("retry_persons")
     before = tables.materialize(spark, before, ctx.scratch, "queue_before")
-    outcomes = jobs.drain_queue(ctx, ctx.crawl("full"), "person")
+    crawl = Crawl(spark, ctx.pages(), ctx.attempts(), f"{ctx.scratch}/crawl", ctx.base)
+    outcomes = jobs.drain_queue(ctx, crawl, "person", n)
     return ctx, before, outcomes
 
 
-def retry_drain(spark, folder):
-    _, _, outcomes = _drain(spark, folder, "retry_drain")
+def retry_drain(spark, folder, n: int | None = retry.DEFAULT_BATCH):
+    _, _, outcomes = _drain(spark, folder, "retry_drain", n)
     return outcomes
 
 
-def retry_mark_failed(spark, folder):
-    ctx, before, outcomes = _drain(spark, folder, "retry_mark_failed")
+def retry_mark_failed(spark, folder, n: int | None = retry.DEFAULT_BATCH):
+    ctx, before, outcomes = _drain(spark, folder, "retry_mark_failed", n)
     after = ctx.wh.read("retry_persons")
     failed = outcomes.filter(F.col("outcome") == "failed").select("id")
     return after.join(failed, "id", "left_semi").select("id", "retry_count", "last_error", "updated_at")
 
 
-def retry_summary(spark, folder):
-    ctx, _, outcomes = _drain(spark, folder, "retry_summary")
+def retry_summary(spark, folder, n: int | None = retry.DEFAULT_BATCH):
+    ctx, _, outcomes = _drain(spark, folder, "retry_summary", n)
     return retry.retry_summary(outcomes, ctx.wh.read("retry_persons"))
 
 
@@ -713,42 +714,46 @@ def retry_remove(spark, folder, mode: str = "key", removal=None):
 
 # ---------------------------------------------------------------- jobs
 
-def _job(spark, folder, job, **kw):
+def _job(spark, folder, job, base=BASE, force=False, **kw):
+    """One job on a new warehouse; ``replay`` (a snapshot id or 'latest') loads a saved snapshot instead of pages."""
     from strata.plans import jobs
-    ctx = jobs.context(spark, folder, run_folder(spark, job), stores=jobs.STORE_OF_JOB[job])
+    ctx = jobs.context(spark, folder, run_folder(spark, job), stores=jobs.STORE_OF_JOB[job], base=base, force=force)
     res = jobs.run_job(ctx, job, **kw)
     return ctx, res, jobs.job_output(ctx, jobs.ENTITY_OF_JOB[job], res)
 
 
-def countries_job(spark, folder):
-    _, _, out = _job(spark, folder, "countries")
+def countries_job(spark, folder, base: str = BASE, force: bool = False, replay=None):
+    _, _, out = _job(spark, folder, "countries", base, force, replay=replay)
     return out.select("id_alliance", "country_name", "link", "full_name", "military_deaths", "civilian_deaths",
                       "civilian_holocaust_deaths", "total_deaths", "population", "entry_date", "flag")
 
 
-def persons_job(spark, folder, limit=None):
-    _, _, out = _job(spark, folder, "persons", limit=limit)
+def persons_job(spark, folder, limit: int | None = None, base: str = BASE, replay=None):
+    _, _, out = _job(spark, folder, "persons", base, limit=limit, replay=replay)
     return out.select("id_alliance", "country_id", "full_name", "country_name", "country_link", "person_link",
                       "born", "died", "category", "gender", "img")
 
 
-def weapons_job(spark, folder, limit=None):
-    _, _, out = _job(spark, folder, "weapons", limit=limit)
+def weapons_job(spark, folder, limit: int | None = None, base: str = BASE, replay=None):
+    _, _, out = _job(spark, folder, "weapons", base, limit=limit, replay=replay)
     return out.select("id_alliance", "country_id", "full_name", "country_name", "country_link", "weapon_link",
                       "origin_country", "weapon_type", "caliber", "capacity", "length", "barrel_length", "weight",
                       "range_value", "muzzle_velocity", "img")
 
 
-def full_refresh(spark, folder, limit=None):
+def full_refresh(spark, folder, limit: int | None = None, include_countries: bool = True, include_persons: bool = True,
+                 include_weapons: bool = True):
     from strata.plans import jobs
+    wanted = {"countries": include_countries, "persons": include_persons, "weapons": include_weapons}
     ctx = jobs.context(spark, folder, run_folder(spark, "full_refresh"))
-    return jobs.full_refresh(ctx, limit=limit)
+    return jobs.full_refresh(ctx, [job for job, run in wanted.items() if run], limit)
 
 
-def replay_snapshot(spark, folder, limit=None):
+def replay_snapshot(spark, folder, limit: int | None = None, snapshot_ids: dict | None = None):
+    """``snapshot_ids`` by entity (country, person, weapon); the latest one where none is given."""
     from strata.plans import jobs
     ctx = jobs.context(spark, folder, run_folder(spark, "replay"))
-    return jobs.replay_snapshot(ctx, None, limit)
+    return jobs.replay_snapshot(ctx, snapshot_ids, limit)
 
 
 def stale_silver_persons(spark, folder):
@@ -758,7 +763,7 @@ def stale_silver_persons(spark, folder):
     raw = _read(spark, folder, "raw_persons").select(F.col("id").alias("_rid"), F.col("person_name").alias("_lname"))
     s = silver.join(raw, silver["raw_id"] == F.col("_rid"), "left")
     s = s.withColumn("page_key", F.concat(F.lit(BASE), text.strip(F.col("person_link"))))
-    recs = c.records_all("person")
+    recs = c.records_of("person", s)
     pages = c.store_keys.select("page_key", F.col("fetch_id").alias("_fid"))
     j = s.join(pages, "page_key").join(recs.withColumnRenamed("fetch_id", "_fid"), "_fid")
     fresh = {
