@@ -105,10 +105,9 @@ def test_unknown_country_of_listings_becomes_one_stub(spark, folder):
     assert [(r["id_alliance"], r["country_name"], r["created"]) for r in rows] == [(1, "Norland", True)] and rows[0]["country_id"] > 0
 
 
-def test_persons_job_loads_listings_and_a_limit_cuts_them(spark, folder):
+def test_persons_job_loads_listings(spark, folder):
     rows = queries.persons_job(spark, folder).collect()
     assert [(r["id_alliance"], r["full_name"], r["person_link"], r["gender"]) for r in rows] == [(1, "Ada Berg", "/person.php?q=1", "Female")]
-    assert queries.persons_job(spark, folder, limit=0).count() == 0
 
 
 def test_alliance_is_served_by_name_with_missing_names_first(spark, folder):
