@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from strata.plans import queries as q
 from strata.plans import reference_sql as sql
 
-from conftest import duck, same_rows
+from compare import duck, same_rows
 
 
 CASES = [
