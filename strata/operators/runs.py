@@ -52,11 +52,12 @@ def run_log(events: DataFrame) -> DataFrame:
     )
 
 
-def latest_logs(log: DataFrame, n: int = 20) -> DataFrame:
-    """The ``n`` runs with the highest run_id, pos 1 for the highest."""
-    top = log.orderBy(F.desc("run_id")).limit(n)
-    return keys.sequence(top.withColumn("_neg", -F.col("run_id")), [], ["_neg"], ["_neg"], out="pos",
-                         start=1).drop("_neg").withColumn("pos", F.col("pos").cast("int"))
+def latest_logs(log: DataFrame, n: int | None = 20, key: str = "run_id") -> DataFrame:
+    """The ``n`` rows of a log with the highest ``key``, all for None, with pos 1 for the highest."""
+    top = log if n is None else log.orderBy(F.desc(key)).limit(n)
+    top = top.withColumn("_neg", -F.col(key)).withColumn("_part", F.floor(F.col("_neg") / 4096))
+    ranked = keys.sequence(top, [], ["_part"], ["_neg"], out="pos", start=1)
+    return ranked.drop("_neg", "_part").withColumn("pos", F.col("pos").cast("int"))
 
 
 def distinct_attempts(attempts: DataFrame) -> DataFrame:

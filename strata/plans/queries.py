@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import presets, schemas
-from strata.functions import fetch, links, text
-from strata.operators import envelopes, extract, html, keys, layers, retry, runs
+from strata.functions import fetch, links, payloads, text
+from strata.operators import envelopes, extract, history, html, keys, layers, reports, retry, runs
 from strata.plans.crawl import Crawl, spread
 from strata.session import ensure_utc, run_folder
 from strata.sources import page_store, snapshots, tables
@@ -164,23 +164,15 @@ def total_deaths(spark, folder):
 
 def payload_json(spark, folder):
     raw = _read(spark, folder, "raw_persons")
-    v = F.try_parse_json(F.coalesce(F.nullif(F.col("payload"), F.lit("")), F.lit("{}")))
-    obj = F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
-
-    def get(path):
-        x = F.try_variant_get(obj, path, "variant")
-        return F.when(x.isNull() | F.is_variant_null(x), F.lit(None)).otherwise(
-            F.coalesce(F.try_variant_get(x, "$", "string"), F.to_json(x)))
-
-    det = F.try_variant_get(obj, "$.details", "variant")
+    obj = payloads.payload_object("payload")
     return raw.select(
         "id",
-        get("$.basic.person_name").alias("basic_person_name"),
-        get("$.basic.person_link").alias("basic_person_link"),
-        F.coalesce(det.isNotNull() & ~F.is_variant_null(det), F.lit(False)).alias("has_details"),
-        get("$.details.name").alias("details_name"),
-        get("$.details.surname").alias("details_surname"),
-        get("$.error").alias("error"),
+        payloads.payload_text(obj, "$.basic.person_name").alias("basic_person_name"),
+        payloads.payload_text(obj, "$.basic.person_link").alias("basic_person_link"),
+        payloads.has_details(obj).alias("has_details"),
+        payloads.payload_text(obj, "$.details.name").alias("details_name"),
+        payloads.payload_text(obj, "$.details.surname").alias("details_surname"),
+        payloads.payload_text(obj, "$.error").alias("error"),
     )
 
 
@@ -475,18 +467,45 @@ def list_alliances(spark, folder):
     return ranked.select("id_alliance", "alliance_name", F.col("pos").cast("int").alias("pos"))
 
 
-def silver_by_alliance(spark, folder, alliance_name: str = "Iron Compact"):
-    silver = _read(spark, folder, "silver_persons")
+def _ranked_in_alliance(spark, folder, table: str, alliance_name: str, order: str) -> DataFrame:
+    """Rows of a stored layer that belong to one alliance, with their rank by name, nulls first."""
+    rows = _read(spark, folder, table)
     a = _read(spark, folder, "alliances").filter(F.col("alliance_name") == alliance_name).select(
         F.col("id_alliance").alias("_aid"), "alliance_name")
-    rows = silver.join(a, silver["id_alliance"] == F.col("_aid")).drop("_aid")
+    rows = rows.join(a, rows["id_alliance"] == F.col("_aid")).drop("_aid")
     # Names are ranked within those that start alike, so that no task sorts a whole alliance.
-    rows = rows.withColumn("_null", F.col("full_name").isNotNull()).withColumn(
-        "_start", F.substring(F.coalesce("full_name", F.lit("")), 1, 4))
-    ranked = keys.sequence(rows, [], ["_null", "_start"], ["full_name", "id"], out="rank", start=1)
-    return ranked.select("id", "bronze_id", "raw_id", "country_id", "id_alliance", "alliance_name", "full_name",
-                         "country_name", "country_link", "person_link", "born", "died", "category", "gender", "img",
-                         F.col("rank").cast("int").alias("rank"))
+    rows = rows.withColumn("_null", F.col(order).isNotNull()).withColumn(
+        "_start", F.substring(F.coalesce(order, F.lit("")), 1, 4))
+    ranked = keys.sequence(rows, [], ["_null", "_start"], [order, "id"], out="rank", start=1)
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
+
+
+def silver_by_alliance(spark, folder, alliance_name: str = "Iron Compact"):
+    return _ranked_in_alliance(spark, folder, "silver_persons", alliance_name, "full_name").select(
+        "id", "bronze_id", "raw_id", "country_id", "id_alliance", "alliance_name", "full_name", "country_name",
+        "country_link", "person_link", "born", "died", "category", "gender", "img", "rank")
+
+
+def countries_by_alliance(spark, folder, alliance_name: str = "Iron Compact"):
+    return _ranked_in_alliance(spark, folder, "silver_countries", alliance_name, "country_name").select(
+        "id", "bronze_id", "raw_id", "id_alliance", "alliance_name", "country_name", "link", "full_name",
+        "military_deaths", "civilian_deaths", "civilian_holocaust_deaths", "total_deaths", "population", "entry_date",
+        "flag", "rank")
+
+
+def alliance_overview(spark, folder):
+    """Totals of the clean layers per alliance."""
+    return reports.alliance_overview(*[_read(spark, folder, t) for t in (
+        "alliances", "silver_countries", "silver_persons", "silver_weapons")])
+
+
+def warehouse_coverage(spark, folder):
+    """What the site lists against what the warehouse holds, per country."""
+    c = _crawl(spark, folder, "coverage")
+    stored = {"person": {"silver": "silver_persons", "queue": "retry_persons", "raw": "raw_persons"},
+              "weapon": {"silver": "silver_weapons", "raw": "raw_weapons"}}
+    stored = {e: {state: _read(spark, folder, t) for state, t in of.items()} for e, of in stored.items()}
+    return reports.warehouse_coverage(c.listings, c.store_keys, _read(spark, folder, "alliances"), stored, BASE)
 
 
 # ---------------------------------------------------------------- queue
@@ -779,6 +798,55 @@ def stale_silver_persons(spark, folder):
     return j.select("id", "person_link", changed.alias("changed")).filter(F.size("changed") > 0)
 
 
+def weapon_stale_silver(spark, folder, base: str = BASE):
+    """Stored silver weapons whose current page now gives different field values."""
+    c = Crawl(spark, _pages(spark, folder), _read(spark, folder, "fetch_attempts"), run_folder(spark, "stale_weapons"), base)
+    preset = presets.PRESETS["weapon"]
+    names = _read(spark, folder, "raw_weapons").select(F.col("id").alias("raw_id"), F.col("weapon_name").alias("item_name"))
+    stored = _read(spark, folder, "silver_weapons").withColumn(
+        "page_key", F.concat(F.lit(base), text.strip(F.col("weapon_link"))))
+    fields = ["full_name", *[column for _, column in presets.WEAPON_BRONZE_COLUMNS]]
+    details = envelopes.details_map(c.records_of("weapon", stored), preset).withColumnRenamed("record", "details")
+    old = stored.select("id", "raw_id", "page_key", "country_id", "id_alliance", "country_name", "country_link",
+                        F.col("weapon_link").alias("item_link"), F.struct(*fields).alias("old"))
+    rows = old.join(c.store_keys.select("page_key", "fetch_id"), "page_key").join(details, "fetch_id").join(names, "raw_id", "left")
+    rows = rows.select("id", "old", F.struct(*layers.silver_weapon_columns()).alias("new"))
+    changed = F.array_compact(F.array(*[
+        F.when(~F.col(f"old.{f}").eqNullSafe(F.col(f"new.{f}")), F.lit(f)) for f in fields]))
+    return rows.select("id", "new.weapon_link", changed.alias("changed")).filter(F.size("changed") > 0)
+
+
+def rebuild_silver_persons(spark, folder):
+    """The clean person layer rebuilt from stored payloads; the new version is written to the run folder."""
+    rows = reports.rebuild_silver_persons(_read(spark, folder, "raw_persons"), _read(spark, folder, "silver_persons"))
+    return tables.materialize(spark, rows, run_folder(spark, "rebuild_persons"), "silver_persons")
+
+
+# ---------------------------------------------------------------- history
+
+def _all_fetches(spark, folder) -> DataFrame:
+    """The archive and the crawl batch that followed it."""
+    later = tables.read_table(spark, folder, "site_refetches", schemas.SITE_PAGES)
+    return _pages(spark, folder).unionByName(later)
+
+
+def page_store_history(spark, folder):
+    """Fetches and text changes of every page."""
+    return history.page_store_history(_all_fetches(spark, folder))
+
+
+def record_history(spark, folder):
+    """Versions of every country, person and weapon record; also written as a table to the run folder."""
+    work = run_folder(spark, "record_history")
+    fetches = _all_fetches(spark, folder).filter(
+        extract.page_kind(F.col("url")).isin(*ENTITY_KINDS) & F.col("html").rlike(r"(?U)\S"))
+    parsed = tables.materialize(spark, html.parse_pages(spread(fetches)), work, "parsed_pages")
+    records = {"country": extract.country_details, "person": extract.person_details, "weapon": extract.weapon_details}
+    values = [history.record_values(details(parsed, BASE), entity) for entity, details in records.items()]
+    values = values[0].unionByName(values[1]).unionByName(values[2])
+    return tables.materialize(spark, history.record_history(values, fetches), work, "record_history")
+
+
 # ---------------------------------------------------------------- streams
 
 def stream_page_ingest(spark, folder):

@@ -139,3 +139,43 @@ SELECT s.run_id,
        ELSE 'running' END AS status
 FROM starts s JOIN nexts n USING (run_id) LEFT JOIN fin f USING (run_id)
 """
+
+#: Totals of the clean layers per alliance, countries stored twice counted once.
+ALLIANCE_TOTALS = """
+WITH once AS (
+  SELECT * FROM silver_countries QUALIFY row_number() OVER (PARTITION BY id_alliance, country_name, link ORDER BY id) = 1
+)
+SELECT a.id_alliance, a.alliance_name,
+  (SELECT count(*) FROM once c WHERE c.id_alliance = a.id_alliance) AS countries,
+  (SELECT sum(population)::BIGINT FROM once c WHERE c.id_alliance = a.id_alliance) AS population,
+  (SELECT sum(military_deaths)::BIGINT FROM once c WHERE c.id_alliance = a.id_alliance) AS military_deaths,
+  (SELECT sum(civilian_deaths)::BIGINT FROM once c WHERE c.id_alliance = a.id_alliance) AS civilian_deaths,
+  (SELECT sum(total_deaths)::BIGINT FROM once c WHERE c.id_alliance = a.id_alliance) AS total_deaths,
+  (SELECT sum(total_deaths)::DOUBLE / sum(population) FROM once c
+   WHERE c.id_alliance = a.id_alliance AND total_deaths IS NOT NULL AND population > 0) AS death_rate,
+  (SELECT count(DISTINCT nullif(trim(person_link), '')) FROM silver_persons p WHERE p.id_alliance = a.id_alliance) AS persons,
+  (SELECT count(DISTINCT nullif(trim(weapon_link), '')) FROM silver_weapons w WHERE w.id_alliance = a.id_alliance) AS weapons
+FROM alliances a
+"""
+
+#: Fetches and text changes of every page of both crawl batches.
+PAGE_TEXT_CHANGES = """
+WITH fetches AS (
+  SELECT DISTINCT page_key, fetch_id, fetched_at, coalesce(html, '') AS body
+  FROM (SELECT * FROM site_pages UNION ALL SELECT * FROM site_refetches)
+),
+marked AS (
+  SELECT *, coalesce(body <> lag(body) OVER (PARTITION BY page_key ORDER BY fetched_at, fetch_id), false) AS changed
+  FROM fetches
+)
+SELECT page_key, count(*) AS fetches, count(*) FILTER (changed) AS changes, min(fetched_at) AS first_fetched_at,
+  max(fetched_at) AS last_fetched_at, max(fetched_at) FILTER (changed) AS last_changed_at
+FROM marked GROUP BY page_key
+"""
+
+#: Stored clean countries of one alliance by name.
+COUNTRIES_OF_IRON_COMPACT = """
+SELECT c.* EXCLUDE (created_at), a.alliance_name,
+  row_number() OVER (ORDER BY c.country_name NULLS FIRST, c.id)::INTEGER AS rank
+FROM silver_countries c JOIN alliances a USING (id_alliance) WHERE a.alliance_name = 'Iron Compact'
+"""

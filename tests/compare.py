@@ -26,6 +26,6 @@ def same_rows(spark_df, pdf, key):
     right = right.sort_values(key).reset_index(drop=True)
     for c in cols:
         if pd.api.types.is_datetime64_any_dtype(left[c]) or pd.api.types.is_datetime64_any_dtype(right[c]):
-            left[c] = pd.to_datetime(left[c]).dt.tz_localize(None)
-            right[c] = pd.to_datetime(right[c]).dt.tz_localize(None)
+            left[c] = pd.to_datetime(left[c]).dt.tz_localize(None).astype("datetime64[us]")
+            right[c] = pd.to_datetime(right[c]).dt.tz_localize(None).astype("datetime64[us]")
     pd.testing.assert_frame_equal(left, right, check_dtype=False, check_exact=False)

@@ -20,6 +20,9 @@ CASES = [
     ("retry_batch", sql.OLDEST_QUEUE_BATCH, ["id"]),
     ("total_deaths", sql.COUNTRY_TOTAL_DEATHS, ["id"]),
     ("run_log", sql.RUN_LOG_FROM_EVENTS, ["run_id"]),
+    ("alliance_overview", sql.ALLIANCE_TOTALS, ["id_alliance"]),
+    ("page_store_history", sql.PAGE_TEXT_CHANGES, ["page_key"]),
+    ("countries_by_alliance", sql.COUNTRIES_OF_IRON_COMPACT, ["id"]),
 ]
 
 
