@@ -1,6 +1,6 @@
 """Near-duplicate vectors through a pivot-permutation index.
 
-A few vectors of the corpus serve as pivots. Each vector is described by its nearest pivots in order, and is listed
+A few vectors of the corpus serve as pivots, no two of them near copies of each other. Each vector is described by its nearest pivots in order, and is listed
 under the first of them. Vectors that meet in a list and share enough of their nearest pivots are compared exactly.
 Long lists are compared block by block in tasks of their own, and tasks return counts and local groups instead of
 pairs, so groups of thousands of near copies stay cheap to hold.
@@ -26,6 +26,20 @@ def pivot_count(vectors: int) -> int:
     return int(2 ** np.clip(np.round(np.log2(max(1, vectors)) / 2), 6, 12))
 
 
+def apart(points: np.ndarray, threshold: float) -> np.ndarray:
+    """The unit vectors of ``points`` without those close to an earlier one that stays.
+
+    A large group of near copies would supply many pivots, and which of them are nearest to a member would be chance.
+    With one pivot for the group, all members share it. Vectors linked through a common neighbour have a cosine of
+    about ``threshold`` squared, so that is where pivots count as close.
+    """
+    stays = np.ones(len(points), bool)
+    for i in range(len(points)):
+        if stays[i]:
+            stays[i + 1:] &= points[i + 1:] @ points[i] < threshold * threshold
+    return points[stays]
+
+
 def _nearest(pivots: np.ndarray, nearest: int):
     kind = pa.list_(pa.int32())
 
@@ -41,6 +55,14 @@ def _nearest(pivots: np.ndarray, nearest: int):
     return run
 
 
+def _marks(near: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """One row for each of ``near`` with a 1 for every pivot that is ``chosen`` in it."""
+    names, at = np.unique(near[chosen], return_inverse=True)
+    marks = np.zeros((len(near), len(names)), np.float32)
+    marks[np.nonzero(chosen)[0], at] = 1
+    return marks
+
+
 def _compare(threshold: float, listed: int, shared: int):
     """Counts of links and local groups for one pair of blocks of one pivot's list."""
 
@@ -51,28 +73,24 @@ def _compare(threshold: float, listed: int, shared: int):
         x = np.array(table["embedding"].combine_chunks().flatten(), float).reshape(len(node), -1)
         x /= np.linalg.norm(x, axis=1, keepdims=True)
         pivot, low, high = table["pivot"][0].as_py(), table["low"][0].as_py(), table["high"][0].as_py()
-        names, at = np.unique(near, return_inverse=True)
-        has = np.zeros((len(node), len(names)), np.float32)
-        has[np.arange(len(node))[:, None], at.reshape(near.shape)] = 1
+        has = _marks(near, near >= 0)
+        # A pair meets in every list that both are under; it counts in the one with the smallest number.
+        earlier = _marks(near[:, :listed], near[:, :listed] < pivot)
+        needed = min(shared, near.shape[1])
         links, p = np.zeros(len(node), np.int64), np.arange(len(node))
         left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
         for start in range(0, len(left), ROWS):
             own = left[start:start + ROWS]
-            i, j = np.nonzero(has[own] @ has[right].T >= shared)
-            i, j = own[i], right[j]
-            once = (i < j) if low == high else slice(None)
-            i, j = i[once], j[once]
-            for k in range(0, len(i), 1 << 17):
-                a, b = i[k:k + (1 << 17)], j[k:k + (1 << 17)]
-                close = np.einsum("ij,ij->i", x[a], x[b]) >= threshold
-                a, b = a[close], b[close]
-                # The pair meets in every list that both are under; it counts in the one with the smallest number.
-                same = near[a, :listed, None] == near[b, None, :listed]
-                first = np.where(same.any(2), near[a, :listed], np.iinfo(np.int32).max).min(1)
-                a, b = a[first == pivot], b[first == pivot]
-                np.add.at(links, a, many[b])
-                np.add.at(links, b, many[a])
-                p = roots(len(p), a, b, p)
+            close = x[own] @ x[right].T >= threshold
+            if low == high:
+                close &= own[:, None] < right
+            if not close.any():
+                continue
+            close &= (has[own] @ has[right].T >= needed) & (earlier[own] @ earlier[right].T == 0)
+            links[own] += (close @ many[right].astype(float)).astype(np.int64)
+            links[right] += (many[own].astype(float) @ close).astype(np.int64)
+            i, j = np.nonzero(close)
+            p = roots(len(p), own[i], right[j], p)
         found = links > 0
         return pa.table({"node": node[found], "root": node[p[found]], "links": links[found]})
 
@@ -85,7 +103,8 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93, pivots: int | None
     ``vectors`` has vec_id, embedding and label; other columns are ignored. Returns vec_id, n_links, component_id (the
     smallest linked vec_id, its own included) and kept (whether that is its own), one row for each given. A vector that
     is null, zero or not finite throughout, and one without label or vec_id, has no links. Only vectors of equal length
-    are compared. ``pivots``: how many vectors, picked by a hash of their id, serve as reference points.
+    are compared. ``pivots``: how many vectors, picked by a hash of their id, may serve as reference points; near copies among them
+    do not.
     """
     size = F.aggregate("embedding", F.lit(0.0), lambda s, v: s + v.cast("double") * v.cast("double"))
     usable = F.coalesce((size > 0) & (size < float("inf")) & F.col("label").isNotNull() & F.col("vec_id").isNotNull(), F.lit(False))
@@ -98,7 +117,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93, pivots: int | None
         own = groups.where(F.col("dims") == row["dims"])
         points = own.orderBy(F.xxhash64("node"), "node").limit(pivots or pivot_count(row["n"])).select("embedding").collect()
         points = np.array([r[0] for r in points], float)
-        points /= np.linalg.norm(points, axis=1, keepdims=True)
+        points = apart(points / np.linalg.norm(points, axis=1, keepdims=True), threshold)
         parts.append(own.withColumn("near", _nearest(points, nearest)("embedding")))
     nodes = rows.where("usable").select("vec_id", *same)
     if not parts:

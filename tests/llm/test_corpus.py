@@ -116,6 +116,18 @@ def test_vector_links_against_brute_force(spark):
     assert vectors.near_vectors(df.limit(0)).count() == 0
 
 
+def test_links_inside_a_large_group_of_distinct_near_copies(spark):
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(4500, 64))
+    x[::3] = x[0] + rng.normal(size=(1500, 64)) * np.linalg.norm(x[0]) / 8 * 0.27
+    df = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], "vec_id long, embedding array<float>, label int")
+    rows = vectors.near_vectors(df, pivots=1024).toPandas().set_index("vec_id").sort_index()
+    x = x.astype(np.float32).astype(float)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    links = (x @ x.T >= 0.93).sum(1) - 1
+    assert links.sum() > 500_000 and (rows.n_links <= links).all() and rows.n_links.sum() >= 0.95 * links.sum()
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     full, none = [("etag", '"1"'), ("content-length", "5"), ("age", "1")], []
     rows = [
