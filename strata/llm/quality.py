@@ -1,15 +1,20 @@
 """Quality rules whose cutoffs carry a statistical guarantee.
 
-Each rule rejects a document when one of its measures exceeds a cutoff. Labelled holdout documents choose the cutoff
-for each stratum: from the mildest cutoff on, each is tested with the exact binomial distribution, and the strictest
-one before the first failure is taken. Rejecting good documents more often than the allowed rate is then unlikely for
-all rules and strata together, since the error probability is divided among them (Bonferroni); testing cutoffs in a
-fixed order costs no further division. A rule without enough labels to prove any cutoff stays off in that stratum.
+Each rule rejects a document when one of its measures exceeds a cutoff. Labelled holdout documents choose the cutoffs
+of all rules for each stratum: along a fixed sequence of cutoff sets, each stricter than the last, every set is tested
+as a whole with the exact binomial distribution, and the strictest one before the first failure is taken. Rejecting good
+documents more often than the allowed rate is then unlikely for all strata together, since the error probability is
+divided among them (Bonferroni); testing in a fixed order costs no further division. With the default rate and four
+strata about 220 good labels prove a set; a stratum with too few to prove any has the base rule alone.
 """
 
 import math
 import string
 from collections import Counter
+from collections.abc import Sequence
+from functools import reduce
+from itertools import accumulate
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +40,9 @@ RULES = {
 }
 #: Cutoffs from mild to strict.
 CUTOFFS = (0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.35, 0.3, 0.25, 0.2, 0.15, 0.12, 0.1, 0.08, 0.06, 0.05, 0.04, 0.03, 0.02, 0.01)
+#: How far each rule is tightened, one after the other. What prose hardly ever has comes first, so that repetition or
+#: emphasis in good documents of a stratum does not end the sequence before symbols are judged strictly.
+ORDER = (("symbols", 0.01), ("exclamations", 0.1), ("capitals", 0.1), ("repeated_lines", 0.3), ("repeated_words", 0.3), ("exclamations", 0.01))
 
 
 def measure(text: str | None) -> tuple[int, ...]:
@@ -81,13 +89,21 @@ def chance_of_at_most(k: int, n: int, rate: float) -> float:
     return total
 
 
-def strictest_cutoff(rejected: list[int], n: int, rate: float, error: float) -> float | None:
-    """The last of CUTOFFS, from mild to strict, proven to reject at most ``rate`` of good documents.
+def cutoff_sets() -> list[dict[str, float]]:
+    """Cutoffs of all rules from mild to strict; each set rejects whatever the one before it does."""
+    sets = [dict.fromkeys(RULES, CUTOFFS[0])]
+    for rule, limit in ORDER:
+        sets += [sets[-1] | {rule: c} for c in CUTOFFS if limit <= c < sets[-1][rule]]
+    return sets
+
+
+def strictest_cutoff(rejected: list[int], n: int, rate: float, error: float, cutoffs: Sequence = CUTOFFS):
+    """The last of ``cutoffs``, from mild to strict, proven to reject at most ``rate`` of good documents; None if none is.
 
     ``rejected``: how many of the ``n`` good holdout documents each cutoff rejects.
     """
     found = None
-    for cutoff, k in zip(CUTOFFS, rejected):
+    for cutoff, k in zip(cutoffs, rejected):
         if k >= rate * n or chance_of_at_most(k, n, rate) > error:
             break
         found = cutoff
@@ -99,17 +115,21 @@ def calibrate(measured: DataFrame, labels: DataFrame, rate: float = 0.02, error:
 
     ``rate``: the share of good documents (quality 1) that all rules together may reject in a stratum; ``error``: the
     probability that this is exceeded anywhere. All labelled documents that pass the base rule count. Only counts for
-    each stratum, rule and cutoff reach the driver. Without labels no rule applies.
+    each stratum and cutoff set reach the driver. Without labels no rule applies.
     """
     good = measured.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi").where(~base_failed(F.col("m")))
-    over = [F.count_if(share(F.col("m"), rule) > c).alias(f"{rule}_{i}") for rule in RULES for i, c in enumerate(CUTOFFS)]
-    rows = good.groupBy("stratum").agg(F.count("*").alias("n"), *over).collect()
-    tests, cutoffs = max(1, len(rows) * len(RULES)), {rule: {} for rule in RULES}
-    for row in rows:
-        for rule in RULES:
-            found = strictest_cutoff([row[f"{rule}_{i}"] for i in range(len(CUTOFFS))], row["n"], rate / len(RULES), error / tests)
-            if found is not None:
-                cutoffs[rule][row["stratum"]] = found
+    sets = cutoff_sets()
+    steps = F.array(*[F.struct(*[F.lit(c).alias(rule) for rule, c in s.items()]) for s in sets])
+    shares = good.select("stratum", F.struct(*[share(F.col("m"), rule).alias(rule) for rule in RULES]).alias("s"))
+    passes = F.filter(steps, lambda step: reduce(and_, [F.col("s")[rule] <= step[rule] for rule in RULES]))
+    strata: dict[str | None, list[int]] = {}
+    for row in shares.groupBy("stratum", F.size(passes).alias("passed")).count().collect():
+        strata.setdefault(row["stratum"], [0] * (len(sets) + 1))[row["passed"]] = row["count"]
+    cutoffs = {rule: {} for rule in RULES}
+    for name, counts in strata.items():
+        found = strictest_cutoff(list(accumulate(counts[:-1])), sum(counts), rate, error / len(strata), sets)
+        for rule, cutoff in (found or {}).items():
+            cutoffs[rule][name] = cutoff
     return cutoffs
 
 

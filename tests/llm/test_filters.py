@@ -44,6 +44,16 @@ def test_quality_rules_learn_from_labels(spark):
     assert {r["doc_id"] for r in kept.collect()} == set(range(900))
 
 
+def test_few_labels_suffice_and_natural_repetition_does_not_shield_symbols(spark):
+    """Made-up documents: 240 good ones, of which some repeat lines, and junk with one symbol in ten characters."""
+    words = lambda i, end="": [f"w{i}x{k}{end}" for k in range(60)]
+    good = [(i, "\n".join(words(i)[:40] + ["same"] * 30) if i < 4 else " ".join(words(i)), "en", 1) for i in range(240)]
+    bad = [(i, " ".join(words(i, "#")), "en", 0) for i in range(900, 910)]
+    docs = spark.createDataFrame(good + bad, "doc_id long, text string, lang string, quality int")
+    kept = quality.judge(docs, docs.select("doc_id", "quality")).where("kept")
+    assert {r["doc_id"] for r in kept.collect()} == set(range(240))
+
+
 def test_quality_of_odd_rows(odd, none):
     labels = odd.select("doc_id", F.lit(1).alias("quality"))
     judged = quality.judge(odd, labels)
