@@ -7,7 +7,7 @@ writes each result to the shared folder before the next stage reads it.
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.llm import language, mixing, packing, quality, simhash
-from strata.llm.common import written
+from strata.llm.common import as_written, written
 from strata.llm.queries import table, tokenizer_path
 
 
@@ -32,8 +32,8 @@ def mixed_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut the token stream into sequences of at most 4096 tokens."""
-    return packing.pack(docs, tokenizer_path())
+    """Cut the token stream into sequences of at most 4096 tokens, in the order in which ``docs`` was written."""
+    return packing.pack(as_written(docs), tokenizer_path())
 
 
 STAGES = [

@@ -23,6 +23,18 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def as_written(df: DataFrame) -> DataFrame:
+    """The rows of a table read from files, in the order in which they were written.
+
+    A scan deals out files by size, so a sorted table loses its order once it has more than one file. Spark numbers the
+    files of a write by partition.
+    """
+    name = F.col("_metadata.file_name")
+    part = F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("long")
+    placed = df.select(*df.columns, part.alias("_part"), name.alias("_name"), F.col("_metadata.row_index").alias("_row"))
+    return placed.orderBy("_part", "_name", "_row").select(*df.columns)
+
+
 def slices(array: pa.Array, rows: int = SLICE) -> Iterator[list]:
     for start in range(0, len(array), rows):
         yield array.slice(start, rows).to_pylist()

@@ -7,6 +7,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from strata.llm import mixing, packing, revisits, sharding, simhash, vectors
 from strata.llm.queries import TOKENIZER
 
@@ -70,6 +71,14 @@ def test_packing_of_odd_rows(odd, none, tokenizer):
     assert packing.pack(odd, tokenizer).count() >= odd.count() and packing.pack(none, tokenizer).count() == 0
 
 
+def test_sequences_follow_the_order_of_a_mix_in_several_files(spark, scratch, tokenizer):
+    docs = spark.range(40).select(F.col("id").alias("doc_id"), F.expr("repeat('word ', int(if(id < 10, 5, 100 * id)))").alias("text"))
+    docs.repartitionByRange(4, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{scratch}/mix")
+    rows = corpus_pipeline.packed(spark, spark.read.parquet(f"{scratch}/mix"), scratch).orderBy("sequence_id", "offset").collect()
+    order = [r["doc_id"] for r in rows if r["start"] == 0]
+    assert order == list(range(40))
+
+
 def test_fingerprint_is_the_majority_of_shingle_bits():
     for n in (0, 1, 3, 4, 5, 40):
         words = random.Random(n).choices("aBcdÉf", k=n)
