@@ -51,7 +51,7 @@ def plan(docs: DataFrame, weights: tuple = WEIGHTS, ramps: tuple = RAMPS, amount
     def use(number):
         start = number * F.col("source_size") + F.col("before")
         taken = F.greatest(F.lit(0), F.least(F.col("size"), F.round("target").cast("long") - start))
-        asked = F.least(F.lit(1.0), (start + taken / 2) / F.col("target"))
+        asked = F.least(F.lit(1.0), (start + taken / 2) / F.nullif("target", F.lit(0.0)))
         both = F.col("first") + F.col("last")
         position = asked * both / (F.col("first") + F.sqrt(F.col("first") * F.col("first") + (F.col("last") - F.col("first")) * both * asked))
         return F.struct(number.alias("pass"), taken.alias("taken"), position.alias("position"))

@@ -39,6 +39,13 @@ def test_mix_meets_targets_to_the_word(spark, odd, none):
     assert mixing.plan(odd).count() == odd.count() and mixing.mix(odd).columns == odd.columns and mixing.plan(none).count() == 0
 
 
+def test_source_without_words_leaves_the_others_their_mix(spark):
+    docs = spark.createDataFrame([(1, "a b c", "a"), (2, "d e", "b"), (3, "", "c"), (4, None, "c"), (5, " \n", "c")], "doc_id long, text string, source string")
+    rows = {r["doc_id"]: r for r in mixing.in_training_order(mixing.plan(docs)).collect()}
+    assert rows[1]["taken"] and rows[2]["taken"] and all(rows[i]["taken"] == 0 and rows[i]["passes"] == [] for i in (3, 4, 5))
+    assert {r["doc_id"] for r in mixing.mix(docs).collect()} == {1, 2}
+
+
 def test_cuts_are_the_cheapest():
     rng = random.Random(1)
     for _ in range(200):
