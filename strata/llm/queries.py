@@ -5,18 +5,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import language, licenses, mixing, packing, quality, sharding, simhash, toxicity, vectors
+from strata.llm import language, licenses, mixing, packing, quality, ranking, secrets, sharding, simhash, toxicity, vectors, whitening
 from strata.llm.common import in_remainder
 
 TOKENIZER = "word_bpe_49k.json"
+VOCABULARY = "byte_bpe_50k.tiktoken"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = TOKENIZER) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def byte_balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,3 +71,18 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures of every document and whether the calibrated rules keep it."""
     judged = quality.judge(table(spark, folder, "documents"), table(spark, folder, "labels"))
     return judged.select("doc_id", *[f"m.{c}" for c in quality.MEASURES.names[:5]], "base_failed", "kept")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    return ranking.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"), 10)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings on their 16 largest whitened components."""
+    return whitening.whiten(table(spark, folder, "embeddings"), 16)
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials and random strings in every document."""
+    return secrets.scan_secrets(table(spark, folder, "documents"), tokenizer_path(VOCABULARY))
