@@ -8,14 +8,16 @@ the first write of a raw key wins and later successes never rewrite it.
 
 from __future__ import annotations
 
-import pandas as pd
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from strata import presets
 from strata.functions import text
 from strata.operators import keys
+from strata.session import run_folder
+from strata.sources import tables
 from strata.sources.snapshots import envelope_json
 
 
@@ -50,47 +52,36 @@ def alliance_ids(df: DataFrame, dimension: DataFrame, section_col: str = "sectio
 
 # ---------------------------------------------------------------- countries
 
-_RESOLVED = T.StructType([
-    T.StructField("id_alliance", T.LongType()),
-    T.StructField("country_name", T.StringType()),
-    T.StructField("country_link", T.StringType()),
-    T.StructField("existing_id", T.LongType()),
-    T.StructField("stub_o1", T.LongType()),
-    T.StructField("stub_o2", T.LongType()),
-    T.StructField("stub_o3", T.LongType()),
-    T.StructField("stub_name", T.StringType()),
-    T.StructField("stub_link", T.StringType()),
-    T.StructField("created", T.BooleanType()),
-])
-
-
-def _resolve_alliance(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Sequential get-or-create within one alliance: link first, then name; stubs seen by later rows."""
-    pdf = pdf.sort_values(["o1", "o2", "o3"], kind="stable")
-    stub_by_link: dict = {}
-    stub_by_name: dict = {}
-    out = []
-    for r in pdf.itertuples(index=False):
-        s_link, s_name = r.s_link, r.s_name
-        found_existing, found_stub, created = None, None, False
-        if s_link is not None and pd.notna(r.ex_link_id):
-            found_existing = int(r.ex_link_id)
-        elif s_link is not None and s_link in stub_by_link:
-            found_stub = stub_by_link[s_link]
-        elif s_name is not None and pd.notna(r.ex_name_id):
-            found_existing = int(r.ex_name_id)
-        elif s_name is not None and s_name in stub_by_name:
-            found_stub = stub_by_name[s_name]
-        else:
-            found_stub = (int(r.o1), int(r.o2), int(r.o3), s_name, s_link)
-            created = True
-            if s_link is not None:
-                stub_by_link.setdefault(s_link, found_stub)
-            if s_name is not None:
-                stub_by_name.setdefault(s_name, found_stub)
-        st = found_stub or (None, None, None, None, None)
-        out.append((r.id_alliance, r.country_name, r.country_link, found_existing, *st, created))
-    return pd.DataFrame(out, columns=[f.name for f in _RESOLVED.fields])
+def _creators(open_refs: DataFrame) -> DataFrame:
+    """Of references without a stored country, those that the sequential rule makes a stub for.
+
+    In listing order, a reference makes one unless an earlier maker in its alliance has its link or its name. Each round
+    finds every reference that comes first among the open ones of its link and of its name; these are makers, and the
+    others of their links and names are settled with them. Rounds repeat until none is open; the first in order is
+    always settled, and long chains of shared names and links are rare, so rounds are few.
+    """
+    spark = open_refs.sparkSession
+    keys_of = {"s_link": "_link_first", "s_name": "_name_first"}
+    scratch = run_folder(spark, "country-stubs")
+    left = tables.materialize(spark, open_refs, scratch, "open-0")
+    made = left.limit(0)
+    for i in itertools.count(1):
+        if left.isEmpty():
+            return made
+        marked = left
+        for key, first in keys_of.items():
+            firsts = left.filter(F.col(key).isNotNull()).groupBy("id_alliance", key).agg(F.min("o").alias(first))
+            marked = marked.join(firsts, ["id_alliance", key], "left")
+        is_maker = F.lit(True)
+        for first in keys_of.values():
+            is_maker &= F.coalesce(F.col("o") == F.col(first), F.lit(True))
+        marked = tables.materialize(spark, marked.withColumn("_maker", is_maker), scratch, f"marked-{i}")
+        makers = marked.filter("_maker").select(*left.columns)
+        rest = marked.filter("not _maker").select(*left.columns)
+        for key in keys_of:
+            rest = rest.join(makers.select("id_alliance", key).distinct(), ["id_alliance", key], "left_anti")
+        made = made.unionByName(makers)
+        left = tables.materialize(spark, rest, scratch, f"open-{i}")
 
 
 def resolve_country(refs: DataFrame, raw_countries: DataFrame, order=("o_fetch", "o_section", "o_entry"),
@@ -100,48 +91,42 @@ def resolve_country(refs: DataFrame, raw_countries: DataFrame, order=("o_fetch",
     refs: rows with id_alliance, country_name, country_link and order columns.
     Per distinct reference, in listing order: the lowest id in the alliance with
     the stripped link, else with the stripped name, else a new stub that later
-    references see. The distinct references of one alliance are few (one per
-    listed country), so the sequential rule runs per alliance in one pandas
-    group; everything else is joins.
-    Returns (resolved, stubs): resolved has id_alliance, country_name,
-    country_link, country_id, created; stubs are new raw_countries rows.
+    references see. Returns (resolved, stubs): resolved has id_alliance,
+    country_name, country_link, country_id, created; stubs are new
+    raw_countries rows.
     """
-    o1, o2, o3 = order
-    distinct = refs.groupBy("id_alliance", "country_name", "country_link").agg(
-        F.min(F.struct(F.col(o1).cast("long").alias(o1), F.col(o2).cast("long").alias(o2),
-                       F.col(o3).cast("long").alias(o3))).alias("o")
-    ).select("id_alliance", "country_name", "country_link",
-             F.col(f"o.{o1}").alias("o1"), F.col(f"o.{o2}").alias("o2"), F.col(f"o.{o3}").alias("o3"))
+    place = F.struct(*[F.col(c).cast("long").alias(f"o{i}") for i, c in enumerate(order, 1)])
+    distinct = refs.groupBy("id_alliance", "country_name", "country_link").agg(F.min(place).alias("o"))
     d = distinct.withColumn("s_name", text.blank_to_null("country_name")).withColumn(
         "s_link", text.blank_to_null("country_link"))
+    # References that differ only in blanks can share a place; the texts settle their order.
+    d = d.withColumn("o", F.struct("o.*", F.coalesce("country_name", F.lit("")).alias("o4"), F.coalesce("country_link", F.lit("")).alias("o5")))
     valid = F.col("id_alliance").isNotNull() & (F.col("s_name").isNotNull() | F.col("s_link").isNotNull())
-    by_link = raw_countries.filter(F.col("link").isNotNull()).groupBy("id_alliance", "link").agg(
-        F.min("id").alias("ex_link_id")).withColumnRenamed("id_alliance", "_a1")
-    by_name = raw_countries.filter(F.col("country_name").isNotNull()).groupBy("id_alliance", "country_name").agg(
-        F.min("id").alias("ex_name_id")).withColumnRenamed("id_alliance", "_a2").withColumnRenamed(
-        "country_name", "_n2")
-    cand = d.filter(valid).join(by_link, (F.col("id_alliance") == F.col("_a1")) & (F.col("s_link") == F.col("link")),
-                                "left").drop("_a1", "link")
-    cand = cand.join(by_name, (F.col("id_alliance") == F.col("_a2")) & (F.col("s_name") == F.col("_n2")),
-                     "left").drop("_a2", "_n2")
-    solved = cand.groupBy("id_alliance").applyInPandas(_resolve_alliance, _RESOLVED)
-    creators = solved.filter("created").select("id_alliance", "stub_o1", "stub_o2", "stub_o3", "stub_name",
-                                               "stub_link")
+    stored = {
+        "s_link": raw_countries.groupBy("id_alliance", F.col("link").alias("s_link")).agg(F.min("id").alias("by_link")),
+        "s_name": raw_countries.groupBy("id_alliance", F.col("country_name").alias("s_name")).agg(F.min("id").alias("by_name")),
+    }
+    cand = d.filter(valid)
+    for key, lowest in stored.items():
+        cand = cand.join(lowest, ["id_alliance", key], "left")
+    makers = _creators(cand.filter("by_link is null and by_name is null").select("id_alliance", "s_link", "s_name", "o"))
     hw = keys.max_id(raw_countries) if high_water is None else high_water
-    stubs = keys.assign_ids(creators, ["stub_o1", "stub_o2", "stub_o3", "id_alliance"], hw, ranged="stub_o3", out="stub_id")
-    ids = stubs.select(F.col("id_alliance").alias("_a"), F.col("stub_o1").alias("_s1"), F.col("stub_o2").alias("_s2"),
-                       F.col("stub_o3").alias("_s3"), "stub_id")
-    resolved = solved.join(
-        ids, (F.col("id_alliance") == F.col("_a")) & (F.col("stub_o1") == F.col("_s1"))
-        & (F.col("stub_o2") == F.col("_s2")) & (F.col("stub_o3") == F.col("_s3")), "left",
-    ).select("id_alliance", "country_name", "country_link",
-             F.coalesce("existing_id", "stub_id").alias("country_id"), "created")
+    flat = makers.select("id_alliance", "s_link", "s_name", "o", "o.*")
+    stubs = keys.assign_ids(flat, ["o1", "o2", "o3", "id_alliance", "o4", "o5"], hw, ranged="o3", out="stub_id")
+    # A stub serves the references after the one that made it, and that one.
+    seen = cand
+    for key, name in (("s_link", "link"), ("s_name", "name")):
+        own = stubs.filter(F.col(key).isNotNull()).select("id_alliance", key, F.col("stub_id").alias(f"stub_by_{name}"), F.col("o").alias(f"_{name}_o"))
+        seen = seen.join(own, ["id_alliance", key], "left")
+    early = {name: F.when(F.col(f"_{name}_o") <= F.col("o"), F.col(f"stub_by_{name}")) for name in ("link", "name")}
+    created = F.coalesce(F.col("_link_o") == F.col("o"), F.lit(False)) | F.coalesce(F.col("_name_o") == F.col("o"), F.lit(False))
+    resolved = seen.select("id_alliance", "country_name", "country_link",
+                           F.coalesce("by_link", early["link"], "by_name", early["name"]).alias("country_id"), created.alias("created"))
     invalid = d.filter(~valid).select("id_alliance", "country_name", "country_link",
                                       F.lit(None).cast("long").alias("country_id"), F.lit(False).alias("created"))
     stub_rows = stubs.select(
-        F.col("stub_id").alias("id"), "id_alliance", F.col("stub_name").alias("country_name"),
-        F.col("stub_link").alias("link"),
-        F.to_json(F.struct(F.struct(F.col("stub_name").alias("name"), F.col("stub_link").alias("link")).alias("basic"),
+        F.col("stub_id").alias("id"), "id_alliance", F.col("s_name").alias("country_name"), F.col("s_link").alias("link"),
+        F.to_json(F.struct(F.struct(F.col("s_name").alias("name"), F.col("s_link").alias("link")).alias("basic"),
                            F.lit(None).cast("string").alias("details")), {"ignoreNullFields": "false"}).alias("payload"),
     )
     return resolved.unionByName(invalid), stub_rows

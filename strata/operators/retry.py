@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata import presets, schemas
@@ -28,54 +28,64 @@ def queue_key(preset: presets.EntityPreset) -> list[str]:
     return ["id_alliance", preset.link_col]
 
 
-def retry_enqueue(queue: DataFrame, batch: DataFrame, preset: presets.EntityPreset = presets.PERSON,
-                  now=DEFAULT_NOW, order=("section_pos", "item_pos"), high_water: int | None = None
-                  ) -> tuple[DataFrame, DataFrame]:
-    """Upsert queued listings on (id_alliance, link).
+def upsert(queue: DataFrame, batch: DataFrame, key: list[str], now=DEFAULT_NOW, order=("section_pos", "item_pos"),
+           high_water: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Put the rows of ``batch`` (queue columns and ``order``) into the queue, one row per ``key``.
 
-    batch: id_alliance, <e>_link, country_name, <e>_name, payload (basic JSON),
-    last_error, raw_id, country_id and order columns. The last row per key
-    gives the values; raw_id and country_id are the last non-null ones.
+    The last row per key gives the values; references (raw_id, country_id) are the last non-null ones, else those
+    stored. A stored key keeps its id, retry count and creation time.
     Returns (upserted rows with is_new, the full next queue).
     """
-    link, name = preset.link_col, preset.name_col
     ts = F.lit(now).cast("timestamp")
-    o = F.struct(*[F.col(c) for c in order])
-    collapsed = batch.groupBy("id_alliance", link).agg(
-        F.max_by(F.struct("country_name", name, "payload", "last_error"), o).alias("v"),
-        F.max_by("raw_id", F.when(F.col("raw_id").isNotNull(), o)).alias("raw_id"),
-        F.max_by("country_id", F.when(F.col("country_id").isNotNull(), o)).alias("country_id"),
-        F.min(o).alias("_first"),
-    )
+    o = F.struct(*order)
+    references = [c for c in ("raw_id", "country_id") if c in queue.columns]
+    values = [c for c in queue.columns if c in batch.columns and c not in (*key, *references)]
+    last = batch.groupBy(*key).agg(
+        F.max_by(F.struct(*values), o).alias("v"), F.min(o).alias("_first"),
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), o)).alias(f"_new_{c}") for c in references])
     old = queue.select(*[F.col(c).alias(f"old_{c}") for c in queue.columns])
-    cond = (collapsed["id_alliance"].eqNullSafe(old["old_id_alliance"])
-            & collapsed[link].eqNullSafe(old[f"old_{link}"]))
-    j = collapsed.join(old, cond, "left")
+    j = last.join(old, [last[c].eqNullSafe(old[f"old_{c}"]) for c in key], "left")
     hit = F.col("old_id").isNotNull()
     hw = keys.max_id(queue) if high_water is None else high_water
-    new_ids = keys.assign_ids(j.filter(~hit).select("id_alliance", link, F.col("_first.*")), list(order), hw,
-                              out="new_id")
-    j = j.join(new_ids.select(F.col("id_alliance").alias("_a"), F.col(link).alias("_l"), "new_id"),
-               j["id_alliance"].eqNullSafe(F.col("_a")) & j[link].eqNullSafe(F.col("_l")), "left")
-    upserted = j.select(
-        F.coalesce("old_id", "new_id").alias("id"),
-        F.coalesce("raw_id", "old_raw_id").alias("raw_id"),
-        F.coalesce("country_id", "old_country_id").alias("country_id"),
-        "id_alliance",
-        F.col("old_alliance").alias("alliance"),
-        F.col("v.country_name").alias("country_name"),
-        F.col(f"v.{name}").alias(name),
-        F.col(link),
-        F.col("v.payload").alias("payload"),
-        F.col("v.last_error").alias("last_error"),
-        F.when(hit, F.col("old_retry_count")).otherwise(F.lit(0)).cast("long").alias("retry_count"),
-        F.when(hit, F.col("old_created_at")).otherwise(ts).alias("created_at"),
-        ts.alias("updated_at"),
-        (~hit).alias("is_new"),
-    )
+    new = keys.assign_ids(j.filter(~hit).select(*key, "_first.*"), list(order), hw, out="new_id")
+    new = new.select(*[F.col(c).alias(f"_k_{c}") for c in key], "new_id")
+    j = j.join(new, [j[c].eqNullSafe(F.col(f"_k_{c}")) for c in key], "left")
+    made = {
+        "id": F.coalesce("old_id", "new_id"),
+        "retry_count": F.when(hit, F.col("old_retry_count")).otherwise(F.lit(0)).cast("long"),
+        "created_at": F.when(hit, F.col("old_created_at")).otherwise(ts), "updated_at": ts,
+        **{c: F.coalesce(f"_new_{c}", f"old_{c}") for c in references},
+        **{c: F.col(f"v.{c}") for c in values}, **{c: F.col(c) for c in key},
+    }
+    upserted = j.select(*[made.get(c, F.col(f"old_{c}")).alias(c) for c in queue.columns], (~hit).alias("is_new"))
     untouched = queue.join(upserted.select("id"), "id", "left_anti")
-    full = untouched.unionByName(upserted.drop("is_new"))
-    return upserted, full
+    return upserted, untouched.unionByName(upserted.drop("is_new"))
+
+
+def retry_enqueue(queue: DataFrame, batch: DataFrame, preset: presets.EntityPreset = presets.PERSON,
+                  now=DEFAULT_NOW, order=("section_pos", "item_pos"), high_water: int | None = None
+                  ) -> tuple[DataFrame, DataFrame]:
+    """:func:`upsert` listings on (id_alliance, link)."""
+    return upsert(queue, batch, queue_key(preset), now, order, high_water)
+
+
+def queue_changes(queue: DataFrame, events: DataFrame, key: list[str], order=("section_pos", "item_pos")) -> DataFrame:
+    """What each envelope does to the queue, taken one after the other.
+
+    events: ``key``, raw_id, route ('queue' or 'load') and ``order``. Adds inserted, updated and deleted. Queueing a key
+    that is queued at that moment is an update. Loading removes the rows queued under the raw row, once.
+    """
+    stored_keys = queue.select(*[F.col(c).alias(f"_k_{c}") for c in key]).distinct().withColumn("_stored", F.lit(True))
+    stored_raws = queue.filter(F.col("raw_id").isNotNull()).groupBy("raw_id").agg(F.count(F.lit(1)).alias("_queued"))
+    w = Window.partitionBy(*key).orderBy(*order)
+    e = events.withColumn("_before", F.lag(F.struct("route", "raw_id")).over(w))
+    e = e.join(stored_keys, [e[c].eqNullSafe(F.col(f"_k_{c}")) for c in key], "left").join(stored_raws, "raw_id", "left")
+    present = F.when(F.col("_before").isNull(), F.coalesce("_stored", F.lit(False))).otherwise(F.col("_before.route") == "queue")
+    removes = (F.when(F.col("_before").isNull(), F.coalesce("_queued", F.lit(0)))
+               .when((F.col("_before.route") == "queue") & F.col("_before.raw_id").eqNullSafe(F.col("raw_id")), 1).otherwise(0))
+    queued = F.col("route") == "queue"
+    return e.select(*events.columns, (queued & ~present).cast("long").alias("inserted"), (queued & present).cast("long").alias("updated"),
+                    F.when(queued, 0).otherwise(removes).cast("long").alias("deleted"))
 
 
 def retry_mark_failed(queue: DataFrame, failures: DataFrame, now=DEFAULT_NOW) -> tuple[DataFrame, DataFrame]:

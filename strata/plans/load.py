@@ -9,15 +9,17 @@ per raw key decides whether it stays queued.
 
 Everything is set-based: each rule is a keyed aggregation or join, new rows
 are materialised once under the run folder, and only then appended (parents
-before children), so a rerun of the same batch adds no layer rows.
+before children), so a rerun of the same batch adds no layer rows. Of the
+stored layers a load reads only the parts that its raw keys fall into.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import functools
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata import presets
@@ -36,7 +38,7 @@ class LoadResult:
     results: DataFrame      # section, item_pos, item_link, route, raw_new, silver_new
     rejected: DataFrame     # rejected envelopes
     changes: DataFrame      # table_name, inserted, updated, deleted, affected
-    loaded: DataFrame       # load envelopes with id_alliance, country_id, raw_id, bronze_id
+    loaded: DataFrame       # first load envelope per raw row: section, order, raw_id, bronze_id, id_alliance, country_id
 
 
 @dataclass(frozen=True)
@@ -94,22 +96,24 @@ def load_layers(wh: Warehouse, envelopes: DataFrame, entity: str, scratch: str,
     if "queued_raw_id" not in env.columns:
         env = env.withColumn("queued_raw_id", F.lit(None).cast("long"))
     stored = env.filter(F.col("route").isin("load", "queue"))
+    size = stored.count()
 
     # Alliances (parents first).
-    alliances = wh.read("alliances")
-    dim = layers.alliance_dimension(alliances, stored.select("section", *ORDER), order=ORDER)
+    dim = layers.alliance_dimension(wh.read("alliances"), stored.select("section", *ORDER), order=ORDER,
+                                    high_water=wh.reserve("alliances", size))
     dim = tables.materialize(spark, dim, scratch, "alliance_dimension")
     new_alliances = dim.filter("is_new")
     wh.append("alliances", new_alliances.select("id_alliance", "alliance_name", ts.alias("created_at")))
     rows = layers.alliance_ids(stored, dim.select("id_alliance", "alliance_name"))
+    parts = _touched_parts(wh, rows, lay, link)
 
     # Countries referenced by persons or weapons.
     stubs = None
     if not is_country:
         refs = rows.select("id_alliance", "country_name", "country_link", "section_pos", "item_pos",
                            F.col("item_pos").alias("_o3"))
-        resolved, stubs = layers.resolve_country(refs, wh.read("raw_countries"),
-                                                 order=("section_pos", "item_pos", "_o3"))
+        resolved, stubs = layers.resolve_country(refs, wh.read("raw_countries"), order=("section_pos", "item_pos", "_o3"),
+                                                 high_water=wh.reserve("raw_countries", size))
         resolved = tables.materialize(spark, resolved, scratch, "resolved_countries")
         stubs = tables.materialize(spark, stubs.withColumn("created_at", ts), scratch, "stub_countries")
         wh.append("raw_countries", stubs)
@@ -117,38 +121,26 @@ def load_layers(wh: Warehouse, envelopes: DataFrame, entity: str, scratch: str,
     else:
         rows = rows.withColumn("country_id", F.lit(None).cast("long"))
 
-    # Raw rows: first write per key wins, within and across batches.
+    # Raw rows: first write per key wins, within and across batches. A queued raw row needs no key.
     rows = rows.withColumn("_klink", F.coalesce(F.col(link), F.lit("")))
     kcols = ["id_alliance", "country_name", "_klink"]
-    raw_tbl = wh.read(lay.raw)
-    existing = raw_tbl.groupBy("id_alliance", "country_name",
-                               F.coalesce(F.col(lay.link_col), F.lit("")).alias("_klink")).agg(
-        F.min("id").alias("ex_id"))
-    firsts = rows.groupBy(*kcols).agg(F.min(F.struct(*ORDER)).alias("_first"), F.min("queued_raw_id").alias("_queued"))
-    ex = existing.select(*[F.col(c).alias(f"_e_{c}") for c in kcols], "ex_id")
-    firsts = firsts.join(ex, (firsts["id_alliance"].eqNullSafe(F.col("_e_id_alliance"))
-                              & firsts["country_name"].eqNullSafe(F.col("_e_country_name"))
-                              & firsts["_klink"].eqNullSafe(F.col("_e__klink"))), "left").select(
-        *[firsts[c] for c in kcols], "_first", F.coalesce("_queued", "ex_id").alias("ex_id"))
-    new_keys = firsts.filter(F.col("ex_id").isNull()).select(*kcols, "_first.section_pos", "_first.item_pos")
-    new_keys = keys.assign_ids(new_keys, list(ORDER), keys.max_id(raw_tbl), out="new_id")
-    key_ids = firsts.join(new_keys.select(*[F.col(c).alias(f"_n_{c}") for c in kcols], "new_id"),
-                          (firsts["id_alliance"].eqNullSafe(F.col("_n_id_alliance"))
-                           & firsts["country_name"].eqNullSafe(F.col("_n_country_name"))
-                           & firsts["_klink"].eqNullSafe(F.col("_n__klink"))), "left").select(
-        *[F.col(c).alias(f"_k_{c}") for c in kcols],
-        F.coalesce("ex_id", "new_id").alias("raw_id"), F.col("ex_id").isNull().alias("key_new"),
-        F.col("_first").alias("_kfirst"),
-    )
-    rows = rows.join(key_ids, (rows["id_alliance"].eqNullSafe(F.col("_k_id_alliance"))
-                               & rows["country_name"].eqNullSafe(F.col("_k_country_name"))
-                               & rows["_klink"].eqNullSafe(F.col("_k__klink"))), "left")
-    rows = rows.withColumn("raw_new", F.col("key_new") & (F.struct(*ORDER) == F.col("_kfirst")))
-    if is_country:
-        payload = envelope_json(F.col("basic"), F.col("details"), F.col("error"))
-    else:
-        payload = layers.entity_payload(preset)
-    rows = rows.withColumn("payload", payload).drop(*[f"_k_{c}" for c in kcols])
+    existing = wh.read(lay.raw, parts).groupBy(
+        F.col("id_alliance").alias("_e_id_alliance"), F.col("country_name").alias("_e_country_name"),
+        F.coalesce(F.col(lay.link_col), F.lit("")).alias("_e__klink")).agg(F.min("id").alias("ex_id"))
+    firsts = rows.filter(F.col("queued_raw_id").isNull()).groupBy(*kcols).agg(F.min(F.struct(*ORDER)).alias("_first"))
+    firsts = firsts.join(existing, [firsts[c].eqNullSafe(F.col(f"_e_{c}")) for c in kcols], "left").select(*kcols, "_first", "ex_id")
+    new_keys = keys.assign_ids(firsts.filter(F.col("ex_id").isNull()).select(*kcols, "_first.*"), list(ORDER),
+                               wh.reserve(lay.raw, size), out="new_id")
+    new_keys = new_keys.select(*[F.col(c).alias(f"_n_{c}") for c in kcols], "new_id")
+    key_ids = firsts.join(new_keys, [firsts[c].eqNullSafe(F.col(f"_n_{c}")) for c in kcols], "left").select(
+        *[F.col(c).alias(f"_k_{c}") for c in kcols], F.coalesce("ex_id", "new_id").alias("_key_id"),
+        F.when(F.col("ex_id").isNull(), F.col("_first")).alias("_made_by"))
+    rows = rows.join(key_ids, [rows[c].eqNullSafe(F.col(f"_k_{c}")) for c in kcols], "left")
+    own = F.col("queued_raw_id").isNull()
+    rows = rows.withColumn("raw_id", F.coalesce("queued_raw_id", "_key_id")).withColumn(
+        "raw_new", own & F.coalesce(F.struct(*ORDER) == F.col("_made_by"), F.lit(False))).withColumn("stray", ~own)
+    payload = envelope_json(F.col("basic"), F.col("details"), F.col("error")) if is_country else layers.entity_payload(preset)
+    rows = rows.withColumn("payload", payload).drop(*[f"_k_{c}" for c in kcols], "_key_id", "_made_by")
     rows = tables.materialize(spark, rows, scratch, f"{entity}_rows")
 
     new_raw = rows.filter("raw_new")
@@ -164,122 +156,89 @@ def load_layers(wh: Warehouse, envelopes: DataFrame, entity: str, scratch: str,
     # Bronze: first load envelope per raw row, unless the raw row has one.
     loads = rows.filter(F.col("route") == "load")
     load_first = keys.first_seen(loads, ["raw_id"], list(ORDER))
-    bronze_tbl = wh.read(lay.bronze)
-    ex_bronze = bronze_tbl.filter(F.col("raw_id").isNotNull()).groupBy("raw_id").agg(F.min("id").alias("ex_bronze"))
+    ex_bronze = wh.read(lay.bronze, parts).filter(F.col("raw_id").isNotNull()).groupBy("raw_id").agg(F.min("id").alias("ex_bronze"))
     lf = load_first.join(ex_bronze, "raw_id", "left")
-    need_bronze = lf.filter(F.col("ex_bronze").isNull())
-    need_bronze = keys.assign_ids(need_bronze, list(ORDER), keys.max_id(bronze_tbl), out="new_bronze")
-    lf = lf.join(need_bronze.select("raw_id", "new_bronze"), "raw_id", "left").withColumn(
+    new_bronze = keys.assign_ids(lf.filter(F.col("ex_bronze").isNull()).select("raw_id", *ORDER), list(ORDER),
+                                 wh.reserve(lay.bronze, size), out="new_bronze")
+    lf = lf.join(new_bronze.select("raw_id", "new_bronze"), "raw_id", "left").withColumn(
         "bronze_id", F.coalesce("ex_bronze", "new_bronze"))
     lf = tables.materialize(spark, lf, scratch, f"{entity}_load_first")
-    bronze_cols = layers.BRONZE_COLUMNS[entity]()
     bronze_out = lf.filter(F.col("new_bronze").isNotNull()).select(
-        F.col("new_bronze").alias("id"), "raw_id", *bronze_cols, ts.alias("created_at"))
+        F.col("new_bronze").alias("id"), "raw_id", "stray", *layers.BRONZE_COLUMNS[entity](), ts.alias("created_at"))
     wh.append(lay.bronze, bronze_out)
 
-    # Silver: unless the raw row, its bronze row or its raw key already has one.
-    silver_tbl = wh.read(lay.silver)
-    s_key_link = lay.link_col
-    cand = lf.join(silver_tbl.filter(F.col("raw_id").isNotNull()).select("raw_id").distinct(), "raw_id", "left_anti")
-    cand = cand.join(silver_tbl.filter(F.col("bronze_id").isNotNull()).select("bronze_id").distinct(), "bronze_id",
-                     "left_anti")
+    # Silver: unless the raw row, its bronze row or its raw key already has one, stored or from this batch.
+    silver_tbl = wh.read(lay.silver, parts)
+    cand = lf.select("raw_id", "bronze_id", "id_alliance", "country_name", link, *ORDER)
+    for parent in ("raw_id", "bronze_id"):
+        cand = cand.join(silver_tbl.select(parent).distinct(), parent, "left_anti")
     skeys = silver_tbl.select(F.col("id_alliance").alias("_sa"), F.col("country_name").alias("_sn"),
-                              F.col(s_key_link).alias("_sl")).distinct()
+                              F.col(lay.link_col).alias("_sl")).distinct()
     cand = cand.join(skeys, cand["id_alliance"].eqNullSafe(F.col("_sa")) & cand["country_name"].eqNullSafe(
         F.col("_sn")) & cand[link].eqNullSafe(F.col("_sl")), "left_anti")
-    cand = keys.assign_ids(cand, list(ORDER), keys.max_id(silver_tbl), out="silver_id")
+    cand = keys.first_seen(cand, ["id_alliance", "country_name", link], list(ORDER))
+    cand = keys.assign_ids(cand.select("raw_id", *ORDER), list(ORDER), wh.reserve(lay.silver, size), out="silver_id")
     cand = tables.materialize(spark, cand, scratch, f"{entity}_silver_new")
-    silver_cols = layers.SILVER_COLUMNS[entity]()
-    silver_out = cand.select(F.col("silver_id").alias("id"), "bronze_id", "raw_id", *silver_cols,
-                             ts.alias("created_at"))
+    silver_out = lf.join(cand.select("raw_id", "silver_id"), "raw_id").select(
+        F.col("silver_id").alias("id"), "bronze_id", "raw_id", "stray", *layers.SILVER_COLUMNS[entity](), ts.alias("created_at"))
     wh.append(lay.silver, silver_out)
 
     # Queue: upsert rate-limited envelopes, then dequeue raw rows whose last envelope loaded.
-    queue_tbl = wh.read(lay.queue)
-    last_route = rows.groupBy("raw_id").agg(F.max_by("route", F.struct(*ORDER)).alias("last_route"))
-    healed = last_route.filter(F.col("last_route") == "load").select("raw_id")
+    queue = wh.read(lay.queue)
     if is_country:
-        qb = rows.filter(F.col("route") == "queue")
-        q_in = qb.select(
-            F.col("raw_id"), text.strip(F.col("section")).alias("section"), "country_name",
-            F.col("country_link").alias("link"), F.to_json(F.col("basic"), {"ignoreNullFields": "false"}).alias(
-                "payload"), F.col("error").alias("last_error"), *ORDER)
-        coll = q_in.groupBy("section", "link").agg(
-            F.max_by(F.struct("raw_id", "country_name", "payload", "last_error"), F.struct(*ORDER)).alias("v"),
-            F.min(F.struct(*ORDER)).alias("_first"), F.count(F.lit(1)).alias("_n"))
-        old = queue_tbl.select(*[F.col(c).alias(f"old_{c}") for c in queue_tbl.columns])
-        j = coll.join(old, coll["section"].eqNullSafe(old["old_section"]) & coll["link"].eqNullSafe(old["old_link"]),
-                      "left")
-        hit = F.col("old_id").isNotNull()
-        newq = keys.assign_ids(j.filter(~hit).select("section", "link", "_first.*"), list(ORDER),
-                               keys.max_id(queue_tbl), out="new_id")
-        j = j.join(newq.select(F.col("section").alias("_s"), F.col("link").alias("_l"), "new_id"),
-                   j["section"].eqNullSafe(F.col("_s")) & j["link"].eqNullSafe(F.col("_l")), "left")
-        ups = j.select(F.coalesce("old_id", "new_id").alias("id"),
-                       F.coalesce("v.raw_id", "old_raw_id").alias("raw_id"), "section",
-                       F.col("v.country_name").alias("country_name"), "link", F.col("v.payload").alias("payload"),
-                       F.col("v.last_error").alias("last_error"),
-                       F.when(hit, F.col("old_retry_count")).otherwise(F.lit(0)).cast("long").alias("retry_count"),
-                       F.when(hit, F.col("old_created_at")).otherwise(ts).alias("created_at"),
-                       ts.alias("updated_at"), (~hit).alias("is_new"), "_n")
-        ups = tables.materialize(spark, ups, scratch, "country_upserts")
-        full = queue_tbl.join(ups.select("id"), "id", "left_anti").unionByName(ups.drop("is_new", "_n"))
+        key = ["section", "link"]
+        events = rows.select(
+            "raw_id", text.strip(F.col("section")).alias("section"), "country_name", F.col("country_link").alias("link"),
+            F.to_json("basic", {"ignoreNullFields": "false"}).alias("payload"), F.col("error").alias("last_error"), "route", *ORDER)
     else:
-        qb = rows.filter(F.col("route") == "queue").select(
-            "id_alliance", F.col("item_link").alias(preset.link_col), "country_name",
+        key = retry.queue_key(preset)
+        events = rows.select(
+            "raw_id", "country_id", "id_alliance", F.col("item_link").alias(preset.link_col), "country_name",
             F.col("item_name").alias(preset.name_col),
             F.to_json(layers.entity_basic(preset), {"ignoreNullFields": "false"}).alias("payload"),
-            F.col("error").alias("last_error"), "raw_id", "country_id", *ORDER)
-        ups, full = retry.retry_enqueue(queue_tbl, qb, preset, now)
-        counts = qb.groupBy("id_alliance", preset.link_col).agg(F.count(F.lit(1)).alias("_n"))
-        ups = ups.join(counts, ups["id_alliance"].eqNullSafe(counts["id_alliance"])
-                       & ups[preset.link_col].eqNullSafe(counts[preset.link_col]), "left").select(
-            *[ups[c] for c in ups.columns], "_n")
-        ups = tables.materialize(spark, ups, scratch, f"{entity}_upserts")
-    removed, full = retry.retry_remove(full, healed, mode="raw_id",
-                                       preset=preset or presets.PERSON) if not is_country else (
-        full.join(healed, "raw_id", "left_semi").select("id", "link"),
-        full.join(healed, "raw_id", "left_anti"))
-    full = tables.materialize(spark, full, scratch, f"{entity}_queue_next")
-    wh.replace(lay.queue, full)
+            F.col("error").alias("last_error"), "route", *ORDER)
+    events = tables.materialize(spark, retry.queue_changes(queue, events, key), scratch, f"{entity}_queue_changes")
+    n = events.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("inserted", "updated", "deleted")]).first()
+    if any(n):
+        loaded_raws = events.groupBy("raw_id").agg(F.max_by("route", F.struct(*ORDER)).alias("last_route"),
+                                                   F.max("deleted").alias("_removed"))
+        healed = loaded_raws.filter(F.col("last_route") == "load").select("raw_id")
+        # A row that left and came back within the batch starts anew.
+        reborn = loaded_raws.filter((F.col("last_route") == "queue") & (F.col("_removed") > 0)).select("raw_id")
+        kept = queue.join(reborn, "raw_id", "left_anti").select(*queue.columns)
+        _, full = retry.upsert(kept, events.filter(F.col("route") == "queue").drop("route", "inserted", "updated", "deleted"),
+                               key, now, high_water=wh.reserve(lay.queue, size))
+        wh.replace(lay.queue, tables.materialize(spark, full.join(healed, "raw_id", "left_anti").select(*queue.columns),
+                                                 scratch, f"{entity}_queue_next"))
 
     # Per-envelope results.
-    silver_new_ids = cand.select("raw_id", F.struct(*ORDER).alias("_sord"))
-    res = env.join(rows.select("section", "item_pos", "raw_new", "raw_id"), ["section", "item_pos"], "left")
-    res = res.join(silver_new_ids, "raw_id", "left").select(
+    made = rows.join(cand.select("raw_id", F.struct(*ORDER).alias("_by")), "raw_id", "left").select(
+        *ORDER, "raw_new", (F.struct(*ORDER) == F.col("_by")).alias("_silver"))
+    res = env.join(made, list(ORDER), "left").select(
         "section", "item_pos", F.col(link).alias("item_link"), "route",
-        F.coalesce("raw_new", F.lit(False)).alias("raw_new"),
-        F.coalesce((F.col("route") == "load") & (F.struct(*ORDER) == F.col("_sord")), F.lit(False)).alias(
-            "silver_new"),
-    )
-    # Every change count in one job over the materialised frames.
-    def n_rows(df: DataFrame, name: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).cast("long").alias("n")).select(F.lit(name).alias("k"), "n")
-
-    parts = [n_rows(new_alliances, "alliances"), n_rows(raw_out, "raw"), n_rows(bronze_out, "bronze"),
-             n_rows(silver_out, "silver"), n_rows(removed, "dequeued"),
-             ups.agg(F.count_if("is_new").cast("long").alias("n")).select(F.lit("queued_new").alias("k"), "n"),
-             ups.agg(F.coalesce(F.sum(F.when(F.col("is_new"), F.col("_n") - 1).otherwise(F.col("_n"))),
-                                F.lit(0)).cast("long").alias("n")).select(F.lit("queued_hit").alias("k"), "n")]
-    if stubs is not None:
-        parts.append(n_rows(stubs, "stubs"))
-    stats = parts[0]
-    for part in parts[1:]:
-        stats = stats.unionByName(part)
-    n = {r["k"]: int(r["n"] or 0) for r in stats.collect()}
-    n_raw, n_stubs = n["raw"], n.get("stubs", 0)
-    counts = [
-        ("alliances", n["alliances"], 0, 0),
-        ("raw_countries", n_stubs + (n_raw if is_country else 0), 0, 0),
-        *([] if is_country else [(lay.raw, n_raw, 0, 0)]),
-        (lay.bronze, n["bronze"], 0, 0),
-        (lay.silver, n["silver"], 0, 0),
-        (lay.queue, n["queued_new"], n["queued_hit"], n["dequeued"]),
-    ]
-    changes = spark.createDataFrame(
-        [(t, int(i), int(u), int(d), int(i) + int(u) + int(d)) for t, i, u, d in counts],
-        "table_name string, inserted long, updated long, deleted long, affected long",
-    )
-    rejected = env.filter(F.col("route") == "rejected")
-    loaded = lf.select("section", "item_pos", "raw_id", "bronze_id", "id_alliance", "country_id")
-    return LoadResult(res, rejected, changes, loaded)
+        F.coalesce("raw_new", F.lit(False)).alias("raw_new"), F.coalesce("_silver", F.lit(False)).alias("silver_new"))
+
+    # The other change counts in one job over the materialised frames.
+    added = {"alliances": new_alliances, "raw_countries": stubs, lay.raw: new_raw,
+             lay.bronze: lf.filter(F.col("new_bronze").isNotNull()), lay.silver: cand}
+    counts = [df.agg(F.count(F.lit(1)).alias("inserted")).select(
+        F.lit(table).alias("table_name"), "inserted", F.lit(0).alias("updated"), F.lit(0).alias("deleted"))
+        for table, df in added.items() if df is not None]
+    counts.append(spark.createDataFrame([(lay.queue, *n)], "table_name string, inserted long, updated long, deleted long"))
+    changes = functools.reduce(DataFrame.unionByName, counts)
+    changes = changes.select("table_name", *[F.col(c).cast("long").alias(c) for c in ("inserted", "updated", "deleted")],
+                             (F.col("inserted") + F.col("updated") + F.col("deleted")).cast("long").alias("affected"))
+    loaded = lf.select("section", *ORDER, "raw_id", "bronze_id", "id_alliance", "country_id")
+    return LoadResult(res, env.filter(F.col("route") == "rejected"), changes, loaded)
+
+
+def _touched_parts(wh: Warehouse, rows: DataFrame, lay: Layout, link: str) -> set[int]:
+    """The parts of the layers that hold the raw keys of ``rows`` and the raw rows they were queued under."""
+    def of(df: DataFrame, link_col: str) -> DataFrame:
+        return df.select(wh.part_of(F.col("id_alliance"), F.col("country_name"), F.col(link_col)).alias("part"))
+
+    queued = rows.filter(F.col("queued_raw_id").isNotNull()).select(F.col("queued_raw_id").alias("id"))
+    found = of(rows, link)
+    if not queued.isEmpty():
+        found = found.unionByName(of(wh.read(lay.raw).join(queued, "id", "left_semi"), lay.link_col))
+    return {r["part"] for r in found.distinct().collect()}

@@ -6,24 +6,45 @@ overwriting files that are being read; readers always take the newest
 version plus the appends made after it. A rerun after a crash finds the
 previous run's complete versions and appends, so writing parents before
 children keeps the warehouse consistent.
+
+Layers are partitioned by a hash of the raw key (alliance, country name, link),
+so a load reads only the parts that its own keys fall into. A few stored rows
+hang on a raw row or bronze row with another key than their own; they lie in a
+part of their own, which every load reads.
+
+Ids are reserved before any row carries them. The highest reserved id is kept
+as the name of an empty file, so an id is never given out again, also after its
+row is gone or a run has crashed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata import schemas
+from strata.operators import keys
 from strata.sources import tables
 
+#: Layer tables by the column that completes their raw key.
+KEY_LINKS = {f"{layer}_{plural}": link for plural, link in (("countries", "link"), ("persons", "person_link"), ("weapons", "weapon_link"))
+             for layer in ("raw", "bronze", "silver")}
+#: The part of rows whose parents have another key.
+STRAYS = -1
+
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, folder: str, base: str | None = None):
+    """Tables below ``folder``, over those of ``base``. ``parts`` counts for a new folder; an old one keeps its own."""
+
+    def __init__(self, spark: SparkSession, folder: str, base: str | None = None, parts: int = 16):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.base = base
         self._versions: dict[str, int] = {}
-        self._appends: dict[str, int] = {}
         self._scan_existing()
+        self.parts = self._mark("parts") or parts
+        self._set_mark("parts", self.parts)
 
     # -- layout
     def _version_path(self, name: str, v: int) -> str:
@@ -44,34 +65,87 @@ class Warehouse:
     def version(self, name: str) -> int:
         return self._versions.get(name, 0)
 
+    # -- ids
+    def _mark(self, name: str) -> int | None:
+        return max(map(int, tables.list_names(self.spark, f"{self.folder}/_marks/{name}")), default=None)
+
+    def _set_mark(self, name: str, value: int) -> None:
+        tables.touch(self.spark, f"{self.folder}/_marks/{name}/{value:020d}")
+
+    def high_water(self, name: str) -> int:
+        """The highest id that rows of a table have or had."""
+        mark = self._mark(name)
+        if mark is None:
+            mark = keys.max_id(self.read(name), schemas.STORED[name].names[0])
+            self._set_mark(name, mark)
+        return mark
+
+    def reserve(self, name: str, n: int) -> int:
+        """Set ``n`` ids aside and return the number before the first. Those not used stay a gap."""
+        mark = self.high_water(name)
+        if n:
+            self._set_mark(name, mark + n)
+        return mark
+
     # -- reading
-    def read(self, name: str) -> DataFrame:
+    def part_of(self, id_alliance: Column, country_name: Column, link: Column) -> Column:
+        """The part that a raw key falls into."""
+        return F.pmod(F.xxhash64(id_alliance, country_name, F.coalesce(link, F.lit(""))), F.lit(self.parts)).cast("int")
+
+    def _files(self, name: str, path: str, parts: set[int] | None) -> DataFrame:
         schema = schemas.STORED[name]
+        if name not in KEY_LINKS:
+            return tables.conform(self.spark.read.schema(schema).parquet(path), schema)
+        rows = self.spark.read.schema(T.StructType([*schema.fields, T.StructField("part", T.IntegerType())])).parquet(path)
+        if parts is not None:
+            rows = rows.filter(F.col("part").isin(STRAYS, *parts))
+        return tables.conform(rows, schema)
+
+    def read(self, name: str, parts: set[int] | None = None) -> DataFrame:
+        """A table; of a layer only the rows that can matter to keys in ``parts``, if given."""
         v = self.version(name)
-        if v == 0:
-            if self.base is not None:
-                df = tables.read_table(self.spark, self.base, name, schema)
-            else:
-                df = tables.empty(self.spark, schema)
+        if v:
+            df = self._files(name, self._version_path(name, v), parts)
+        elif self.base is not None:
+            df = tables.read_table(self.spark, self.base, name)
         else:
-            df = tables.conform(self.spark.read.schema(schema).parquet(self._version_path(name, v)), schema)
+            df = tables.empty(self.spark, schemas.STORED[name])
         ap = self._append_path(name, v)
-        if self._has_files(ap):
-            df = df.unionByName(tables.conform(self.spark.read.schema(schema).parquet(ap), schema))
+        if tables._exists(self.spark, f"{ap}/_SUCCESS"):
+            df = df.unionByName(self._files(name, ap, parts))
         return df
 
-    def _has_files(self, path: str) -> bool:
-        return any(f.endswith(".parquet") for f in tables.list_names(self.spark, path))
-
     # -- writing
+    def _write(self, name: str, rows: DataFrame, mode: str, path: str) -> None:
+        """Write rows in their parts; ``stray`` (if there) tells which have parents with another key."""
+        schema = schemas.STORED[name]
+        if name not in KEY_LINKS:
+            tables.conform(rows, schema).write.mode(mode).parquet(path)
+            return
+        out = tables.conform(rows, T.StructType([*schema.fields, T.StructField("stray", T.BooleanType())]))
+        own = self.part_of(F.col("id_alliance"), F.col("country_name"), F.col(KEY_LINKS[name]))
+        out = out.withColumn("part", F.when(F.col("stray"), STRAYS).otherwise(own)).drop("stray")
+        # Few files for each part, and large parts in several.
+        out.hint("rebalance", "part").write.mode(mode).partitionBy("part").parquet(path)
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Append rows (conformed to the table's schema) after the current version."""
-        schema = schemas.STORED[name]
-        tables.conform(rows, schema).write.mode("append").parquet(self._append_path(name, self.version(name)))
+        self._write(name, rows, "append", self._append_path(name, self.version(name)))
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Write a whole new version of a table; readers switch to it once complete."""
-        schema = schemas.STORED[name]
+        self.high_water(name)  # rows that are missing in the new version keep their ids
         v = self.version(name) + 1
-        tables.conform(rows, schema).write.mode("overwrite").parquet(self._version_path(name, v))
+        self._write(name, rows, "overwrite", self._version_path(name, v))
         self._versions[name] = v
+
+    def marked_strays(self, rows: DataFrame, raw: DataFrame, bronze: DataFrame | None = None) -> DataFrame:
+        """Bronze or silver ``rows`` with ``stray``: whether a parent is missing or has another raw key."""
+        link, raw_link = (next(c for c in ("link", "person_link", "weapon_link") if c in df.columns) for df in (rows, raw))
+        home = raw.select(F.col("id").alias("raw_id"), self.part_of(F.col("id_alliance"), F.col("country_name"), F.col(raw_link)).alias("_home"))
+        stray = ~F.col("_home").eqNullSafe(self.part_of(F.col("id_alliance"), F.col("country_name"), F.col(link)))
+        out = rows.join(home, "raw_id", "left")
+        if bronze is not None:
+            out = out.join(bronze.select(F.col("id").alias("bronze_id"), F.col("raw_id").alias("_via")), "bronze_id", "left")
+            stray |= ~F.col("_via").eqNullSafe(F.col("raw_id"))
+        return out.select(*rows.columns, stray.alias("stray"))

@@ -41,6 +41,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, with its folders, unless it is there."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        fs.create(hpath, False).close()
+
+
 def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
