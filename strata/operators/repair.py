@@ -9,6 +9,7 @@ map-side and no step needs a nested-loop join.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,38 @@ from strata.operators import keys
 
 Tables = dict[str, DataFrame]
 
-PERSON_TABLES = ("alliances", "raw_countries", "raw_persons", "bronze_persons", "silver_persons", "retry_persons")
+
+@dataclass(frozen=True)
+class Family:
+    """The layers and the queue of one entity, how their rows are told apart and which table names countries."""
+    raw: str
+    bronze: str
+    silver: str
+    queue: str
+    link: str
+    queue_key: tuple[str, str]
+    mentions: str
+
+    @property
+    def tables(self) -> tuple[str, ...]:
+        return tuple(dict.fromkeys(("alliances", "raw_countries", self.raw, self.bronze, self.silver, self.queue, self.mentions)))
+
+    @property
+    def unique(self) -> tuple[tuple[str, tuple[str, ...], bool], ...]:
+        """Table, key and whether nulls in the key compare equal, in the order in which copies are removed."""
+        raw_keys = {"raw_countries": ("id_alliance", "country_name", "link"), self.raw: ("id_alliance", "country_name", self.link)}
+        return (*[(table, key, True) for table, key in raw_keys.items()], (self.bronze, ("raw_id",), False),
+                (self.silver, ("bronze_id",), False), (self.silver, raw_keys[self.raw], True), (self.queue, self.queue_key, False))
+
+
+def _entity(plural: str, link: str) -> Family:
+    return Family(f"raw_{plural}", f"bronze_{plural}", f"silver_{plural}", f"retry_{plural}", link, ("id_alliance", link), f"raw_{plural}")
+
+
+PERSONS = _entity("persons", "person_link")
+WEAPONS = _entity("weapons", "weapon_link")
+#: Raw countries are a layer and the country dimension at once; stored weapons tell which countries are missing.
+COUNTRIES = Family("raw_countries", "bronze_countries", "silver_countries", "retry_countries", "link", ("section", "link"), "raw_weapons")
 
 
 def _report(table: str, df: DataFrame, *cols) -> DataFrame:
@@ -34,20 +66,23 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 # ---------------------------------------------------------------- migrate
 
-def migrate_legacy(queue: DataFrame, alliances: DataFrame) -> DataFrame:
+def migrate_legacy(queue: DataFrame, alliances: DataFrame, of: Family = PERSONS) -> DataFrame:
     """Alliance text to id_alliance (exact stripped name; unknown stays null), then lowest id per key."""
+    if "alliance" not in queue.columns:
+        return keys.keep_min_id(queue, list(of.queue_key), nulls_group=False)
     names = alliances.select(F.col("alliance_name").alias("_name"), F.col("id_alliance").alias("_aid"))
     legacy = text.blank_to_null(F.col("alliance"))
     q = queue.withColumn("_legacy", F.when(F.col("id_alliance").isNull(), legacy))
     q = q.join(names, F.col("_legacy") == F.col("_name"), "left")
     q = q.withColumn("id_alliance", F.coalesce("id_alliance", "_aid")).drop("_legacy", "_name", "_aid")
-    return keys.keep_min_id(q, ["id_alliance", "person_link"], nulls_group=False)
+    return keys.keep_min_id(q, list(of.queue_key), nulls_group=False)
 
 
 # ---------------------------------------------------------------- backfills
 
 def _lookup(df: DataFrame, parent: DataFrame, fk: str, cols: dict[str, str]) -> DataFrame:
-    """Fill nulls of ``cols`` (child col -> parent col) from the parent row named by ``fk``."""
+    """Fill nulls of ``cols`` (child col -> parent col) from the parent row named by ``fk``, where both tables have them."""
+    cols = {c: pc for c, pc in cols.items() if c in df.columns and pc in parent.columns}
     p = parent.select(F.col("id").alias("_pid"), *[F.col(pc).alias(f"_p_{pc}") for pc in set(cols.values())])
     j = df.join(p, df[fk] == F.col("_pid"), "left")
     out = j.select(*[
@@ -65,15 +100,24 @@ def backfill_retry_raw_id(queue: DataFrame, raw: DataFrame, link_col: str = "per
                       for c in queue.columns])
 
 
-def backfill_lineage(t: Tables) -> Tables:
+def _link_queue(t: Tables, of: Family) -> DataFrame:
+    """The queue with null raw_ids filled; a queue that names its alliance only by section goes by that exact name."""
+    queue = t[of.queue]
+    if "section" not in queue.columns:
+        return backfill_retry_raw_id(queue, t[of.raw], of.link)
+    names = t["alliances"].select(F.col("alliance_name").alias("section"), "id_alliance")
+    return backfill_retry_raw_id(queue.join(names, "section", "left"), t[of.raw], of.link).select(*queue.columns)
+
+
+def backfill_lineage(t: Tables, of: Family = PERSONS) -> Tables:
     """Fill null lineage and reference ids from parent rows: raw->bronze, bronze->silver, raw->queue."""
-    raw, bronze, silver, queue = t["raw_persons"], t["bronze_persons"], t["silver_persons"], t["retry_persons"]
-    bronze = _lookup(bronze, raw, "raw_id", {"country_id": "country_id"})
-    silver = _lookup(silver, bronze, "bronze_id", {"raw_id": "raw_id", "country_id": "country_id"})
-    queue = _lookup(queue, raw, "raw_id", {"id_alliance": "id_alliance"})
-    queue = backfill_retry_raw_id(queue, raw)
+    raw = t[of.raw]
+    bronze = _lookup(t[of.bronze], raw, "raw_id", {"country_id": "country_id"})
+    silver = _lookup(t[of.silver], bronze, "bronze_id", {"raw_id": "raw_id", "country_id": "country_id"})
+    queue = _lookup(t[of.queue], raw, "raw_id", {"id_alliance": "id_alliance"})
+    queue = _link_queue({**t, of.queue: queue}, of)
     queue = _lookup(queue, raw, "raw_id", {"country_id": "country_id"})
-    return {**t, "bronze_persons": bronze, "silver_persons": silver, "retry_persons": queue}
+    return {**t, of.bronze: bronze, of.silver: silver, of.queue: queue}
 
 
 def backfill_country_id(raw_persons: DataFrame, raw_countries: DataFrame) -> DataFrame:
@@ -116,17 +160,7 @@ def infer_missing_countries(raw_persons: DataFrame, raw_countries: DataFrame, hi
 
 # ---------------------------------------------------------------- dedup, cascade, purge
 
-DEDUP_STEPS = (
-    ("raw_countries", ("id_alliance", "country_name", "link"), True),
-    ("raw_persons", ("id_alliance", "country_name", "person_link"), True),
-    ("bronze_persons", ("raw_id",), False),
-    ("silver_persons", ("bronze_id",), False),
-    ("silver_persons", ("id_alliance", "country_name", "person_link"), True),
-    ("retry_persons", ("id_alliance", "person_link"), False),
-)
-
-
-def dedup_keep_min_id(t: Tables, steps=DEDUP_STEPS) -> tuple[Tables, DataFrame]:
+def dedup_keep_min_id(t: Tables, steps=PERSONS.unique) -> tuple[Tables, DataFrame]:
     """Remove all but the lowest id per key, step by step; report (table_name, id, kept_id)."""
     out, reports = dict(t), []
     for table, key, nulls_group in steps:
@@ -137,8 +171,8 @@ def dedup_keep_min_id(t: Tables, steps=DEDUP_STEPS) -> tuple[Tables, DataFrame]:
 
 
 def cascade_delete(t: Tables, deleted_countries: DataFrame, deleted_raw: DataFrame,
-                   deleted_bronze: DataFrame | None = None) -> tuple[Tables, DataFrame]:
-    """Drop lineage children of deleted raw persons; null references to deleted countries.
+                   deleted_bronze: DataFrame | None = None, of: Family = PERSONS) -> tuple[Tables, DataFrame]:
+    """Drop lineage children of deleted raw rows; null references to deleted countries.
 
     deleted_countries / deleted_raw (/ deleted_bronze, rows already removed
     elsewhere): one ``id`` column each. Report: table_name, id, action.
@@ -146,58 +180,49 @@ def cascade_delete(t: Tables, deleted_countries: DataFrame, deleted_raw: DataFra
     out, reports = dict(t), []
     dr = deleted_raw.select(F.col("id").alias("_rid")).distinct()
     dc = deleted_countries.select(F.col("id").alias("_cid")).distinct()
-    raw = out["raw_persons"].join(dr, F.col("id") == F.col("_rid"), "left_anti")
-    bronze_gone = out["bronze_persons"].join(dr, F.col("raw_id") == F.col("_rid"), "left_semi")
-    bronze = out["bronze_persons"].join(dr, F.col("raw_id") == F.col("_rid"), "left_anti")
+    bronze, silver, queue = t[of.bronze], t[of.silver], t[of.queue]
+    via_raw = F.col("raw_id") == F.col("_rid")
+    bronze_gone = bronze.join(dr, via_raw, "left_semi")
     bg = bronze_gone.select(F.col("id").alias("_bid"))
     if deleted_bronze is not None:
         bg = bg.unionByName(deleted_bronze.select(F.col("id").alias("_bid"))).distinct()
-    silver_all = out["silver_persons"]
-    silver_gone = silver_all.join(dr, F.col("raw_id") == F.col("_rid"), "left_semi").unionByName(
-        silver_all.join(bg, F.col("bronze_id") == F.col("_bid"), "left_semi")).dropDuplicates(["id"])
-    silver = silver_all.join(silver_gone.select("id"), "id", "left_anti")
-    queue_gone = out["retry_persons"].join(dr, F.col("raw_id") == F.col("_rid"), "left_semi")
-    queue = out["retry_persons"].join(dr, F.col("raw_id") == F.col("_rid"), "left_anti")
-    reports += [_report("bronze_persons", bronze_gone, "id", F.lit("delete").alias("action")),
-                _report("silver_persons", silver_gone, "id", F.lit("delete").alias("action")),
-                _report("retry_persons", queue_gone, "id", F.lit("delete").alias("action"))]
-
-    def null_country(name: str, df: DataFrame):
-        j = df.join(dc, df["country_id"] == F.col("_cid"), "left")
-        hit = F.col("_cid").isNotNull()
-        reports.append(_report(name, j.filter(hit), "id", F.lit("null_country_id").alias("action")))
-        return j.select(*[F.when(hit, F.lit(None).cast("long")).otherwise(F.col(c)).alias(c) if c == "country_id"
-                          else F.col(c) for c in df.columns])
-
-    out["raw_persons"] = null_country("raw_persons", raw)
-    out["bronze_persons"] = null_country("bronze_persons", bronze)
-    out["silver_persons"] = null_country("silver_persons", silver)
-    out["retry_persons"] = null_country("retry_persons", queue)
+    silver_gone = silver.join(dr, via_raw, "left_semi").unionByName(
+        silver.join(bg, F.col("bronze_id") == F.col("_bid"), "left_semi")).dropDuplicates(["id"])
+    queue_gone = queue.join(dr, via_raw, "left_semi")
+    for name, gone in ((of.bronze, bronze_gone), (of.silver, silver_gone), (of.queue, queue_gone)):
+        reports.append(_report(name, gone, "id", F.lit("delete").alias("action")))
+    out[of.raw] = t[of.raw].join(dr, F.col("id") == F.col("_rid"), "left_anti")
+    out[of.bronze] = bronze.join(dr, via_raw, "left_anti")
+    out[of.silver] = silver.join(silver_gone.select("id"), "id", "left_anti").select(*silver.columns)
+    out[of.queue] = queue.join(dr, via_raw, "left_anti")
+    for name in dict.fromkeys((of.raw, of.bronze, of.silver, of.queue, of.mentions)):
+        df = out[name]
+        if "country_id" in df.columns:
+            j = df.join(dc, df["country_id"] == F.col("_cid"), "left")
+            hit = F.col("_cid").isNotNull()
+            reports.append(_report(name, j.filter(hit), "id", F.lit("null_country_id").alias("action")))
+            out[name] = j.select(*[F.when(~hit, F.col(c)).alias(c) if c == "country_id" else F.col(c) for c in df.columns])
     out["raw_countries"] = out["raw_countries"].join(dc, F.col("id") == F.col("_cid"), "left_anti")
     return out, _union(reports)
 
 
-def purge_orphans(t: Tables) -> tuple[Tables, DataFrame]:
+def _orphans(child: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """``child`` with ``_reason``: the first of its parent ids that is null or names no row."""
+    reason = F.lit(None).cast("string")
+    for column, parent in reversed(parents.items()):
+        reason = F.when(F.col(column).isNull(), f"null_{column}").when(F.col(f"_{column}").isNull(), f"dangling_{column}").otherwise(reason)
+        child = child.join(parent.select(F.col("id").alias(f"_{column}")), F.col(column) == F.col(f"_{column}"), "left")
+    return child.withColumn("_reason", reason)
+
+
+def purge_orphans(t: Tables, of: Family = PERSONS) -> tuple[Tables, DataFrame]:
     """Drop bronze rows without a raw row, then silver rows without a bronze or raw row."""
-    raw_ids = t["raw_persons"].select(F.col("id").alias("_rid"))
-    b = t["bronze_persons"].join(raw_ids, F.col("raw_id") == F.col("_rid"), "left")
-    b_reason = F.when(F.col("raw_id").isNull(), "null_raw_id").when(F.col("_rid").isNull(), "dangling_raw_id")
-    b = b.withColumn("_reason", b_reason)
-    bronze = b.filter(F.col("_reason").isNull()).select(*t["bronze_persons"].columns)
-    bronze_report = _report("bronze_persons", b.filter(F.col("_reason").isNotNull()), "id",
-                            F.col("_reason").alias("reason"))
-    b_ids = bronze.select(F.col("id").alias("_bid"))
-    s = t["silver_persons"].join(b_ids, F.col("bronze_id") == F.col("_bid"), "left").join(
-        raw_ids, F.col("raw_id") == F.col("_rid"), "left")
-    s_reason = (F.when(F.col("bronze_id").isNull(), "null_bronze_id")
-                .when(F.col("_bid").isNull(), "dangling_bronze_id")
-                .when(F.col("raw_id").isNull(), "null_raw_id")
-                .when(F.col("_rid").isNull(), "dangling_raw_id"))
-    s = s.withColumn("_reason", s_reason)
-    silver = s.filter(F.col("_reason").isNull()).select(*t["silver_persons"].columns)
-    silver_report = _report("silver_persons", s.filter(F.col("_reason").isNotNull()), "id",
-                            F.col("_reason").alias("reason"))
-    return {**t, "bronze_persons": bronze, "silver_persons": silver}, bronze_report.unionByName(silver_report)
+    out, reports = dict(t), []
+    for name, parents in ((of.bronze, {"raw_id": of.raw}), (of.silver, {"bronze_id": of.bronze, "raw_id": of.raw})):
+        rows = _orphans(out[name], {column: out[parent] for column, parent in parents.items()})
+        reports.append(_report(name, rows.filter(F.col("_reason").isNotNull()), "id", F.col("_reason").alias("reason")))
+        out[name] = rows.filter(F.col("_reason").isNull()).select(*out[name].columns)
+    return out, _union(reports)
 
 
 # ---------------------------------------------------------------- audit
@@ -259,56 +284,59 @@ def constraint_violations(t: Tables) -> DataFrame:
 
 # ---------------------------------------------------------------- the whole repair
 
-def repair(t: Tables, keep: Callable[[DataFrame, str], DataFrame], created_at=None) -> tuple[Tables, dict]:
+def repair(t: Tables, keep: Callable[[DataFrame, str], DataFrame], created_at=None, of: Family = PERSONS,
+           high_water: int | None = None) -> tuple[Tables, dict]:
     """Run every step in order; ``keep`` materialises a frame (cuts lineage between steps).
 
-    Only the tables a step changes are materialised after it. Returns the
-    repaired tables and each step's report.
+    Only the tables a step changes are materialised after it. Stub countries get
+    ids above ``high_water``. Returns the repaired tables and each step's report.
     """
     def keep_some(tt: Tables, names, step: str) -> Tables:
         return {k: (keep(v, f"{step}_{k}") if k in names else v) for k, v in tt.items()}
 
     t = dict(t)
-    t["retry_persons"] = keep(migrate_legacy(t["retry_persons"], t["alliances"]), "s1_retry")
-    t = keep_some(backfill_lineage(t), ("bronze_persons", "silver_persons", "retry_persons"), "s2")
+    t[of.queue] = keep(migrate_legacy(t[of.queue], t["alliances"], of), "s1_retry")
+    t = keep_some(backfill_lineage(t, of), (of.bronze, of.silver, of.queue), "s2")
     # Duplicates in raw, bronze and silver. Children of a removed row go before the next step looks for duplicates,
     # so that the copy which stays is never one that a later cascade would take.
+    *layer_keys, queue_key = of.unique
     dedup_reps, cascade_reps = [], []
-    for i, step in enumerate(DEDUP_STEPS[:5]):
+    for i, step in enumerate(layer_keys):
         after, rep = dedup_keep_min_id(t, (step,))
         rep = keep(rep, f"s3_{i}_removed")
         dedup_reps.append(rep)
         if rep.isEmpty():
             continue
         changed = {step[0]}
-        if step[0] != "silver_persons":
-            gone = {name: rep.select("id").filter(F.lit(name == step[0])) for name in ("raw_countries", "raw_persons", "bronze_persons")}
-            after, cascaded = cascade_delete(after, *gone.values())
+        if step[0] != of.silver:
+            gone = [rep.select("id").filter(F.lit(name == step[0])) for name in ("raw_countries", of.raw, of.bronze)]
+            after, cascaded = cascade_delete(after, *gone, of=of)
             cascaded = keep(cascaded, f"s3_{i}_cascade")
             cascade_reps.append(cascaded)
             changed |= {row["table_name"] for row in cascaded.select("table_name").distinct().collect()}
         t = {**t, **keep_some({name: after[name] for name in changed}, changed, f"s3_{i}")}
     dedup_rep = _union(dedup_reps)
     cascade_rep = _union(cascade_reps) if cascade_reps else None
-    t, purge_rep = purge_orphans(t)
-    t = keep_some(t, ("bronze_persons", "silver_persons"), "s5")
-    stubs = keep(infer_missing_countries(t["raw_persons"], t["raw_countries"], created_at=created_at), "s6_stubs")
+    t, purge_rep = purge_orphans(t, of)
+    t = keep_some(t, (of.bronze, of.silver), "s5")
+    stubs = infer_missing_countries(t[of.mentions], t["raw_countries"], high_water, created_at)
+    stubs = keep(stubs, "s6_stubs")
     t["raw_countries"] = t["raw_countries"].unionByName(stubs, allowMissingColumns=True)
-    t["raw_persons"] = backfill_country_id(t["raw_persons"], t["raw_countries"]).drop("filled")
-    t["retry_persons"] = backfill_retry_raw_id(t["retry_persons"], t["raw_persons"])
-    t = keep_some(t, ("raw_countries", "raw_persons", "retry_persons"), "s7")
-    t = backfill_lineage(t)
-    t, queue_rep = dedup_keep_min_id(t, DEDUP_STEPS[5:])
-    t = keep_some(t, ("bronze_persons", "silver_persons", "retry_persons"), "s8")
+    t[of.mentions] = backfill_country_id(t[of.mentions], t["raw_countries"]).drop("filled")
+    t[of.queue] = _link_queue(t, of)
+    t = keep_some(t, {"raw_countries", of.mentions, of.queue}, "s7")
+    t = backfill_lineage(t, of)
+    t, queue_rep = dedup_keep_min_id(t, (queue_key,))
+    t = keep_some(t, (of.bronze, of.silver, of.queue), "s8")
     reports = dict(dedup=dedup_rep, cascade=cascade_rep, purge=purge_rep, stubs=stubs, queue_dedup=queue_rep)
     return t, reports
 
 
 def repair_report(before: Tables, after: Tables) -> DataFrame:
-    """rows_before, rows_after and rows_changed (kept rows whose values differ) per table, in one job."""
+    """rows_before, rows_after, rows_changed (kept rows whose values differ) and rows_kept per table, in one job."""
     parts = []
-    for name in PERSON_TABLES:
-        b, a = before[name], after[name]
+    for name, b in before.items():
+        a = after[name]
         pk = "id_alliance" if name == "alliances" else "id"
         cols = [c for c in a.columns if c in b.columns and c not in (pk, "alliance")]
         bb = b.select(F.col(pk).alias("_pk"), *[F.col(c).alias(f"_b_{c}") for c in cols], F.lit(1).alias("_in_b"))
@@ -320,6 +348,6 @@ def repair_report(before: Tables, after: Tables) -> DataFrame:
         both = F.col("_in_a").isNotNull() & F.col("_in_b").isNotNull()
         parts.append(j.agg(
             F.count("_in_b").alias("rows_before"), F.count("_in_a").alias("rows_after"),
-            F.count_if(both & diff).alias("rows_changed"),
-        ).select(F.lit(name).alias("table_name"), "rows_before", "rows_after", "rows_changed"))
+            F.count_if(both & diff).alias("rows_changed"), F.count_if(both).alias("rows_kept"),
+        ).select(F.lit(name).alias("table_name"), "rows_before", "rows_after", "rows_changed", "rows_kept"))
     return _union(parts)

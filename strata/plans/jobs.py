@@ -9,6 +9,7 @@ before children; a rerun of the same inputs adds no layer rows.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import logging
 import time
 from contextlib import contextmanager
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from strata import presets
 from strata.functions import links
 from strata.operators import envelopes as env_ops
-from strata.operators import extract, html, keys, repair, retry, runs
+from strata.operators import extract, html, keys, layers, repair, retry, runs
 from strata.plans.crawl import Crawl
 from strata.plans.load import Layout, LoadResult, load_layers, normalize_country_envelopes
 from strata.plans.warehouse import Warehouse
@@ -50,6 +51,7 @@ class JobContext:
     now: dt.datetime = retry.DEFAULT_NOW
     force: bool = False
     stores: tuple = ("refreshed", "full")   # which page stores the runs of this context need
+    kinds: tuple = ("index", "country", "person", "weapon")   # and which pages
     _crawls: dict = field(default_factory=dict)
     _parsed: DataFrame | None = None
 
@@ -63,19 +65,15 @@ class JobContext:
     def attempts(self) -> DataFrame:
         return tables.read_table(self.spark, self.source, "fetch_attempts")
 
-    def refreshed_store(self) -> DataFrame:
-        """The store after a refresh from the batch fetched at or after the cutoff."""
-        return page_store.refresh_page_store(self.pages(), self.cutoff, self.force).drop("source")
-
-    def full_store(self) -> DataFrame:
-        return page_store.page_store_scan(self.pages())
-
-    def _stores(self) -> dict:
+    def _stores(self) -> dict[str, DataFrame]:
+        """Which fetch of each page is current in each store, found without reading any HTML."""
         if "stores" not in self._crawls:
+            short = self.pages().withColumn("html", F.lit(None).cast("string"))
+            found = {"refreshed": lambda: page_store.refresh_page_store(short, self.cutoff, self.force),
+                     "full": lambda: page_store.page_store_scan(short)}
             self._crawls["stores"] = {
-                which: tables.materialize(
-                    self.spark, (self.refreshed_store() if which == "refreshed" else self.full_store()).select(
-                        "page_key", "fetch_id", "url", "html", "fetched_at"), self.scratch, f"store_{which}")
+                which: tables.materialize(self.spark, found[which]().select("page_key", "fetch_id", "url", "fetched_at"),
+                                          self.scratch, f"store_{which}")
                 for which in self.stores
             }
         return self._crawls["stores"]
@@ -83,19 +81,13 @@ class JobContext:
     def parsed_all(self) -> DataFrame:
         """Every page either store needs, tokenised once for all jobs, tagged with its stores."""
         if self._parsed is None:
-            kind = extract.page_kind(F.col("url"))
-            st = self._stores()
-            tagged = [st[w].select("fetch_id", "url", "page_key", "html", F.lit(w).alias("_store"))
-                      for w in self.stores]
-            both = tagged[0]
-            for t in tagged[1:]:
-                both = both.unionByName(t)
-            both = both.filter(kind.isin("index", "country", "person", "weapon"))
-            both = both.groupBy("fetch_id").agg(
-                F.first("url").alias("url"), F.first("page_key").alias("page_key"), F.first("html").alias("html"),
-                F.array_contains(F.collect_set("_store"), "refreshed").alias("in_refreshed"),
-                F.array_contains(F.collect_set("_store"), "full").alias("in_full"))
-            parsed = html.parse_pages(both, keep=("url", "page_key", "in_refreshed", "in_full"))
+            wanted = functools.reduce(DataFrame.unionByName, [
+                store.select("fetch_id", F.lit(which).alias("_store")) for which, store in self._stores().items()])
+            wanted = wanted.groupBy("fetch_id").agg(*[F.max(F.col("_store") == which).alias(f"in_{which}") for which in self.stores])
+            pages = self.pages().filter(extract.page_kind(F.col("url")).isin(*self.kinds))
+            pages = pages.select("fetch_id", "url", "page_key", F.coalesce("html", F.lit("")).alias("html"))
+            pages = pages.join(wanted, "fetch_id").dropDuplicates(["fetch_id"])
+            parsed = html.parse_pages(pages, keep=("url", "page_key", *[f"in_{which}" for which in self.stores]))
             self._parsed = tables.materialize(self.spark, parsed, self.scratch, "parsed_pages")
         return self._parsed
 
@@ -113,7 +105,12 @@ def context(spark: SparkSession, source: str, out: str, **kw) -> JobContext:
     return JobContext(spark, source, Warehouse(spark, out, base=source), **kw)
 
 
-STORE_OF_JOB = {"countries": ("refreshed",), "persons": ("full",), "weapons": ("full",)}
+#: What a context for one job alone needs.
+NEEDS_OF_JOB = {
+    "countries": {"stores": ("refreshed",), "kinds": ("index", "country")},
+    "persons": {"stores": ("full",), "kinds": ("index", "country", "person")},
+    "weapons": {"stores": ("full",), "kinds": ("index", "country", "weapon")},
+}
 
 
 # ---------------------------------------------------------------- run log
@@ -140,105 +137,126 @@ def close_run(wh: Warehouse, run_id: int, pipeline_type: str, status: str, at) -
 
 # ---------------------------------------------------------------- repair
 
-def repair_warehouse(ctx: JobContext, label: str = "repair") -> DataFrame:
-    """Repair the person tables in place (new versions); returns the per-table report."""
+def repair_warehouse(ctx: JobContext, label: str = "repair", of: repair.Family = repair.PERSONS) -> DataFrame:
+    """Repair the tables of one entity; returns the per-table report.
+
+    Tables that the repair changed are written as new versions, and so are those that this warehouse has not stored yet.
+    """
     spark, wh = ctx.spark, ctx.wh
     # Table versions are immutable folders, so these reads stay valid while new versions are written.
-    before = {name: wh.read(name) for name in repair.PERSON_TABLES}
+    before = {name: wh.read(name) for name in of.tables}
     scratch = f"{ctx.scratch}/{label}"
 
     def keep(df, name):
         return tables.materialize(spark, df, scratch, name)
 
-    after, _ = repair.repair(before, keep, created_at=ctx.now)
+    after, reports = repair.repair(before, keep, ctx.now, of, wh.high_water("raw_countries"))
+    wh.reserve("raw_countries", reports["stubs"].count())
     report = tables.materialize(spark, repair.repair_report(before, after), scratch, "report")
-    for name in repair.PERSON_TABLES:
-        if name != "alliances":
-            wh.replace(name, after[name])
-    return report
+    same = {r["table_name"] for r in report.filter("rows_kept = rows_before and rows_kept = rows_after and rows_changed = 0").collect()}
+    for name in of.tables:
+        if name == "alliances" or (name in same and wh.version(name)):
+            continue
+        rows = after[name]
+        if name in (of.bronze, of.silver):
+            rows = wh.marked_strays(rows, after[of.raw], after[of.bronze] if name == of.silver else None)
+        wh.replace(name, rows)
+    return report.drop("rows_kept")
 
 
 # ---------------------------------------------------------------- drains
 
+def _settle(ctx: JobContext, table: str, outcomes: DataFrame, scratch: str) -> None:
+    """Take successes off a queue and count the failures on their rows."""
+    queue = ctx.wh.read(table)
+    queue = queue.join(outcomes.filter(F.col("outcome") == "succeeded").select("id"), "id", "left_anti")
+    _, queue = retry.retry_mark_failed(queue, outcomes.filter(F.col("outcome") == "failed").select("id", "error"), ctx.now)
+    ctx.wh.replace(table, tables.materialize(ctx.spark, queue, scratch, "queue_next"))
+
+
+def drain_countries(ctx: JobContext, crawl: Crawl, n: int | None = retry.DEFAULT_BATCH) -> DataFrame:
+    """Try the ``n`` oldest queued countries (None: all) once, in id order, and load those that have a page.
+
+    Returns id, outcome, error, retry_count (after a failure), silver_new, and full_name and total_deaths of a new silver row.
+    """
+    spark, wh, scratch = ctx.spark, ctx.wh, f"{ctx.scratch}/drain_country"
+    held = wh.read("raw_countries").select(F.col("id").alias("raw_id"), F.col("id").alias("queued_raw_id"))
+    batch = retry.oldest(wh.read("retry_countries"), n).join(held, "raw_id", "left")
+    batch = batch.withColumn("basic", F.from_json("payload", "struct<name:string,link:string>"))
+    known = (F.coalesce("section", F.lit("")) != "") & (F.coalesce("basic.link", F.lit("")) != "")
+    batch = tables.materialize(spark, batch.select("id", "batch_pos", "section", "basic", "queued_raw_id", "retry_count", known.alias("known")),
+                               scratch, "batch")
+    entries = batch.filter("known").select(F.lit(0).alias("fetch_id"), "section", F.lit(0).alias("section_pos"),
+                                           F.col("batch_pos").alias("item_pos"), "basic.name", "basic.link")
+    env = env_ops.country_envelopes(entries, crawl.store_keys, crawl.country_records, crawl.attempts, ctx.base).drop("index_fetch_id")
+    env = normalize_country_envelopes(env).join(batch.select(F.col("batch_pos").alias("item_pos"), "queued_raw_id"), "item_pos")
+    env = tables.materialize(spark, env, scratch, "envelopes")
+    good = env.filter(F.col("details").isNotNull())
+    new = good.select("item_pos", F.lit(False).alias("silver_new")).limit(0)
+    if not good.isEmpty():
+        new = load_layers(wh, good, "country", f"{scratch}/load", ctx.now).results.filter("silver_new").select("item_pos", "silver_new")
+    clean = good.withColumn("id_alliance", F.lit(None).cast("long")).select("item_pos", *layers.silver_country_columns())
+    clean = clean.select("item_pos", "full_name", "total_deaths").join(new, "item_pos")
+    tried = env.select("item_pos", F.col("details").isNotNull().alias("found"), "error")
+    j = batch.withColumnRenamed("batch_pos", "item_pos").join(tried, "item_pos", "left").join(clean, "item_pos", "left")
+    ok = F.coalesce("found", F.lit(False))
+    outcomes = j.select(
+        "id", F.when(ok, "succeeded").otherwise("failed").alias("outcome"),
+        F.when(~F.col("known"), presets.COUNTRY_DRAIN_ERROR).when(~ok, F.col("error")).alias("error"),
+        F.when(~ok, F.coalesce("retry_count", F.lit(0)) + 1).cast("long").alias("retry_count"),
+        F.coalesce("silver_new", F.lit(False)).alias("silver_new"), "full_name", "total_deaths")
+    outcomes = tables.materialize(spark, outcomes, scratch, "outcomes")
+    _settle(ctx, "retry_countries", outcomes, scratch)
+    return outcomes
+
+
 def drain_queue(ctx: JobContext, crawl: Crawl, entity: str, n: int | None = retry.DEFAULT_BATCH) -> DataFrame:
     """Re-extract the oldest queued items (``n`` None: all), load successes under their queued raw row, mark failures.
 
     Returns (id, outcome, error).
     """
+    if entity == "country":
+        return drain_countries(ctx, crawl, n).select("id", "outcome", "error")
     spark, wh = ctx.spark, ctx.wh
     lay = Layout.of(entity)
     scratch = f"{ctx.scratch}/drain_{entity}"
     queue = wh.read(lay.queue)
-    if entity == "country":
-        head = tables.materialize(spark, retry.oldest(queue, n), scratch, "batch")
-        basic = F.from_json("payload", "struct<name:string,link:string>")
-        ok_keys = F.col("section").isNotNull() & (F.coalesce(basic["link"], F.col("link")).isNotNull())
-        link = F.coalesce(basic["link"], F.col("link"))
-        rows = head.select("id", "batch_pos", "section", F.coalesce(basic["name"], F.col("country_name")).alias(
-            "name"), link.alias("link"), ok_keys.alias("ok_keys"))
-        rows = rows.withColumn("slug", links.link_slug(F.col("link"))).withColumn(
-            "fetch_url", links.country_url(F.col("link"), ctx.base))
-        pages = crawl.store_keys.select(F.col("page_key").alias("slug"), F.col("fetch_id").alias("page_fetch"))
-        recs = crawl.country_records.drop("link", "name").withColumnRenamed("fetch_id", "page_fetch")
-        err = env_ops.last_attempt_errors(crawl.attempts).withColumnRenamed("url", "fetch_url")
-        j = rows.join(pages, "slug", "left").join(recs, "page_fetch", "left").join(err, "fetch_url", "left")
-        has = F.col("full_name").isNotNull() | F.col("page_fetch").isNotNull()
-        outcome_err = (F.when(~F.col("ok_keys"), F.lit(presets.COUNTRY_DRAIN_ERROR))
-                       .when(F.col("page_fetch").isNotNull(), F.lit(None))
-                       .otherwise(F.when(F.col("has_attempt").isNotNull(), F.col("last_error"))
-                                  .otherwise(F.lit(presets.PAGE_NOT_AVAILABLE))))
-        j = tables.materialize(spark, j.withColumn("_err", outcome_err).withColumn("_ok", F.col("ok_keys") & has),
-                               scratch, "resolved")
-        good = j.filter("_ok")
-        env = good.select(
-            F.col("section"), F.lit(0).alias("section_pos"), F.col("batch_pos").cast("int").alias("item_pos"),
-            F.struct(F.col("name").alias("name"), F.col("link").alias("link")).alias("basic"),
-            F.struct("full_name", "alliance", F.col("military_deaths").alias("millitary_deaths"),
-                     F.col("civilian_deaths").alias("civillian_deaths"),
-                     F.col("civilian_holocaust_deaths").alias("civillian_holocaust_deaths"), "total_deaths",
-                     "population", "entry_date", "flag").alias("details"),
-            F.lit(None).cast("string").alias("error"))
-        env = normalize_country_envelopes(env)
-    else:
-        preset = presets.PRESETS[entity]
-        raw = wh.read(lay.raw)
-        held = raw.select(F.col("id").alias("queued_raw_id"))
-        head = retry.retry_batch(queue, raw, wh.read("alliances"), n).join(held, F.col("raw_id") == F.col("queued_raw_id"), "left")
-        head = tables.materialize(spark, head, scratch, "batch")
-        b = F.from_json("payload", retry._BASIC)
-        link = F.coalesce(b[preset.link_col], b["link"])
-        rows = head.select("id", "batch_pos", "queued_raw_id", "alliance_name", link.alias("link"),
-                           F.coalesce(b["country_name"], F.col("country_name")).alias("country_name"),
-                           b["country_link"].alias("country_link"),
-                           F.coalesce(b[preset.name_col], F.col(preset.name_col)).alias("item_name"))
-        rows = rows.withColumn("ok_keys", F.col("alliance_name").isNotNull() & F.col("link").isNotNull())
-        rows = rows.withColumn("page_key", links.detail_url(F.col("link"), ctx.base))
-        pages = crawl.store_keys.select("page_key", F.col("fetch_id").alias("page_fetch"))
-        recs = env_ops.details_map(crawl.records_of(entity, rows), preset).withColumnRenamed("fetch_id", "page_fetch")
-        err = env_ops.last_attempt_errors(crawl.attempts).withColumnRenamed("url", "page_key")
-        j = rows.join(pages, "page_key", "left").join(recs, "page_fetch", "left").join(err, "page_key", "left")
-        outcome_err = (F.when(~F.col("ok_keys"), F.lit(preset.drain_error))
-                       .when(F.col("record").isNotNull(), F.lit(None))
-                       .otherwise(F.when(F.col("has_attempt").isNotNull(), F.col("last_error"))
-                                  .otherwise(F.lit(presets.PAGE_NOT_AVAILABLE))))
-        j = tables.materialize(spark, j.withColumn("_err", outcome_err).withColumn(
-            "_ok", F.col("ok_keys") & F.col("record").isNotNull()), scratch, "resolved")
-        good = j.filter("_ok")
-        details = F.create_map(*[x for _, key in preset.envelope_keys
-                                 for x in (F.lit(key), F.col("link") if key == "link" else F.col("record")[key])])
-        env = good.select(
-            F.lit(entity).alias("entity"), F.col("alliance_name").alias("section"), F.lit(0).alias("section_pos"),
-            F.col("batch_pos").cast("int").alias("item_pos"), "country_name", "country_link", "item_name",
-            F.col("link").alias("item_link"), details.alias("details"), F.lit(None).cast("string").alias("error"), "queued_raw_id")
-    if good.limit(1).count():
+    preset = presets.PRESETS[entity]
+    raw = wh.read(lay.raw)
+    held = raw.select(F.col("id").alias("queued_raw_id"))
+    head = retry.retry_batch(queue, raw, wh.read("alliances"), n).join(held, F.col("raw_id") == F.col("queued_raw_id"), "left")
+    head = tables.materialize(spark, head, scratch, "batch")
+    b = F.from_json("payload", retry._BASIC)
+    link = F.coalesce(b[preset.link_col], b["link"])
+    rows = head.select("id", "batch_pos", "queued_raw_id", "alliance_name", link.alias("link"),
+                       F.coalesce(b["country_name"], F.col("country_name")).alias("country_name"),
+                       b["country_link"].alias("country_link"),
+                       F.coalesce(b[preset.name_col], F.col(preset.name_col)).alias("item_name"))
+    rows = rows.withColumn("ok_keys", F.col("alliance_name").isNotNull() & F.col("link").isNotNull())
+    rows = rows.withColumn("page_key", links.detail_url(F.col("link"), ctx.base))
+    pages = crawl.store_keys.select("page_key", F.col("fetch_id").alias("page_fetch"))
+    recs = env_ops.details_map(crawl.records_of(entity, rows), preset).withColumnRenamed("fetch_id", "page_fetch")
+    err = env_ops.last_attempt_errors(crawl.attempts).withColumnRenamed("url", "page_key")
+    j = rows.join(pages, "page_key", "left").join(recs, "page_fetch", "left").join(err, "page_key", "left")
+    outcome_err = (F.when(~F.col("ok_keys"), F.lit(preset.drain_error))
+                   .when(F.col("record").isNotNull(), F.lit(None))
+                   .otherwise(F.when(F.col("has_attempt").isNotNull(), F.col("last_error"))
+                              .otherwise(F.lit(presets.PAGE_NOT_AVAILABLE))))
+    j = tables.materialize(spark, j.withColumn("_err", outcome_err).withColumn(
+        "_ok", F.col("ok_keys") & F.col("record").isNotNull()), scratch, "resolved")
+    good = j.filter("_ok")
+    details = F.create_map(*[x for _, key in preset.envelope_keys
+                             for x in (F.lit(key), F.col("link") if key == "link" else F.col("record")[key])])
+    env = good.select(
+        F.lit(entity).alias("entity"), F.col("alliance_name").alias("section"), F.lit(0).alias("section_pos"),
+        F.col("batch_pos").cast("int").alias("item_pos"), "country_name", "country_link", "item_name",
+        F.col("link").alias("item_link"), details.alias("details"), F.lit(None).cast("string").alias("error"), "queued_raw_id")
+    if not good.isEmpty():
         load_layers(wh, env, entity, f"{scratch}/load", ctx.now)
     outcomes = j.select("id", F.when(F.col("_ok"), F.lit("succeeded")).otherwise(F.lit("failed")).alias("outcome"),
                         F.when(~F.col("_ok"), F.col("_err")).alias("error"))
     outcomes = tables.materialize(spark, outcomes, scratch, "outcomes")
-    q = wh.read(lay.queue)
-    q = q.join(outcomes.filter(F.col("outcome") == "succeeded").select("id"), "id", "left_anti")
-    _, q = retry.retry_mark_failed(q, outcomes.filter(F.col("outcome") == "failed").select("id", "error"), ctx.now)
-    wh.replace(lay.queue, tables.materialize(spark, q, scratch, "queue_next"))
+    _settle(ctx, lay.queue, outcomes, scratch)
     return outcomes
 
 
@@ -289,7 +307,6 @@ def _save_snapshot(ctx: JobContext, envelopes: DataFrame, entity: str, run_id: i
         rows = envelopes.select(F.lit("countries").alias("entity"), "section", "section_pos", "item_pos",
                                 "basic", "details", "error")
     else:
-        from strata.operators import layers
         rows = envelopes.select(F.lit(presets.PRESETS[entity].plural).alias("entity"), "section", "section_pos",
                                 "item_pos", layers.entity_basic(presets.PRESETS[entity]).alias("basic"),
                                 "details", "error")

@@ -65,12 +65,21 @@ class Layout:
 def normalize_country_envelopes(country_env: DataFrame) -> DataFrame:
     """Country envelopes in the common listing shape used by the loader.
 
-    Sections of several index pages are numbered through, so that section and item position name one envelope.
+    A section that several index pages have becomes one: it stands where it first appears, and its items are numbered
+    through in page order. So section and item position name one envelope, as in a snapshot document.
     """
     if "index_fetch_id" in country_env.columns:
-        order = ["index_fetch_id", "section_pos"]
-        numbered = country_env.select(*order).distinct().withColumn("_no", F.row_number().over(Window.orderBy(*order)) - 1)
-        country_env = country_env.join(numbered, order).withColumn("section_pos", F.col("_no")).drop("_no")
+        earlier = Window.orderBy("index_fetch_id").rowsBetween(Window.unboundedPreceding, -1)
+        pages = country_env.groupBy("index_fetch_id").agg((F.max("section_pos") + 1).alias("_n")).select(
+            "index_fetch_id", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+        of_page = country_env.groupBy("section", "index_fetch_id").agg(F.min("section_pos").alias("_at"), (F.max("item_pos") + 1).alias("_n"))
+        one = Window.partitionBy("section").orderBy("index_fetch_id")
+        moved = of_page.join(pages, "index_fetch_id").select(
+            F.col("section").alias("_section"), F.col("index_fetch_id").alias("_page"),
+            F.first(F.col("_at") + F.col("_before")).over(one).alias("_section_pos"), (F.sum("_n").over(one) - F.col("_n")).alias("_items"))
+        country_env = country_env.join(moved, F.col("section").eqNullSafe(F.col("_section")) & (F.col("index_fetch_id") == F.col("_page")))
+        country_env = country_env.withColumn("section_pos", F.col("_section_pos").cast("int")).withColumn(
+            "item_pos", (F.col("item_pos") + F.col("_items")).cast("int"))
     return country_env.select(
         F.lit("country").alias("entity"), "section", "section_pos", "item_pos",
         F.col("basic.name").alias("country_name"), F.col("basic.link").alias("country_link"),

@@ -18,6 +18,7 @@ from strata import presets, schemas
 from strata.functions import fetch, links, payloads, text
 from strata.operators import envelopes, extract, history, html, keys, layers, reports, retry, runs
 from strata.plans.crawl import Crawl, spread
+from strata.plans.load import normalize_country_envelopes
 from strata.session import ensure_utc, run_folder
 from strata.sources import page_store, snapshots, tables
 
@@ -530,8 +531,8 @@ def read_sectioned_json(spark, folder):
 
 def write_sectioned_json(spark, folder):
     c = _crawl(spark, folder, "snapshots")
-    ctry = c.country_envelopes.select(
-        F.lit("country").alias("entity"), "section", "section_pos", "item_pos", "basic", "details", "error")
+    ctry = normalize_country_envelopes(c.country_envelopes).select(
+        "entity", "section", "section_pos", "item_pos", "basic", "details", "error")
     rows = [snapshots.write_sectioned_json(ctry)]
     for entity in ("person", "weapon"):
         e = c.entity_envelopes(entity)
@@ -548,7 +549,7 @@ def write_sectioned_json(spark, folder):
 
 def _stored(spark, folder) -> dict:
     from strata.operators import repair
-    return {name: _read(spark, folder, name) for name in repair.PERSON_TABLES}
+    return {name: _read(spark, folder, name) for name in repair.PERSONS.tables}
 
 
 def dedup_keep_min_id(spark, folder):
@@ -609,7 +610,7 @@ def cascade_delete(spark, folder):
     from strata.operators import repair
     out = run_folder(spark, "cascade")
     t = _stored(spark, folder)
-    _, rep = repair.dedup_keep_min_id(t, repair.DEDUP_STEPS[:2])
+    _, rep = repair.dedup_keep_min_id(t, repair.PERSONS.unique[:2])
     rep = tables.materialize(spark, rep, out, "dedup")
     t2, casc = repair.cascade_delete(t, rep.filter(F.col("table_name") == "raw_countries").select("id"),
                                      rep.filter(F.col("table_name") == "raw_persons").select("id"))
@@ -629,8 +630,14 @@ def migrate_legacy(spark, folder):
 
 def repair_warehouse(spark, folder):
     from strata.plans import jobs
-    ctx = jobs.context(spark, folder, run_folder(spark, "warehouse"))
-    return jobs.repair_warehouse(ctx)
+    return jobs.repair_warehouse(jobs.context(spark, folder, run_folder(spark, "warehouse")))
+
+
+def repair_countries(spark, folder):
+    """The country layers and their queue, repaired into a new warehouse folder."""
+    from strata.operators import repair
+    from strata.plans import jobs
+    return jobs.repair_warehouse(jobs.context(spark, folder, run_folder(spark, "warehouse")), of=repair.COUNTRIES)
 
 
 # ---------------------------------------------------------------- loading and the queue
@@ -638,7 +645,7 @@ def repair_warehouse(spark, folder):
 def _person_load(spark, folder, label):
     from strata.plans import jobs
     from strata.plans.load import load_layers
-    ctx = jobs.context(spark, folder, run_folder(spark, label), stores=("full",))
+    ctx = jobs.context(spark, folder, run_folder(spark, label), **jobs.NEEDS_OF_JOB["persons"])
     crawl = ctx.crawl("full")
     env = crawl.entity_envelopes("person")
     return ctx, crawl, load_layers(ctx.wh, env, "person", f"{ctx.scratch}/load", ctx.now)
@@ -703,6 +710,14 @@ def retry_drain(spark, folder, n: int | None = retry.DEFAULT_BATCH):
     return outcomes
 
 
+def country_retry_drain(spark, folder, n: int | None = None):
+    """The queued countries (``n`` None: all) tried once against the stored pages."""
+    from strata.plans import jobs
+    ctx = jobs.context(spark, folder, run_folder(spark, "country_drain"))
+    crawl = Crawl(spark, ctx.pages(), ctx.attempts(), f"{ctx.scratch}/crawl", ctx.base)
+    return jobs.drain_countries(ctx, crawl, n)
+
+
 def retry_mark_failed(spark, folder, n: int | None = retry.DEFAULT_BATCH):
     ctx, before, outcomes = _drain(spark, folder, "retry_mark_failed", n)
     after = ctx.wh.read("retry_persons")
@@ -736,7 +751,7 @@ def retry_remove(spark, folder, mode: str = "key", removal=None):
 def _job(spark, folder, job, base=BASE, force=False, **kw):
     """One job on a new warehouse; ``replay`` (a snapshot id or 'latest') loads a saved snapshot instead of pages."""
     from strata.plans import jobs
-    ctx = jobs.context(spark, folder, run_folder(spark, job), stores=jobs.STORE_OF_JOB[job], base=base, force=force)
+    ctx = jobs.context(spark, folder, run_folder(spark, job), base=base, force=force, **jobs.NEEDS_OF_JOB[job])
     res = jobs.run_job(ctx, job, **kw)
     return ctx, res, jobs.job_output(ctx, jobs.ENTITY_OF_JOB[job], res)
 

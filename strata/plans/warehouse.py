@@ -19,7 +19,7 @@ row is gone or a run has crashed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -118,15 +118,21 @@ class Warehouse:
     # -- writing
     def _write(self, name: str, rows: DataFrame, mode: str, path: str) -> None:
         """Write rows in their parts; ``stray`` (if there) tells which have parents with another key."""
-        schema = schemas.STORED[name]
-        if name not in KEY_LINKS:
-            tables.conform(rows, schema).write.mode(mode).parquet(path)
-            return
-        out = tables.conform(rows, T.StructType([*schema.fields, T.StructField("stray", T.BooleanType())]))
+        schema, layered, seen = schemas.STORED[name], name in KEY_LINKS, Observation()
+        out = self._in_parts(name, rows) if layered else tables.conform(rows, schema)
+        mark = self.high_water(name)  # ids of rows that a new version lacks stay taken
+        out = out.observe(seen, F.max(schema.names[0]).alias("top"))
+        out.write.mode(mode).partitionBy(*["part"] * layered).parquet(path)
+        # Reserved ids are below the mark; rows that come with ids of their own raise it.
+        if (seen.get["top"] or 0) > mark:
+            self._set_mark(name, seen.get["top"])
+
+    def _in_parts(self, name: str, rows: DataFrame) -> DataFrame:
+        out = tables.conform(rows, T.StructType([*schemas.STORED[name].fields, T.StructField("stray", T.BooleanType())]))
         own = self.part_of(F.col("id_alliance"), F.col("country_name"), F.col(KEY_LINKS[name]))
         out = out.withColumn("part", F.when(F.col("stray"), STRAYS).otherwise(own)).drop("stray")
         # Few files for each part, and large parts in several.
-        out.hint("rebalance", "part").write.mode(mode).partitionBy("part").parquet(path)
+        return out.hint("rebalance", "part")
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Append rows (conformed to the table's schema) after the current version."""
@@ -134,7 +140,6 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Write a whole new version of a table; readers switch to it once complete."""
-        self.high_water(name)  # rows that are missing in the new version keep their ids
         v = self.version(name) + 1
         self._write(name, rows, "overwrite", self._version_path(name, v))
         self._versions[name] = v

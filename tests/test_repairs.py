@@ -57,8 +57,14 @@ def test_only_real_lists_are_sections(spark):
     assert snapshots.read_sectioned_json(df, objects_only=False).count() == 2
 
 
-def test_sections_of_two_index_pages_are_numbered_through(spark):
-    df = spark.range(2).select(
-        F.col("id").alias("index_fetch_id"), F.lit("North").alias("section"), F.lit(0).alias("section_pos"), F.lit(0).alias("item_pos"),
-        F.struct(F.lit("Norland").alias("name"), F.lit("/country/norland").alias("link")).alias("basic"), F.lit(None).cast("string").alias("details"), F.lit(None).cast("string").alias("error"))
-    assert {r["section_pos"] for r in normalize_country_envelopes(df).collect()} == {0, 1}
+def test_two_index_pages_round_trip_through_a_snapshot(spark):
+    """Both pages list the section North; the second also has one that comes first on it."""
+    entries = [(1, "North", 0, 0, "a"), (1, "North", 0, 1, "b"), (1, "South", 1, 0, "c"), (2, "East", 0, 0, "d"), (2, "North", 1, 0, "e")]
+    df = spark.createDataFrame(entries, "index_fetch_id long, section string, section_pos int, item_pos int, name string").select(
+        "*", F.struct("name", F.lit(None).cast("string").alias("link")).alias("basic"), F.lit(None).cast("string").alias("details"), F.lit("x").alias("error"))
+    rows = snapshots.write_sectioned_json(normalize_country_envelopes(df))
+    placed = [(r["section"], r["section_pos"], r["item_pos"]) for r in rows.orderBy("section_pos", "item_pos").collect()]
+    assert placed == [("North", 0, 0), ("North", 0, 1), ("North", 0, 2), ("South", 1, 0), ("East", 2, 0)]
+    docs = snapshots.snapshot_documents(rows).withColumn("snapshot_id", F.lit(1))
+    back = snapshots.read_sectioned_json(docs).select("section", "section_pos", "item_pos", F.get_json_object("basic", "$.name").alias("name"))
+    assert [tuple(r) for r in back.orderBy("section_pos", "item_pos").collect()] == [(*p, n) for p, n in zip(placed, "abecd")]
