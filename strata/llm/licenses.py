@@ -28,9 +28,18 @@ TEMPLATES = (
     ("gpl", "This work is licensed under the GNU General Public License, version 3"),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("cc-by", "Licensed under CC BY 4.0"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
     ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("cc-by-nd", "Licensed under CC BY-ND 4.0"),
+    ("cc-by-nc-sa", "Licensed under CC BY-NC-SA 4.0"),
+    ("cc-by-nc-nd", "Licensed under CC BY-NC-ND 4.0"),
+    ("cc-by", "Creative Commons Attribution"),
+    ("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
+    ("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
+    ("cc-by-nd", "Creative Commons Attribution-NoDerivatives"),
+    ("cc-by-nc-sa", "Creative Commons Attribution-NonCommercial-ShareAlike"),
+    ("cc-by-nc-nd", "Creative Commons Attribution-NonCommercial-NoDerivatives"),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
 )
 
@@ -66,11 +75,12 @@ def scanner(templates: Templates, phrases: dict[str, str]):
         words = words_of(text)
         line, places, base = b" " + b" ".join(words) + b" ", [], set()
         for phrase, label in wanted:
-            at = line.find(phrase)
+            word, last, at = 0, 0, line.find(phrase)
             while at >= 0:
-                places.append(line.count(b" ", 0, at))
+                word += line.count(b" ", last, at)
+                places.append(word)
                 base.add(label)
-                at = line.find(phrase, at + 1)
+                last, at = at, line.find(phrase, at + 1)
         blocks: dict[int, set[int]] = {}
         for i, w in enumerate(map(templates.ids.get, words)):
             if w is not None:
@@ -86,8 +96,8 @@ def scan_licenses(docs: DataFrame, templates=TEMPLATES, threshold: float = 0.9,
     """Licence labels of every row of ``docs`` (doc_id, text; other columns are ignored).
 
     Returns doc_id, n_words, n_base (places of ``phrases``), first_word and last_word (of those places), base_labels,
-    labels (with those of templates of which a block holds at least ``threshold`` of the distinct words) and score:
-    1 for a phrase, else the largest share of a template found, 0 for none. Null and empty texts have no labels.
+    labels (with those of templates of which a block holds at least ``threshold`` of the distinct words; cc-by gives way
+    to cc-by-nc, as any label does to one that restricts it further) and score: 1 for a phrase, else the largest share of a template found, 0 for none. Null and empty texts have no labels.
     """
     known = Templates(templates, threshold)
     scanned = written(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", per_text(scanner(known, phrases), SCAN)(F.col("text")).alias("s")), "license-blocks")
@@ -106,7 +116,11 @@ def scan_licenses(docs: DataFrame, templates=TEMPLATES, threshold: float = 0.9,
         (F.size("block") >= F.col("need")) & (F.least(F.size("block") - F.col("i"), F.size("template") - F.col("j")) >= F.col("need")))
     shared = F.size(F.array_intersect("block", "template"))
     hits = pairs.where(shared >= F.col("need")).groupBy("row").agg(F.collect_set("label").alias("more"), F.max(shared / F.size("template")).alias("share"))
-    labels = F.array_sort(F.array_union("s.base", F.coalesce("more", F.array().cast("array<string>"))))
+    more = F.coalesce("more", F.array().cast("array<string>"))
+    # Restricted forms of a licence hold the words of the free one; their labels hold its parts.
+    within = lambda label, other: (label != other) & (F.size(F.array_except(F.split(label, "-"), F.split(other, "-"))) == 0)
+    strictest = F.filter(more, lambda label: ~F.exists(more, lambda other: within(label, other)))
+    labels = F.array_sort(F.array_union("s.base", strictest))
     return scanned.join(hits, "row", "left").select(
         "doc_id", "s.n_words", "s.n_base", "s.first_word", "s.last_word", F.array_join("s.base", ",").alias("base_labels"),
         F.array_join(labels, ",").alias("labels"), F.when(F.col("s.n_base") > 0, 1.0).otherwise(F.coalesce("share", F.lit(0.0))).alias("score"))

@@ -5,6 +5,8 @@ schedule says how many of its words training has asked for by any time; the inve
 which a document's words are due. Sorting by that position yields the training order.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,16 +36,16 @@ def targets(sizes: DataFrame, weights: tuple = WEIGHTS, ramps: tuple = RAMPS, am
     return level.select("source", "source_size", "first", "last", F.least(most * F.col("source_size").cast("double"), F.col("weight") * F.max("level").over(everything)).alias("target"))
 
 
-def plan(docs: DataFrame, weights: tuple = WEIGHTS, ramps: tuple = RAMPS, amount: float = 1.5, most: int = 2) -> DataFrame:
+def plan(docs: DataFrame, weights: tuple = WEIGHTS, ramps: tuple = RAMPS, amount: float = 1.5, most: int = 2, also: Sequence[str] = ()) -> DataFrame:
     """What the mix takes of every row of ``docs`` (doc_id, text, source; other columns are ignored).
 
     Returns doc_id, size (words; null and empty texts have none), source_size, target (its source's words in the mix),
     taken (words taken, repeats counted) and ``passes``: pass number, words taken and training position of each time
     the document is used. Documents of a source are taken in the order of a hash of their id, all once before any
-    again; the last one is taken in part, so a source meets its target to the word.
+    again; the last one is taken in part, so a source meets its target to the word. Columns named in ``also`` are carried along.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    rows = written(docs.select("doc_id", "source", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("key"), size.alias("size")), "mix-sizes")
+    rows = written(docs.select("doc_id", *also, "source", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("key"), size.alias("size")), "mix-sizes")
     due = targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, ramps, amount, most)
     due = due.withColumn("key", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))).drop("source")
     placed = running_total(rows.drop("source"), "key", "doc_id", "size", "before").join(due, "key")
@@ -58,7 +60,7 @@ def plan(docs: DataFrame, weights: tuple = WEIGHTS, ramps: tuple = RAMPS, amount
 
     uses = F.filter(F.transform(F.array(*[F.lit(i).cast("long") for i in range(most)]), use), lambda u: u["taken"] > 0)
     total = F.aggregate("passes", F.lit(0).cast("long"), lambda sum_, u: sum_ + u["taken"])
-    return placed.withColumn("passes", uses).select("doc_id", "size", "source_size", "target", total.alias("taken"), "passes")
+    return placed.withColumn("passes", uses).select("doc_id", "size", "source_size", "target", total.alias("taken"), "passes", *also)
 
 
 def in_training_order(planned: DataFrame) -> DataFrame:
@@ -69,11 +71,11 @@ def in_training_order(planned: DataFrame) -> DataFrame:
 def mix(docs: DataFrame, weights: tuple = WEIGHTS, ramps: tuple = RAMPS, amount: float = 1.5, most: int = 2) -> DataFrame:
     """The mixed corpus in training order: each row of ``docs`` as often as it is used, with all its columns.
 
-    Of a document used in part the text ends after the words taken. Rows without doc_id, and texts without words, are
-    never used. Rows that share a doc_id must be equal.
+    Documents stay whole. Of the one that the plan takes in part, the mix has all or nothing, whichever is nearer to the
+    target. Repeated rows count once each, and rows without doc_id like any other. Texts without words are never used.
     """
-    uses = plan(docs, weights, ramps, amount, most).select(F.col("doc_id").alias("_id"), "size", F.explode("passes").alias("use")).distinct()
-    words = F.expr(r"regexp_extract(d.text, concat('^(?:[\\x09-\\x0D\\x20]*+[^\\x09-\\x0D\\x20]++){', use.taken, '}+'), 0)")
-    text = F.when(F.col("use.taken") < F.col("size"), words).otherwise(F.col("d.text"))
-    used = docs.select(F.col("doc_id").alias("_id"), F.struct(*docs.columns).alias("d")).join(uses, "_id")
-    return used.orderBy("use.position", "_id").select(*[(text if c == "text" else F.col("d")[c]).alias(c) for c in docs.columns])
+    rows = written(docs.select(F.monotonically_increasing_id().alias("_row"), F.struct(*docs.columns).alias("_doc")), "mix-rows")
+    planned = plan(rows.select("_row", "_doc.doc_id", "_doc.text", "_doc.source"), weights, ramps, amount, most, also=["_row"])
+    uses = planned.select("_row", "size", F.explode("passes").alias("_use")).where(2 * F.col("_use.taken") >= F.col("size"))
+    used = rows.join(uses.select("_row", "_use.position"), "_row")
+    return used.orderBy("position", "_doc.doc_id", "_row").select("_doc.*")

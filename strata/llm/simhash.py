@@ -7,7 +7,7 @@ their fingerprints agree; walking down pairs of nodes adds up the differing agre
 groups as soon as they exceed the limit.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import accumulate, repeat
 
 import numpy as np
@@ -41,10 +41,10 @@ def fingerprint(text: str | None, shingle: int) -> int:
     return int(np.packbits(2 * ones > n).view(np.int64)[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """``doc_id`` and ``fp`` (long) of every row; other columns are ignored."""
+def fingerprints(docs: DataFrame, shingle: int = 4, also: Sequence[str] = ()) -> DataFrame:
+    """``doc_id`` and ``fp`` (long) of every row, with the columns named in ``also``."""
     column = per_text(lambda: lambda texts: [fingerprint(t, shingle) for t in texts], T.LongType())
-    return docs.select("doc_id", column(F.col("text")).alias("fp"))
+    return docs.select("doc_id", column(F.col("text")).alias("fp"), *also)
 
 
 def gray_rank(x: np.ndarray) -> np.ndarray:
@@ -140,13 +140,14 @@ def _links(distance: int):
     return run
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, also: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, ``fp`` (long) and ``component_id``, the smallest doc_id reachable by fingerprint links.
 
     Null and empty texts have fingerprint 0 and link like any other. A row without doc_id gets the component of
-    its fingerprint, null if no row of that fingerprint has an id. Repeated rows are returned as often as given.
+    its fingerprint, null if no row of that fingerprint has an id. Repeated rows are returned as often as given. Columns
+    named in ``also`` are carried along.
     """
-    rows = written(fingerprints(docs, shingle), "fingerprints")
+    rows = written(fingerprints(docs, shingle, also), "fingerprints")
     nodes = written(rows.groupBy("fp").agg(F.min("doc_id").alias("node")).where("node is not null"), "fingerprint-nodes")
     bands, at = [], 0
     for i in range(distance + 1):
@@ -157,13 +158,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     spread = nodes.select(F.explode(F.array(*bands)).alias("key"), "fp", "node").repartition("key").sortWithinPartitions("key")
     groups = components(spread.mapInArrow(_links(distance), "a long, b long"))
     named = nodes.join(groups, "node", "left").select("fp", F.coalesce("root", "node").alias("component_id"))
-    return rows.join(named, "fp", "left").select("doc_id", "fp", "component_id")
+    return rows.join(named, "fp", "left").select("doc_id", "fp", "component_id", *also)
 
 
 def keep_first(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest doc_id, with all its columns.
+    """One row of each near-duplicate group, the one with the smallest doc_id, with all its columns.
 
-    Of rows that share a doc_id one stays; rows without doc_id name no document and go.
+    Different texts that share a doc_id are judged apart. Rows without doc_id belong to the group of their fingerprint, and
+    one of them stays where no row of it has an id.
     """
-    first = near_duplicates(docs, shingle, distance).where("doc_id = component_id").select(F.col("doc_id").alias("_first")).distinct()
-    return docs.join(first, docs["doc_id"] == first["_first"], "left_semi").dropDuplicates(["doc_id"])
+    marked = docs.withColumn("_text", F.xxhash64("text"))
+    found = near_duplicates(marked, shingle, distance, also=["_text"])
+    alone = F.when(F.col("component_id").isNull(), F.col("fp"))
+    first = found.groupBy("component_id", alone).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_text")).alias("first"))
+    first = first.select(F.col("first.doc_id").alias("_id"), F.col("first._text").alias("_own"))
+    kept = marked.join(first, marked["doc_id"].eqNullSafe(F.col("_id")) & (marked["_text"] == F.col("_own")), "left_semi")
+    return kept.dropDuplicates(["doc_id", "_text"]).select(*docs.columns)

@@ -35,10 +35,19 @@ def test_mix_meets_targets_to_the_word(spark, odd, none):
     assert (by.taken - by.target).abs().max() <= 0.5 and by.target.sum() == pytest.approx(1.5 * by["size"].sum())
     assert (rows.taken <= 2 * rows["size"]).all() and (by.target <= 2 * by["size"]).all()
     mixed = mixing.mix(docs)
-    assert mixed.columns == docs.columns and mixed.select(F.sum(F.regexp_count("text", F.lit(mixing.WORD)))).first()[0] == rows.taken.sum()
+    words = mixed.groupBy("source").agg(F.sum(F.regexp_count("text", F.lit(mixing.WORD))).alias("words")).toPandas().set_index("source").words
+    assert mixed.columns == docs.columns and mixed.join(docs, docs.columns, "left_anti").where("source is not null").isEmpty()
+    # Whole documents: no source is further from its target than half of its longest one.
+    assert (words.sort_index() - by.target.sort_index()).abs().max() <= 3.5 + 0.5
     assert mixing.plan(odd).count() == odd.count() and mixing.mix(odd).columns == odd.columns and mixing.plan(none).count() == 0
 
 
+def test_repeated_rows_are_mixed_once_each(spark):
+    docs = spark.createDataFrame([(1, "a b c d", "x", 1), (1, "a b c d", "x", 2), (None, "e f g h", "x", 3), (1, "other text of one", "x", 4)], "doc_id long, text string, source string, size int")
+    uses = mixing.mix(docs, amount=2.0).groupBy("size").count().collect()
+    assert {r["size"]: r["count"] for r in uses} == {1: 2, 2: 2, 3: 2, 4: 2}
+
+
 def test_source_without_words_leaves_the_others_their_mix(spark):
     docs = spark.createDataFrame([(1, "a b c", "a"), (2, "d e", "b"), (3, "", "c"), (4, None, "c"), (5, " \n", "c")], "doc_id long, text string, source string")
     rows = {r["doc_id"]: r for r in mixing.in_training_order(mixing.plan(docs)).collect()}
@@ -112,10 +121,18 @@ def test_near_duplicates_of_odd_rows(odd, none):
     group = rows.dropna(subset="doc_id").drop_duplicates("doc_id").set_index("doc_id").component_id
     assert len(rows) == odd.count() and group[7] == group[6] == 6 and group[1] == group[2] == group[3] == 1
     kept = simhash.keep_first(odd)
-    assert kept.columns == odd.columns and sorted(r["doc_id"] for r in kept.collect()) == [1, 4, 5, 6, 8]
+    assert kept.columns == odd.columns and sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 1, 4, 5, 6, 8]
     assert simhash.near_duplicates(none).count() == 0
 
 
+def test_each_group_keeps_one_row_whatever_its_ids(spark):
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices([f"w{i}" for i in range(500)], k=40)) for _ in range(3)]
+    rows = [(5, texts[0]), (5, texts[1]), (4, texts[1]), (None, texts[2]), (None, texts[2]), (None, texts[0])]
+    kept = simhash.keep_first(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {(r["doc_id"], texts.index(r["text"])) for r in kept.collect()} == {(5, 0), (4, 1), (None, 2)} and kept.count() == 3
+
+
 def test_vector_links_against_brute_force(spark):
     rng = np.random.default_rng(1)
     base = rng.normal(size=(150, 32))

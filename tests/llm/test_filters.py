@@ -1,5 +1,6 @@
 """Language, quality, licence and toxicity scoring."""
 import random
+import time
 
 import numpy as np
 import pytest
@@ -73,13 +74,28 @@ def test_licence_blocks_match_a_plain_search(spark):
         for at in range(0, len(words) + known.step, known.step):
             block = {known.ids.get(w) for w in words[max(0, at - known.step):at + known.step]}
             labels |= {label for (label, ids), need in zip(known.rows, known.need) if len(block & set(ids)) >= need}
-        return labels
+        return {a for a in labels if not any(set(a.split("-")) < set(b.split("-")) for b in labels)}
 
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r["doc_id"]: {x for x in r["labels"].split(",") if x} for r in licenses.scan_licenses(df, threshold=0.6, phrases={}).collect()}
     assert got == {i: plain(t) for i, t in enumerate(texts)}
 
 
+def test_restricted_licences_are_not_called_free(spark):
+    forms = {"Attribution 4.0": "cc-by", "Attribution-NonCommercial 4.0": "cc-by-nc", "Attribution-ShareAlike 4.0": "cc-by-sa", "Attribution-NoDerivatives 4.0": "cc-by-nd",
+             "Attribution-NonCommercial-ShareAlike 4.0": "cc-by-nc-sa"}
+    texts = [f"{'pad ' * (i * 17)}This work is licensed under a Creative Commons {form} International License." for i, form in enumerate(forms)]
+    rows = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r["labels"] for r in rows] == list(forms.values())
+
+
+def test_places_of_a_repeated_phrase_take_linear_time():
+    scan = licenses.scanner(licenses.Templates(), licenses.PHRASES)()
+    start = time.process_time()
+    (found,) = scan(["mit license " * 90_000])
+    assert found[:4] == (180_000, 90_000, 0, 179_998) and time.process_time() - start < 5
+
+
 def test_licence_phrases(spark, odd, none):
     df = spark.createDataFrame([(1, "MIT License, mit-license! Smit license")], "doc_id long, text string")
     r = licenses.scan_licenses(df).first()
