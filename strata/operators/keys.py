@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from strata.sources import tables
 
 #: Positions numbered together by :func:`assign_ids`.
 RANGE = 4096
@@ -65,6 +66,23 @@ def sequence(df: DataFrame, group: Sequence[str], bucket: Sequence[str], order:
     return joined.withColumn(out, (F.row_number().over(inner) - 1 + F.col("_off") + start_col)).drop("_off")
 
 
+def ranked(df: DataFrame, order: Sequence[str], folder: str, out: str = "rank") -> DataFrame:
+    """Number all rows 1, 2, ... by ``order``, nulls first. The last column of ``order`` must tell rows apart.
+
+    Rows are dealt out by range, so each task sorts its share, also when most names are null or equal. The sorted rows
+    are written to ``folder`` with their place within their task; counts per task make it a rank.
+    """
+    place = F.monotonically_increasing_id()  # the task in the upper 31 bits, the row within it in the lower 33
+    dealt = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_place", place)
+    dealt = tables.materialize(df.sparkSession, dealt, folder, "ranked")
+    task = F.shiftright("_place", 33)
+    earlier = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    before = dealt.groupBy(task.alias("_task")).agg(F.count(F.lit(1)).alias("_n")).select(
+        "_task", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    rank = F.col("_before") + F.col("_place").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    return dealt.join(before, task == F.col("_task")).select(*df.columns, rank.alias(out))
+
+
 def dedup_first_seen(sections: DataFrame) -> DataFrame:
     """The country catalogue: first occurrence per (name, link) across index pages.
 

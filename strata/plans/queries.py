@@ -474,10 +474,7 @@ def _ranked_in_alliance(spark, folder, table: str, alliance_name: str, order: st
     a = _read(spark, folder, "alliances").filter(F.col("alliance_name") == alliance_name).select(
         F.col("id_alliance").alias("_aid"), "alliance_name")
     rows = rows.join(a, rows["id_alliance"] == F.col("_aid")).drop("_aid")
-    # Names are ranked within those that start alike, so that no task sorts a whole alliance.
-    rows = rows.withColumn("_null", F.col(order).isNotNull()).withColumn(
-        "_start", F.substring(F.coalesce(order, F.lit("")), 1, 4))
-    ranked = keys.sequence(rows, [], ["_null", "_start"], [order, "id"], out="rank", start=1)
+    ranked = keys.ranked(rows, [order, "id"], run_folder(spark, f"{table}_by_name"))
     return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 

@@ -31,6 +31,20 @@ def test_sequence_and_assign_ids(spark):
     assert ids == list(range(101, 101 + len(rows)))
 
 
+def test_missing_and_equal_names_are_ranked_by_many_tasks(spark, scratch):
+    """Two thirds of the names are null and the others equal, but for one."""
+    df = spark.range(6000).select("id", F.expr("if(id % 3 = 0, if(id = 3, 'A', 'B'), null)").alias("name")).repartition(4)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so few rows would fit into one task
+    try:
+        rows = keys.ranked(df, ["name", "id"], scratch).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    want = sorted(rows, key=lambda r: (r["name"] or "", r["id"]))
+    assert [r["rank"] for r in want] == list(range(1, 6001))
+    tasks = spark.read.parquet(f"{scratch}/ranked.parquet").groupBy(F.shiftright("_place", 33)).count().collect()
+    assert len(tasks) >= 4 and max(r["count"] for r in tasks) < 3000
+
+
 def test_limit_entries_modes(spark):
     df = spark.createDataFrame([(0, 0, None), (0, 1, "/p?q=1"), (0, 2, "/p?q=2")],
                                "section_pos int, item_pos int, item_link string")
