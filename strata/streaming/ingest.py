@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from strata import schemas
 from strata.functions import fetch
-from strata.operators import runs
+from strata.operators import extract, html, runs
 from strata.sources import page_store, tables
 
 
@@ -146,29 +146,51 @@ def run_log_from_stream(spark: SparkSession, work: str) -> DataFrame:
 
 # ---------------------------------------------------------------- persons
 
+#: What names a listing that has been loaded.
+LISTING = ("section", "country_name", "country_link", "item_link")
+
+
 def stream_person_ingest(spark: SparkSession, source: str, work: str, once: bool = True):
     """Load person listings into the layers as their pages arrive in the crawl stream.
 
-    Each batch first brings the page store up to date; listings whose person
-    page has arrived are then loaded through the idempotent loader, so a page
-    seen twice, or a batch replayed after a restart, adds no layer rows, and
-    rate-limited listings stay queued until their page arrives.
+    Only the pages of a batch are parsed. Their sections, links and records join
+    those of earlier batches, of which the ones from current fetches count. A
+    listing waits until its page has come; then it is loaded and settled. A
+    page seen twice, or a batch replayed after a restart, adds no layer rows,
+    and rate-limited listings stay queued until their page arrives.
     """
     from strata.plans import jobs
     from strata.plans.crawl import Crawl
     from strata.plans.load import load_layers
     pages = read_stream(spark, source, "site_pages", schemas.SITE_PAGES)
     ctx = jobs.context(spark, source, f"{work}/warehouse")
-    store_dir = f"{work}/store_changes"
+
+    def so_far(name: str, rows: DataFrame, batch_id: int) -> DataFrame:
+        """``rows`` of this batch, stored, with those of the batches before it."""
+        rows.write.mode("overwrite").parquet(f"{work}/state/{name}/batch_id={batch_id}")
+        return _read_batches(spark, f"{work}/state/{name}", rows.schema).filter(F.col("batch_id") <= batch_id).drop("batch_id")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        reduced = page_store.page_store_scan(batch)
-        reduced.write.mode("overwrite").parquet(f"{store_dir}/batch_id={batch_id}")
-        store = page_store.page_store_scan(spark.read.schema(STORE_ROW).parquet(store_dir))
         scratch = f"{work}/scratch/batch_id={batch_id}"
-        store = tables.materialize(spark, store, scratch, "store")
-        crawl = Crawl(spark, store, ctx.attempts(), scratch, ctx.base)
-        env = crawl.entity_envelopes("person")
+        arrived = tables.materialize(spark, page_store.page_store_scan(batch), scratch, "pages")
+        wanted = arrived.filter(extract.page_kind(F.col("url")).isin("index", "country", "person"))
+        parsed = tables.materialize(spark, html.parse_pages(wanted, keep=("url", "page_key")), scratch, "parsed")
+
+        crawl = Crawl(spark, so_far("pages", arrived.drop("html"), batch_id), ctx.attempts(), scratch, ctx.base)
+        current = crawl.store_keys.select("fetch_id")
+        crawl.sections, crawl.store_links, records = (
+            so_far(name, rows, batch_id).join(current, "fetch_id", "left_semi") for name, rows in (
+                ("sections", extract.index_sections(parsed)), ("links", extract.section_links(parsed)),
+                ("persons", extract.person_details(parsed, ctx.base))))
+        crawl._records["person"] = records
+
+        listed = crawl.listings.filter(F.col("entity") == "person")
+        settled = _read_batches(spark, f"{work}/state/settled", listed.select(*LISTING).schema).filter(F.col("batch_id") < batch_id)
+        settled = settled.select(*[F.col(c).alias(f"_{c}") for c in LISTING]).distinct()
+        waiting = listed.join(settled, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in LISTING], "left_anti")
+        env = tables.materialize(spark, crawl.entity_envelopes("person", waiting), scratch, "envelopes")
         load_layers(ctx.wh, env, "person", f"{scratch}/load", ctx.now)
+        env.filter(F.col("details").isNotNull()).select(*LISTING).distinct().write.mode("overwrite").parquet(
+            f"{work}/state/settled/batch_id={batch_id}")
 
     return _run(pages, sink, f"{work}/checkpoints/person_ingest", mode="append", once=once), ctx

@@ -1,6 +1,7 @@
 """Named queries and jobs over a small crawl made up for the test, with rows known in advance."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from strata import schemas
 from strata.operators import keys
 from strata.plans import queries
+from strata.streaming import ingest
 
 BASE = queries.BASE
 INDEX = """<b>Northern Pact</b><table><tr><td><a href="/country/norland">Norland</a></td><td><a href="/country/fjordia">Fjordia</a></td></tr></table>"""
@@ -133,3 +135,19 @@ def test_drained_person_hangs_on_the_queued_raw_row(spark, folder):
     assert [r["raw_id"] for r in ctx.wh.read("bronze_persons").collect()] == [7]
     assert [r["id"] for r in ctx.wh.read("raw_persons").collect()] == [7]
     assert sorted(r["id"] for r in ctx.wh.read("retry_persons").collect()) == [2, 3]
+
+
+def test_stream_loads_a_listing_when_its_page_arrives(spark, folder, tmp_path):
+    """The country pages come first; after a restart comes a person page, and only that is parsed."""
+    for name in os.listdir(folder):
+        if name != "site_pages.parquet":
+            os.symlink(f"{folder}/{name}", tmp_path / name)
+    pages, person = spark.read.parquet(f"{folder}/site_pages.parquet"), F.col("fetch_id") == 4
+    loaded = []
+    for part in (pages.filter(~person), pages.filter(person)):
+        part.coalesce(1).write.mode("append").parquet(f"{tmp_path}/site_pages.parquet")
+        _, ctx = ingest.stream_person_ingest(spark, str(tmp_path), f"{tmp_path}/work")
+        loaded.append({r["full_name"] for r in ctx.wh.read("silver_persons").filter("raw_id is not null").collect()})
+    assert loaded == [set(), {"Ada Berg"}]
+    parsed = spark.read.parquet(f"{tmp_path}/work/scratch/batch_id=1/parsed.parquet")
+    assert [r["fetch_id"] for r in parsed.select("fetch_id").collect()] == [4]
