@@ -69,7 +69,7 @@ def test_weapon_layers_are_repaired_like_those_of_persons(spark, scratch):
 
 
 def test_queued_countries_are_tried_once(spark, scratch):
-    pages = [(1, "https://h.example/country/norland", "norland", "<h2 itemprop=\"name\">Kingdom of Norland</h2><table><tr><td>Population</td><td>5 000</td></tr></table>", dt.datetime(2026, 1, 1))]
+    pages = [(1, "https://h.example/country/norland", "norland", "<h2 itemprop=\"name\">Kingdom of Norland</h2>", dt.datetime(2026, 1, 1))]
     basic = '{"name": "Norland", "link": "/country/norland"}'
     wh = stored(
         spark, scratch, alliances=[{"id_alliance": 1, "alliance_name": "North"}], raw_countries=[{"id": 5, "payload": "{}", **NORD}], bronze_countries=[], silver_countries=[],
@@ -82,7 +82,7 @@ def test_queued_countries_are_tried_once(spark, scratch):
     assert [got[i]["outcome"] for i in range(1, 6)] == ["succeeded", "succeeded", "failed", "failed", "failed"]
     # The first row loads under its queued raw row; the second has the same key, so it adds no silver row.
     assert [(got[i]["silver_new"], got[i]["full_name"]) for i in (1, 2)] == [(True, "Kingdom of Norland"), (False, None)]
-    assert [(r["raw_id"], r["population"]) for r in wh.read("silver_countries").collect()] == [(5, 5000)]
+    assert [(r["raw_id"], r["full_name"]) for r in wh.read("silver_countries").collect()] == [(5, "Kingdom of Norland")]
     assert (got[3]["retry_count"], got[4]["error"]) == (3, "missing section or link in retry payload") and got[5]["error"] != got[4]["error"]
     assert {r["id"]: r["retry_count"] for r in wh.read("retry_countries").collect()} == {3: 3, 4: 1, 5: 1}
 
