@@ -104,3 +104,31 @@ def resolve_url(col, base: str = DEFAULT_BASE) -> Column:
         .when(path == "", only_tail)
         .otherwise(resolved)
     )
+
+
+_PARTS = r"^([A-Za-z][A-Za-z0-9+.\-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?$"
+
+
+def resolve_reference(ref, page) -> Column:
+    """Address that a link on a page leads to, by RFC 3986 section 5.2, without its fragment; nothing is re-encoded."""
+    part = lambda i: F.regexp_extract(_c(ref), _PARTS, i)
+    own = lambda i: F.regexp_extract(_c(page), _PARTS, i)
+    scheme, host, path, query = (part(i) for i in (1, 2, 3, 4))
+    elsewhere = (scheme != "") | (host != "")
+    folder = F.regexp_replace(own(3), "[^/]*$", "")
+    merged = F.when(elsewhere | path.startswith("/"), path).when(path == "", own(3)).otherwise(
+        F.concat(F.when(folder == "", F.lit("/")).otherwise(folder), path))
+    plain = F.when(merged.rlike(r"(^|/)\.\.?(/|$)"), _remove_dot_segments(merged, F.lit(True))).otherwise(merged)
+    return F.concat(
+        F.when(scheme != "", scheme).otherwise(own(1)), F.when(elsewhere, host).otherwise(own(2)), plain,
+        F.when(elsewhere | (path != "") | (query != ""), query).otherwise(own(4)))
+
+
+def address(url) -> Column:
+    """A URL without its fragment and without any '/' at the end of its path."""
+    return F.regexp_replace(F.regexp_replace(_c(url), "#.*$", ""), r"^([^?]*?)/+(\?.*)?$", "$1$2")
+
+
+def site_of(url) -> Column:
+    """Scheme and host of an absolute URL in lower case, such as 'https://site.example'."""
+    return F.lower(F.regexp_extract(_c(url), r"^([A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*)", 1))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.functions.text import blank_to_null
+
 
 def _in_order():
     """Fetches of one page in the order they were made."""
@@ -50,3 +52,19 @@ def record_history(values: DataFrame, fetches: DataFrame) -> DataFrame:
         F.col("fetched_at").alias("valid_from"), F.lead("fetched_at").over(_in_order()).alias("valid_to"),
         F.when(F.col("before").isNull(), F.array().cast("array<string>")).otherwise(differs).alias("changed"),
         F.map_from_arrays("names", "values").alias("fields"))
+
+
+def extraction_health(values: DataFrame, fetches: DataFrame) -> DataFrame:
+    """How many of each month's pages fill each field of their record, with the rate of the month before.
+
+    values: :func:`record_values`; fetches: (fetch_id, fetched_at). Blank values are not filled, and neither is a country
+    called 'Unknown'. A sudden fall tells that the site's layout has changed.
+    """
+    dated = values.join(fetches.select("fetch_id", "fetched_at").dropDuplicates(["fetch_id"]), "fetch_id")
+    dated = dated.select("entity", F.trunc("fetched_at", "month").alias("month"), F.col("names").alias("field"), F.col("values").alias("value"))
+    cells = dated.select("entity", "month", F.inline(F.arrays_zip("field", "value")))
+    unnamed = (F.col("entity") == "country") & F.col("field").isin("name", "full_name") & (F.col("value") == "Unknown")
+    filled = blank_to_null("value").isNotNull() & ~unnamed
+    months = cells.groupBy("entity", "month", "field").agg(F.count("*").alias("pages"), F.count_if(filled).alias("filled"))
+    rate = months.withColumn("fill_rate", F.col("filled") / F.col("pages"))
+    return rate.withColumn("previous_rate", F.lag("fill_rate").over(Window.partitionBy("entity", "field").orderBy("month")))

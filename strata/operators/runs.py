@@ -8,7 +8,7 @@ HTTP attempt and mark each URL's final one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import fetch, text
@@ -108,6 +108,24 @@ def crawl_run_report(log: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
+def rate_limit_curve(attempts: DataFrame, seconds: int = 60) -> DataFrame:
+    """How often a first try was answered 429, by the number of requests in the ``seconds`` before it.
+
+    Requests of one instant are counted together first. Each count is then seen in its own stretch of ``seconds`` and in the
+    next, so that every stretch can be looked back from by itself.
+    """
+    width = seconds * 1_000_000
+    tries = distinct_attempts(attempts.select("attempt_id", F.unix_micros("at").alias("t"), "attempt", "status"))
+    first = F.col("attempt") == 0
+    counts = tries.groupBy("t").agg(F.count("*").alias("n"), F.count_if(first).alias("tried"), F.count_if(first & (F.col("status") == 429)).alias("limited"))
+    stretch = F.floor(F.col("t") / width)
+    seen = counts.select("*", F.posexplode(F.array(stretch, stretch + 1)).alias("later", "stretch"))
+    before = Window.partitionBy("stretch").orderBy("t").rangeBetween(-width, -1)
+    loads = seen.withColumn("load", F.coalesce(F.sum("n").over(before), F.lit(0))).filter("later = 0 and tried > 0")
+    return loads.groupBy("load").agg(F.sum("tried").alias("first_tries"), F.sum("limited").alias("rate_limited")).withColumn(
+        "share", F.col("rate_limited") / F.col("first_tries"))
+
+
 def run_log_row(run_id: int, pipeline_type: str, started_at, finished_at, status: str, spark) -> DataFrame:
     """A single run-log row, as jobs append when they open and close a run."""
     return spark.createDataFrame(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from strata import presets, schemas
 from strata.functions import fetch, links, payloads, text
-from strata.operators import envelopes, extract, history, html, keys, layers, reports, retry, runs
+from strata.operators import catalogues, envelopes, extract, frontier, history, html, keys, layers, reports, retry, runs
 from strata.plans.crawl import Crawl, spread
 from strata.plans.load import normalize_country_envelopes
 from strata.session import ensure_utc, run_folder
@@ -842,6 +842,17 @@ def _all_fetches(spark, folder) -> DataFrame:
     return _pages(spark, folder).unionByName(later)
 
 
+def _record_fetches(spark, folder) -> DataFrame:
+    return _all_fetches(spark, folder).filter(extract.page_kind(F.col("url")).isin(*ENTITY_KINDS))
+
+
+def _record_values(spark, fetches: DataFrame, work: str) -> DataFrame:
+    parsed = tables.materialize(spark, html.parse_pages(spread(fetches)), work, "parsed_pages")
+    records = {"country": extract.country_details, "person": extract.person_details, "weapon": extract.weapon_details}
+    values = [history.record_values(details(parsed, BASE), entity) for entity, details in records.items()]
+    return values[0].unionByName(values[1]).unionByName(values[2])
+
+
 def page_store_history(spark, folder):
     """Fetches and text changes of every page."""
     return history.page_store_history(_all_fetches(spark, folder))
@@ -850,15 +861,63 @@ def page_store_history(spark, folder):
 def record_history(spark, folder):
     """Versions of every country, person and weapon record; also written as a table to the run folder."""
     work = run_folder(spark, "record_history")
-    fetches = _all_fetches(spark, folder).filter(
-        extract.page_kind(F.col("url")).isin(*ENTITY_KINDS) & F.col("html").rlike(r"(?U)\S"))
-    parsed = tables.materialize(spark, html.parse_pages(spread(fetches)), work, "parsed_pages")
-    records = {"country": extract.country_details, "person": extract.person_details, "weapon": extract.weapon_details}
-    values = [history.record_values(details(parsed, BASE), entity) for entity, details in records.items()]
-    values = values[0].unionByName(values[1]).unionByName(values[2])
+    fetches = _record_fetches(spark, folder).filter(F.col("html").rlike(r"(?U)\S"))
+    values = _record_values(spark, fetches, work)
     return tables.materialize(spark, history.record_history(values, fetches), work, "record_history")
 
 
+def extraction_health(spark, folder):
+    """Share of each month's pages that fill each field, to notice a change of the site's layout."""
+    ensure_utc(spark)
+    fetches = _record_fetches(spark, folder)
+    return history.extraction_health(_record_values(spark, fetches, run_folder(spark, "extraction_health")), fetches)
+
+
+# ---------------------------------------------------------------- catalogues
+
+def person_catalogue(spark, folder):
+    """One record per person across all countries and alliances."""
+    return catalogues.person_catalogue(_read(spark, folder, "silver_persons"))
+
+
+def weapon_catalogue(spark, folder):
+    """One record per weapon across all countries, with its measures as numbers."""
+    return catalogues.weapon_catalogue(_read(spark, folder, "silver_weapons"))
+
+
+def country_dossiers(spark, folder):
+    """One document per country with its persons and weapons; also written as JSON to the run folder.
+
+    Beside the documents lie the persons and weapons whose country is not known.
+    """
+    work = run_folder(spark, "country_dossiers")
+    alliances, raw, countries, persons, weapons = (_read(spark, folder, t) for t in (
+        "alliances", "raw_countries", "silver_countries", "silver_persons", "silver_weapons"))
+    documents = tables.materialize(spark, catalogues.country_dossiers(alliances, raw, countries, persons, weapons), work, "country_dossiers")
+    documents.write.option("ignoreNullFields", False).json(f"{work}/documents")
+    for name, silver in (("persons_without_country", persons), ("weapons_without_country", weapons)):
+        tables.write_table(catalogues.without_country(silver, raw), work, name)
+    return documents
+
+
+# ---------------------------------------------------------------- crawl planning
+
+def crawl_frontier(spark, folder, base: str = BASE):
+    """Pages that stored pages link to but the store lacks."""
+    work = run_folder(spark, "crawl_frontier")
+    pages = _pages(spark, folder)
+    filled = page_store.current_pages(pages, page_store.current_keys(pages)).filter("html <> ''")
+    parsed = html.parse_pages(spread(filled), ("a",))
+    edges = tables.materialize(spark, frontier.page_links(parsed, base), work, "page_links")
+    stored = tables.materialize(spark, filled.select(links.address(F.col("url")).alias("address")).distinct(), work, "stored_addresses")
+    return frontier.crawl_frontier(edges, stored, runs.distinct_attempts(_read(spark, folder, "fetch_attempts")), work, base)
+
+
+def rate_limit_curve(spark, folder, seconds: int = 60):
+    """How often the site refuses a request, by the number of requests in the minute before."""
+    return runs.rate_limit_curve(_read(spark, folder, "fetch_attempts"), seconds)
+
+
 # ---------------------------------------------------------------- streams
 
 def stream_page_ingest(spark, folder):

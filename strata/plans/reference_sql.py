@@ -179,3 +179,34 @@ SELECT c.* EXCLUDE (created_at), a.alliance_name,
   row_number() OVER (ORDER BY c.country_name NULLS FIRST, c.id)::INTEGER AS rank
 FROM silver_countries c JOIN alliances a USING (id_alliance) WHERE a.alliance_name = 'Iron Compact'
 """
+
+#: Refused first tries by the number of requests in the minute before.
+REFUSALS_BY_LOAD = """
+WITH tries AS (SELECT DISTINCT attempt_id, "at" AS made, attempt, status FROM fetch_attempts),
+loads AS (
+  SELECT t.attempt_id, t.status,
+    (SELECT count(*) FROM tries b WHERE b.made < t.made AND b.made >= t.made - INTERVAL 60 SECOND) AS load
+  FROM tries t WHERE t.attempt = 0
+)
+SELECT load, count(*) AS first_tries, count(*) FILTER (status = 429) AS rate_limited,
+  count(*) FILTER (status = 429) / count(*) AS share
+FROM loads GROUP BY load
+"""
+
+#: One record per person link, each text from the lowest id that has one.
+PERSONS_BY_LINK = """
+WITH linked AS (SELECT *, trim(person_link) AS own_link FROM silver_persons WHERE trim(person_link) <> ''),
+people AS (
+  SELECT own_link AS person_link,
+    arg_min(full_name, id) FILTER (trim(full_name) <> '') AS full_name, arg_min(born, id) FILTER (trim(born) <> '') AS born,
+    arg_min(died, id) FILTER (trim(died) <> '') AS died, arg_min(category, id) FILTER (trim(category) <> '') AS category,
+    arg_min(gender, id) FILTER (trim(gender) <> '') AS gender
+  FROM linked GROUP BY own_link
+),
+dated AS (
+  SELECT *, try_strptime(trim(born), '%d %B %Y')::DATE AS birth, try_strptime(trim(died), '%d %B %Y')::DATE AS death FROM people
+)
+SELECT person_link, full_name, born, died, category, gender,
+  CASE WHEN death >= birth THEN date_sub('year', birth, death) END AS age
+FROM dated
+"""

@@ -23,6 +23,7 @@ CASES = [
     ("alliance_overview", sql.ALLIANCE_TOTALS, ["id_alliance"]),
     ("page_store_history", sql.PAGE_TEXT_CHANGES, ["page_key"]),
     ("countries_by_alliance", sql.COUNTRIES_OF_IRON_COMPACT, ["id"]),
+    ("rate_limit_curve", sql.REFUSALS_BY_LOAD, ["load"]),
 ]
 
 
