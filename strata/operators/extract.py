@@ -59,17 +59,13 @@ def attr(e: Column, name: str) -> Column:
     return e["attrs"][name]
 
 
-def first_per_key(arr: Column, key: str) -> Column:
-    """Keep the first element per ``key`` value, in array order (one pass, no outer references)."""
-    return F.aggregate(
-        arr,
-        F.struct(F.array().cast("array<string>").alias("seen"), F.slice(arr, 1, 0).alias("out")),
-        lambda acc, x: F.when(F.array_contains(acc["seen"], x[key]), acc).otherwise(
-            F.struct(F.concat(acc["seen"], F.array(x[key])).alias("seen"),
-                     F.concat(acc["out"], F.array(x)).alias("out"))
-        ),
-        lambda acc: acc["out"],
-    )
+def runs_of(ordered: Column, key: str) -> tuple[Column, Column]:
+    """First and last element of each run of equal, non-null ``key`` values in an array of structs sorted by it."""
+    none = F.array(F.get(ordered, F.size(ordered)))
+    changes = lambda x, other: F.when(x[key].isNotNull() & ~x[key].eqNullSafe(other[key]), x)
+    firsts = F.zip_with(ordered, F.concat(none, ordered), changes)
+    lasts = F.zip_with(ordered, F.slice(ordered, 2, F.size(ordered)), changes)
+    return F.array_compact(firsts), F.array_compact(lasts)
 
 
 def has_class(e: Column, token: str) -> Column:
@@ -97,7 +93,22 @@ def _table_entries(els: Column, table: Column) -> Column:
     per_row = F.transform(
         rows, lambda tr: F.flatten(F.transform(tagged(inside(els, tr), "td", "th"), lambda c: _cell_entries(els, c)))
     )
-    return F.array_distinct(F.flatten(per_row))
+    return _decoded(F.array_distinct(_encoded(F.flatten(per_row))))
+
+
+def _encoded(entries: Column) -> Column:
+    """Entries as single strings, which Spark tells apart by hashing; structs are compared each with each."""
+    return F.transform(entries, lambda e: F.concat(F.length(e["name"]).cast("string"), F.lit(":"), e["name"], F.coalesce(F.concat(F.lit("="), e["link"]), F.lit(""))))
+
+
+def _decoded(entries: Column) -> Column:
+    def entry(e: Column) -> Column:
+        size = F.substring_index(e, ":", 1)
+        start = F.length(size) + 2
+        end = start + size.cast("int")
+        return F.struct(F.substring(e, start, size.cast("int")).alias("name"),
+                        F.when(F.length(e) >= end, F.substring(e, end + 1, F.length(e))).alias("link"))
+    return F.transform(entries, entry)
 
 
 def index_sections(parsed: DataFrame) -> DataFrame:
@@ -114,34 +125,22 @@ def index_sections(parsed: DataFrame) -> DataFrame:
             lambda b: F.struct(
                 b["pos"].alias("bpos"),
                 b["text_tight"].alias("title"),
-                F.get(F.filter(_E(), lambda e: (e["tag"] == "table") & (e["pos"] > b["pos"])), 0).alias("tbl"),
+                F.get(_E(), b["next_table"]).alias("tbl"),
             ),
         ).alias("titles"),
         _E(),
     )
-    with_entries = titled.select(
-        "fetch_id",
-        F.filter(
-            F.transform(
-                F.filter("titles", lambda s: s["tbl"].isNotNull()),
-                lambda s: F.struct(s["bpos"].alias("bpos"), s["title"].alias("title"),
-                                   _table_entries(_E(), s["tbl"]).alias("entries")),
-            ),
-            lambda s: F.size(s["entries"]) > 0,
-        ).alias("kept"),
-    )
-    kept = F.col("kept")
-    merged = with_entries.select(
-        "fetch_id",
-        F.transform(
-            F.filter(kept, lambda s, i: ~F.exists(F.slice(kept, 1, i), lambda o: o["title"] == s["title"])),
-            lambda s, i: F.struct(
-                i.alias("section_pos"),
-                s["title"].alias("section"),
-                F.element_at(F.filter(kept, lambda o: o["title"] == s["title"]), -1)["entries"].alias("entries"),
-            ),
-        ).alias("sections"),
-    )
+    entries = F.transform(
+        F.filter("titles", lambda s: s["tbl"].isNotNull()),
+        lambda s: F.struct(s["title"].alias("title"), s["bpos"].alias("bpos"), _table_entries(_E(), s["tbl"]).alias("entries")))
+    by_title = titled.select("fetch_id", entries.alias("kept")).select(
+        "fetch_id", F.array_sort(F.filter("kept", lambda s: F.size(s["entries"]) > 0)).alias("kept"))
+    # Both lists are in the order of titles: where each title comes first, and its last entries.
+    firsts, lasts = runs_of(F.col("kept"), "title")
+    merged = by_title.select("fetch_id", F.array_sort(F.zip_with(firsts, lasts, lambda first, last: F.struct(
+        first["bpos"].alias("bpos"), first["title"].alias("section"), last["entries"].alias("entries")))).alias("found"))
+    merged = merged.select("fetch_id", F.transform("found", lambda s, i: F.struct(
+        i.alias("section_pos"), s["section"].alias("section"), s["entries"].alias("entries"))).alias("sections"))
     sections = merged.select("fetch_id", F.inline("sections"))
     return sections.select(
         "fetch_id", "section", F.col("section_pos").cast("int").alias("section_pos"),
@@ -151,19 +150,17 @@ def index_sections(parsed: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- country pages
 
-def _section_links(els: Column, title: str) -> Column:
-    tables = F.filter(els, lambda t: (t["tag"] == "table") & has_class(t, "table_noborder"))
-    matching = F.filter(
-        tables,
-        lambda t: F.lower(text.strip(F.get(tagged(inside(els, t), "b"), 0)["text_tight"])) == title,
-    )
-    table = F.get(matching, 0)
+def _section_anchors(els: Column, title: str) -> Column:
+    """(link, pos, name) of the links in the first table titled ``title``."""
+    def titled(t: Column) -> Column:
+        b = F.get(els, t["next_b"])
+        return (t["tag"] == "table") & has_class(t, "table_noborder") & (b["pos"] <= t["end_pos"]) & (F.lower(text.strip(b["text_tight"])) == title)
+
     anchors = F.filter(
-        inside(els, table),
+        inside(els, F.get(F.filter(els, titled), 0)),
         lambda a: (a["tag"] == "a") & (a["text_tight"] != "") & (F.coalesce(attr(a, "href"), F.lit("")) != ""),
     )
-    pairs = F.transform(anchors, lambda a: F.struct(a["text_tight"].alias("name"), attr(a, "href").alias("link")))
-    return first_per_key(pairs, "link")
+    return F.transform(anchors, lambda a: F.struct(attr(a, "href").alias("link"), a["pos"].alias("pos"), a["text_tight"].alias("name")))
 
 
 def section_links(parsed: DataFrame, entities=("person", "weapon")) -> DataFrame:
@@ -172,12 +169,14 @@ def section_links(parsed: DataFrame, entities=("person", "weapon")) -> DataFrame
     Output: fetch_id, entity, item_pos, name, link.
     """
     per_entity = F.array(*[
-        F.struct(F.lit(e).alias("entity"), _section_links(_E(), presets.PRESETS[e].list_title).alias("links"))
+        F.struct(F.lit(e).alias("entity"), F.array_sort(_section_anchors(_E(), presets.PRESETS[e].list_title)).alias("anchors"))
         for e in entities
     ])
+    found = with_kind(parsed).filter(F.col("kind") == "country").select("fetch_id", F.inline(per_entity))
+    firsts, _ = runs_of(F.col("anchors"), "link")
+    in_order = F.array_sort(F.transform(firsts, lambda a: F.struct(a["pos"].alias("at"), a["name"].alias("name"), a["link"].alias("link"))))
     return (
-        with_kind(parsed).filter(F.col("kind") == "country").select("fetch_id", F.inline(per_entity))
-        .select("fetch_id", "entity", F.posexplode(F.coalesce("links", F.array().cast(ENTRY_ARRAY))))
+        found.select("fetch_id", "entity", F.posexplode(in_order))
         .select("fetch_id", "entity", F.col("pos").cast("int").alias("item_pos"), "col.name", "col.link")
     )
 

@@ -6,7 +6,9 @@ boundary at once. The output keeps one array of elements per page, numbered in
 pre-order (start-tag order). Because of that numbering every element's
 descendants are the contiguous run ``pos+1 .. end_pos`` of the array, so later
 stages find "rows inside a table" or "cells inside a row" with ``slice`` and
-never join elements to elements: extraction needs no shuffle at all.
+never join elements to elements: extraction needs no shuffle at all. Each
+element also knows the next table and the next ``b`` that start after it, so
+"the table after this title" is a look-up and not a search through the page.
 
 Parsing is lenient and follows the usual forgiving tree building: null HTML
 reads as empty, entities are decoded, tag and attribute names are lower-case,
@@ -43,6 +45,8 @@ ELEMENT = T.StructType([
     T.StructField("attrs", T.MapType(T.StringType(), T.StringType())),
     T.StructField("text_tight", T.StringType()),
     T.StructField("text_spaced", T.StringType()),
+    T.StructField("next_table", T.IntegerType()),
+    T.StructField("next_b", T.IntegerType()),
 ])
 
 _ARROW_ELEMENT = pa.struct([
@@ -52,6 +56,8 @@ _ARROW_ELEMENT = pa.struct([
     pa.field("attrs", pa.map_(pa.string(), pa.string())),
     pa.field("text_tight", pa.string()),
     pa.field("text_spaced", pa.string()),
+    pa.field("next_table", pa.int32()),
+    pa.field("next_b", pa.int32()),
 ])
 
 
@@ -156,11 +162,22 @@ def parse_html(html: str | None, tags: frozenset[str] = frozenset(DEFAULT_TAGS))
     return builder.elements, builder.texts
 
 
+def next_of(tag: str, elements: list) -> list[int | None]:
+    """For each element the position of the next one called ``tag`` that starts after it."""
+    found, following = None, []
+    for i in range(len(elements) - 1, -1, -1):
+        following.append(found)
+        if elements[i][0] == tag:
+            found = i
+    return following[::-1]
+
+
 def _parse_batches(batches, tags: frozenset[str], id_col: str, keep: tuple[str, ...]):
     for batch in batches:
         htmls = batch.column("html").to_pylist()
         list_offsets = [0]
         pos, end_pos, tag_col, tight, spaced = [], [], [], [], []
+        next_table, next_b = [], []
         map_offsets, keys, values = [0], [], []
         for html in htmls:
             elements, texts = parse_html(html, tags)
@@ -174,6 +191,8 @@ def _parse_batches(batches, tags: frozenset[str], id_col: str, keep: tuple[str,
                 chunk = texts[a:b]
                 tight.append("".join(chunk))
                 spaced.append(" ".join(chunk))
+            next_table += next_of("table", elements)
+            next_b += next_of("b", elements)
             list_offsets.append(len(pos))
         attrs = pa.MapArray.from_arrays(
             pa.array(map_offsets, pa.int32()), pa.array(keys, pa.string()), pa.array(values, pa.string())
@@ -186,6 +205,8 @@ def _parse_batches(batches, tags: frozenset[str], id_col: str, keep: tuple[str,
                 attrs,
                 pa.array(tight, pa.string()),
                 pa.array(spaced, pa.string()),
+                pa.array(next_table, pa.int32()),
+                pa.array(next_b, pa.int32()),
             ],
             fields=list(_ARROW_ELEMENT),
         )
@@ -232,4 +253,4 @@ def html_elements(pages: DataFrame, tags=DEFAULT_TAGS) -> DataFrame:
     """
     distinct = pages.select("fetch_id", "html").dropDuplicates(["fetch_id"])
     parsed = parse_pages(distinct, tags, keep=())
-    return parsed.select("fetch_id", F.inline("elements"))
+    return parsed.select("fetch_id", F.inline("elements")).drop("next_table", "next_b")
