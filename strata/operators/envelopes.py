@@ -66,6 +66,17 @@ def _fetch_error(has_attempt: Column, last_error: Column) -> Column:
     return F.when(has_attempt, last_error).otherwise(F.lit(presets.PAGE_NOT_AVAILABLE))
 
 
+def country_page_details(records: DataFrame) -> DataFrame:
+    """(fetch_id, details) of country records, with the field names of stored envelopes."""
+    return records.select("fetch_id", F.struct(
+        "full_name", "alliance",
+        F.col("military_deaths").alias("millitary_deaths"),
+        F.col("civilian_deaths").alias("civillian_deaths"),
+        F.col("civilian_holocaust_deaths").alias("civillian_holocaust_deaths"),
+        "total_deaths", "population", "entry_date", "flag",
+    ).alias("details"))
+
+
 def country_envelopes(sections: DataFrame, store: DataFrame, details: DataFrame, attempts: DataFrame,
                       base: str = links.DEFAULT_BASE) -> DataFrame:
     """One envelope per index entry.
@@ -80,13 +91,7 @@ def country_envelopes(sections: DataFrame, store: DataFrame, details: DataFrame,
         F.when(linked, links.country_url(F.col("link"), base)).alias("fetch_url"),
     )
     pages = store.select(F.col("page_key").alias("slug"), F.col("fetch_id").alias("page_fetch"))
-    d = details.select(F.col("fetch_id").alias("page_fetch"), F.struct(
-        "full_name", "alliance",
-        F.col("military_deaths").alias("millitary_deaths"),
-        F.col("civilian_deaths").alias("civillian_deaths"),
-        F.col("civilian_holocaust_deaths").alias("civillian_holocaust_deaths"),
-        "total_deaths", "population", "entry_date", "flag",
-    ).alias("page_details"))
+    d = country_page_details(details).withColumnRenamed("fetch_id", "page_fetch").withColumnRenamed("details", "page_details")
     err = last_attempt_errors(attempts).withColumnRenamed("url", "fetch_url")
     j = e.join(pages, "slug", "left").join(d, "page_fetch", "left").join(err, "fetch_url", "left")
     null_details = F.struct(

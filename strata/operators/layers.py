@@ -236,3 +236,17 @@ BRONZE_COLUMNS = {"country": bronze_country_columns, "person": bronze_person_col
                   "weapon": bronze_weapon_columns}
 SILVER_COLUMNS = {"country": silver_country_columns, "person": silver_person_columns,
                   "weapon": silver_weapon_columns}
+
+#: Columns of the clean layers whose values come from an item's own page.
+PAGE_FIELDS = {
+    "country": ("full_name", "military_deaths", "civilian_deaths", "civilian_holocaust_deaths", "total_deaths", "population", "entry_date", "flag"),
+    "person": ("full_name", "born", "died", "category", "gender", "img"),
+    "weapon": ("full_name", *[column for _, column in presets.WEAPON_BRONZE_COLUMNS]),
+}
+
+
+def page_values(entity: str, of: str | None = None) -> Column:
+    """The page fields of a clean row (or of its struct ``of``) as a map to their text; fields without a value are left out."""
+    prefix = f"{of}." if of else ""
+    pairs = F.array(*[F.struct(F.lit(c).alias("field"), F.col(prefix + c).cast("string").alias("value")) for c in PAGE_FIELDS[entity]])
+    return F.map_from_entries(F.filter(pairs, lambda p: p["value"].isNotNull()))

@@ -174,14 +174,21 @@ def _settle(ctx: JobContext, table: str, outcomes: DataFrame, scratch: str) -> N
     ctx.wh.replace(table, tables.materialize(ctx.spark, queue, scratch, "queue_next"))
 
 
-def drain_countries(ctx: JobContext, crawl: Crawl, n: int | None = retry.DEFAULT_BATCH) -> DataFrame:
-    """Try the ``n`` oldest queued countries (None: all) once, in id order, and load those that have a page.
+def _queue(ctx: JobContext, table: str, only: DataFrame | None) -> DataFrame:
+    """A queue, or its rows whose ids are in ``only``."""
+    queue = ctx.wh.read(table)
+    return queue if only is None else queue.join(only, "id", "left_semi")
+
+
+def drain_countries(ctx: JobContext, crawl: Crawl, n: int | None = retry.DEFAULT_BATCH, only: DataFrame | None = None) -> DataFrame:
+    """Try the ``n`` oldest queued countries (None: all; ``only``: of these ids) once, in id order, and load those that have a page.
 
-    Returns id, outcome, error, retry_count (after a failure), silver_new, and full_name and total_deaths of a new silver row.
+    Returns id, outcome, error, retry_count (after a failure), silver_new, and full_name, total_deaths and all ``values``
+    of a new silver row.
     """
     spark, wh, scratch = ctx.spark, ctx.wh, f"{ctx.scratch}/drain_country"
     held = wh.read("raw_countries").select(F.col("id").alias("raw_id"), F.col("id").alias("queued_raw_id"))
-    batch = retry.oldest(wh.read("retry_countries"), n).join(held, "raw_id", "left")
+    batch = retry.oldest(_queue(ctx, "retry_countries", only), n).join(held, "raw_id", "left")
     batch = batch.withColumn("basic", F.from_json("payload", "struct<name:string,link:string>"))
     known = (F.coalesce("section", F.lit("")) != "") & (F.coalesce("basic.link", F.lit("")) != "")
     batch = tables.materialize(spark, batch.select("id", "batch_pos", "section", "basic", "queued_raw_id", "retry_count", known.alias("known")),
@@ -196,7 +203,7 @@ def drain_countries(ctx: JobContext, crawl: Crawl, n: int | None = retry.DEFAULT
     if not good.isEmpty():
         new = load_layers(wh, good, "country", f"{scratch}/load", ctx.now).results.filter("silver_new").select("item_pos", "silver_new")
     clean = good.withColumn("id_alliance", F.lit(None).cast("long")).select("item_pos", *layers.silver_country_columns())
-    clean = clean.select("item_pos", "full_name", "total_deaths").join(new, "item_pos")
+    clean = clean.select("item_pos", "full_name", "total_deaths", layers.page_values("country").alias("values")).join(new, "item_pos")
     tried = env.select("item_pos", F.col("details").isNotNull().alias("found"), "error")
     j = batch.withColumnRenamed("batch_pos", "item_pos").join(tried, "item_pos", "left").join(clean, "item_pos", "left")
     ok = F.coalesce("found", F.lit(False))
@@ -204,7 +211,7 @@ def drain_countries(ctx: JobContext, crawl: Crawl, n: int | None = retry.DEFAULT
         "id", F.when(ok, "succeeded").otherwise("failed").alias("outcome"),
         F.when(~F.col("known"), presets.COUNTRY_DRAIN_ERROR).when(~ok, F.col("error")).alias("error"),
         F.when(~ok, F.coalesce("retry_count", F.lit(0)) + 1).cast("long").alias("retry_count"),
-        F.coalesce("silver_new", F.lit(False)).alias("silver_new"), "full_name", "total_deaths")
+        F.coalesce("silver_new", F.lit(False)).alias("silver_new"), "full_name", "total_deaths", "values")
     outcomes = tables.materialize(spark, outcomes, scratch, "outcomes")
     _settle(ctx, "retry_countries", outcomes, scratch)
     return outcomes
@@ -215,12 +222,16 @@ def drain_queue(ctx: JobContext, crawl: Crawl, entity: str, n: int | None = retr
 
     Returns (id, outcome, error).
     """
-    if entity == "country":
-        return drain_countries(ctx, crawl, n).select("id", "outcome", "error")
+    drained = drain_countries(ctx, crawl, n) if entity == "country" else drain_items(ctx, crawl, entity, n)
+    return drained.select("id", "outcome", "error")
+
+
+def drain_items(ctx: JobContext, crawl: Crawl, entity: str, n: int | None = retry.DEFAULT_BATCH, only: DataFrame | None = None) -> DataFrame:
+    """:func:`drain_queue` for persons or weapons (``only``: of these queue ids), with the ``values`` of new silver rows."""
     spark, wh = ctx.spark, ctx.wh
     lay = Layout.of(entity)
     scratch = f"{ctx.scratch}/drain_{entity}"
-    queue = wh.read(lay.queue)
+    queue = _queue(ctx, lay.queue, only)
     preset = presets.PRESETS[entity]
     raw = wh.read(lay.raw)
     held = raw.select(F.col("id").alias("queued_raw_id"))
@@ -251,10 +262,15 @@ def drain_queue(ctx: JobContext, crawl: Crawl, entity: str, n: int | None = retr
         F.lit(entity).alias("entity"), F.col("alliance_name").alias("section"), F.lit(0).alias("section_pos"),
         F.col("batch_pos").cast("int").alias("item_pos"), "country_name", "country_link", "item_name",
         F.col("link").alias("item_link"), details.alias("details"), F.lit(None).cast("string").alias("error"), "queued_raw_id")
+    new = env.select("item_pos").limit(0)
     if not good.isEmpty():
-        load_layers(wh, env, entity, f"{scratch}/load", ctx.now)
+        new = load_layers(wh, env, entity, f"{scratch}/load", ctx.now).results.filter("silver_new").select("item_pos")
+    unset = F.lit(None).cast("long")
+    clean = env.withColumns({"country_id": unset, "id_alliance": unset}).select("item_pos", *layers.SILVER_COLUMNS[entity]())
+    clean = clean.select(F.col("item_pos").alias("batch_pos"), layers.page_values(entity).alias("values"))
+    j = j.join(clean.join(new.withColumnRenamed("item_pos", "batch_pos"), "batch_pos"), "batch_pos", "left")
     outcomes = j.select("id", F.when(F.col("_ok"), F.lit("succeeded")).otherwise(F.lit("failed")).alias("outcome"),
-                        F.when(~F.col("_ok"), F.col("_err")).alias("error"))
+                        F.when(~F.col("_ok"), F.col("_err")).alias("error"), "values")
     outcomes = tables.materialize(spark, outcomes, scratch, "outcomes")
     _settle(ctx, lay.queue, outcomes, scratch)
     return outcomes

@@ -712,7 +712,14 @@ def country_retry_drain(spark, folder, n: int | None = None):
     from strata.plans import jobs
     ctx = jobs.context(spark, folder, run_folder(spark, "country_drain"))
     crawl = Crawl(spark, ctx.pages(), ctx.attempts(), f"{ctx.scratch}/crawl", ctx.base)
-    return jobs.drain_countries(ctx, crawl, n)
+    return jobs.drain_countries(ctx, crawl, n).drop("values")
+
+
+def apply_recrawl(spark, folder, base: str = BASE):
+    """Clean rows brought up to date with the later crawl batch, and queued items added whose page has arrived."""
+    from strata.plans import jobs, recrawl
+    ctx = jobs.context(spark, folder, run_folder(spark, "recrawl"), base=base)
+    return recrawl.apply_recrawl(ctx, tables.read_table(spark, folder, "site_refetches", schemas.SITE_PAGES))
 
 
 def retry_mark_failed(spark, folder, n: int | None = retry.DEFAULT_BATCH):

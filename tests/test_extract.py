@@ -117,6 +117,21 @@ def test_index_sections(spark):
     ]
 
 
+def test_long_index_keeps_each_entry_once_in_order(spark):
+    cells = "".join(f"<tr><td><a href='/country/{i % 20000}'>{i % 20000}:=</a></td></tr>" for i in range(40000))
+    rows = extract.index_sections(parsed(spark, (f"{BASE}/country/", f"<b>Long</b><table>{cells}<tr><td>7:=</td></tr></table>")))
+    assert rows.filter("name = concat(item_pos, ':=') and link = concat('/country/', item_pos)").count() == 20000
+    assert [(r.item_pos, r.name) for r in rows.filter("link is null").collect()] == [(20000, "7:=")]
+
+
+def test_section_links_take_the_first_name_of_the_first_titled_table(spark):
+    page = """<table class="table_noborder"><tr><td>no title</td></tr></table><b>People</b>
+    <table class="wide table_noborder"><tr><td><b> PEOPLE </b><a href="/p2">Two</a><a href="/p1">One</a><a href="/p2">Again</a><a href="">x</a><a>y</a><a href="/p3"></a></td></tr></table>
+    <table class="table_noborder"><tr><td><b>People</b><a href="/p4">Four</a></td></tr></table>"""
+    rows = extract.section_links(parsed(spark, (f"{BASE}/country/a", page))).orderBy("item_pos").collect()
+    assert [(r.entity, r.item_pos, r.name, r.link) for r in rows] == [("person", 0, "Two", "/p2"), ("person", 1, "One", "/p1")]
+
+
 def test_country_details(spark):
     page = """<h2 itemprop="name">Ostmark</h2><img src="/images/flags/ostmark.png">
     <table class="table_noborder"><tr><td>Full Name</td><td>&nbsp;</td><td>12 Kingdom of Ostmark</td></tr>
