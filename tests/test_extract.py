@@ -1,4 +1,5 @@
 """Extraction rules on small pages written for the tests (all names and values are made up)."""
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from strata.operators import extract, html
@@ -144,3 +145,25 @@ def test_country_details(spark):
     assert (r.name, r.full_name, r.alliance, r.military_deaths, r.civilian_deaths, r.civilian_holocaust_deaths,
             r.total_deaths, r.population) == ("Ostmark", "Kingdom of Ostmark", "North Pact", 1000, 2000, 5, 3000, 15)
     assert r.flag == f"{BASE}/images/flags/ostmark.png" and r.link == "/country/ostmark"
+
+
+def test_a_large_batch_of_pages_is_handed_on_in_small_ones():
+    page = "<table><tr><td>Type</td><td><a href='/x'>Gun</a></td></tr></table>" + "text " * 2000
+    pages = [page, None, "<b>last</b>", ""] * 200
+    columns = {"fetch_id": pa.array(range(800)), "url": pa.array([f"u{i}" for i in range(800)]), "html": pa.array(pages)}
+    parts = list(html._parse_batches([pa.RecordBatch.from_pydict(columns)], frozenset(html.DEFAULT_TAGS), "fetch_id", ("url",)))
+    assert max(sum(len(pages[i] or "") for i in part["fetch_id"].to_pylist()) for part in parts) <= html.BATCH_CHARS + len(page)
+    rows = pa.Table.from_batches(parts).to_pylist()
+    assert [(r["fetch_id"], r["url"]) for r in rows] == [(i, f"u{i}") for i in range(800)]
+    assert [[e["tag"] for e in r["elements"]] for r in rows] == [["table", "tr", "td", "td", "a"], [], ["b"], []] * 200
+    assert all(r["elements"][4]["attrs"] == [("href", "/x")] and r["elements"][1]["end_pos"] == 4 for r in rows[::4])
+
+
+def test_elements_of_a_long_page_stay_in_one_row():
+    n = html.PACKED_ELEMENTS + 10
+    batch = pa.RecordBatch.from_pydict({"fetch_id": [1, 2], "html": ["<b>x</b>", "<table>" + "<a href=q>y</a>" * n + "</table><b>z</b>"]})
+    (part,) = html._parse_batches([batch], frozenset(html.DEFAULT_TAGS), "fetch_id", ())
+    first, second = part["elements"].to_pylist()
+    assert [e["text_tight"] for e in first] == ["x"]
+    assert [e["pos"] for e in second] == list(range(n + 2)) and {e["next_b"] for e in second[:-1]} == {n + 1}
+    assert (second[0]["end_pos"], second[0]["text_tight"], second[n]["attrs"]) == (n, "y" * n, [("href", "q")])

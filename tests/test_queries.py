@@ -60,7 +60,7 @@ def test_repair_leaves_unique_audit_empty_and_is_idempotent(spark, data_root, sc
         os.path.join(data_root, "sf0.001")
     ctx = jobs.context(spark, folder, scratch)
     jobs.repair_warehouse(ctx, "r1")
-    t = {n: ctx.wh.read(n) for n in repair.PERSON_TABLES}
+    t = {n: ctx.wh.read(n) for n in repair.PERSONS.tables}
     assert repair.unique_violations(t).count() == 0
     again = jobs.repair_warehouse(ctx, "r2").collect()
     assert all(r.rows_before == r.rows_after and r.rows_changed == 0 for r in again)
