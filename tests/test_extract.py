@@ -1,4 +1,6 @@
 """Extraction rules on small pages written for the tests (all names and values are made up)."""
+import tracemalloc
+
 import pyarrow as pa
 from pyspark.sql import functions as F
 
@@ -167,3 +169,14 @@ def test_elements_of_a_long_page_stay_in_one_row():
     assert [e["text_tight"] for e in first] == ["x"]
     assert [e["pos"] for e in second] == list(range(n + 2)) and {e["next_b"] for e in second[:-1]} == {n + 1}
     assert (second[0]["end_pos"], second[0]["text_tight"], second[n]["attrs"]) == (n, "y" * n, [("href", "q")])
+
+
+def test_a_long_page_takes_little_memory_beside_its_own_text():
+    page = "<table><tr><td><table><tr><td>" + "".join(f"<a href='/person.php?q={i}'>Name {i}</a>" for i in range(50_000)) + "</td></tr></table></td></tr></table>"
+    batch = pa.RecordBatch.from_pydict({"fetch_id": [1], "html": [page]})
+    tracemalloc.start()
+    (part,) = html._parse_batches([batch], frozenset(html.DEFAULT_TAGS), "fetch_id", ())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(part["elements"][0]) == 50_006
+    assert peak < 8 * len(page)
